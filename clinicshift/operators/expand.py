@@ -1,0 +1,33 @@
+"""Re-expanding aggregated rows.
+
+Some reports must emit one row per original row (one finding per offending
+record) but only need columns that are constant within a group.  Counting
+the group first lets partial aggregation absorb hot keys on the map side;
+the count is then expanded back into rows.  Large counts are cut into
+chunks that are spread over tasks before the final expansion, so a group
+holding a third of all rows is emitted by many tasks, never by one.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_CHUNK_ROWS = 8192
+
+
+def repeat_rows(frame: DataFrame, count_col: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Every row of ``frame`` repeated ``count_col`` times (the count column
+    is dropped).  Arrays never exceed ``chunk_rows`` elements."""
+    n = F.col(count_col)
+    chunks = frame.withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / F.lit(chunk_rows)).cast("bigint")))
+    ).withColumn(
+        "_rows", F.least(F.lit(chunk_rows).cast("bigint"), n - F.col("_chunk") * F.lit(chunk_rows))
+    )
+    # Only groups larger than one chunk produce several chunk rows; spreading
+    # chunks by their own hash lets each task expand a bounded share.
+    spread = chunks.repartition(F.xxhash64(*[F.col(f"`{c}`") for c in frame.columns], F.col("_chunk")))
+    return spread.withColumn("_one", F.explode(F.sequence(F.lit(1), F.col("_rows")))).drop(
+        "_chunk", "_rows", "_one", count_col
+    )
