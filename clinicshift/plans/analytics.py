@@ -8,6 +8,7 @@ from clinicshift.operators import analytics as an
 from clinicshift.operators.findings import batch_findings
 from clinicshift.plans.batch import migrate
 from clinicshift.plans.migration import migrate_invoices, migrate_invoices_with_archive, migrate_payments
+from clinicshift.plans.sql_text import ALL_FINDINGS, ARCHIVE_SELECT, BATCH_CTES, FEED_SELECT, target_invoices
 from clinicshift.sources.exports import load_export
 
 
@@ -56,3 +57,44 @@ def payment_orphans_by_archive(spark: SparkSession, root: str) -> DataFrame:
         migrate_invoices(spark, root),
         migrate_invoices_with_archive(spark, root),
     )
+
+
+# DuckDB statements of what the jobs above return.
+INVOICE_SETTLEMENT_SQL = f"""WITH {BATCH_CTES},
+billed AS (SELECT clinic_id, id, count(*) AS invoice_rows, CAST(sum(amount_cents) AS BIGINT) AS invoiced_cents
+           FROM t_invoices GROUP BY clinic_id, id),
+paid AS (SELECT clinic_id, invoice_id AS id, count(*) AS payment_count, CAST(sum(amount_cents) AS BIGINT) AS paid_cents
+         FROM t_payments GROUP BY clinic_id, invoice_id)
+SELECT b.clinic_id, b.id, b.invoice_rows, b.invoiced_cents, coalesce(p.payment_count, 0) AS payment_count,
+       coalesce(p.paid_cents, 0) AS paid_cents, b.invoiced_cents - coalesce(p.paid_cents, 0) AS outstanding_cents
+FROM billed b LEFT JOIN paid p ON b.clinic_id = p.clinic_id AND b.id = p.id"""
+CLINIC_SCORECARD_SQL = f"""WITH {BATCH_CTES}, f AS ({ALL_FINDINGS}),
+inv AS (SELECT clinic_id, count(*) AS n, CAST(sum(amount_cents) AS BIGINT) AS c, count(vet_name) AS v
+        FROM t_invoices GROUP BY clinic_id),
+pay AS (SELECT clinic_id, count(*) AS n FROM t_payments GROUP BY clinic_id),
+fnd AS (SELECT clinic_id, count(*) AS n FROM f GROUP BY clinic_id)
+SELECT k.clinic_id, k.clinic_name, coalesce(inv.n, 0) AS invoice_count, coalesce(inv.c, 0) AS amount_cents,
+       coalesce(inv.v, 0) AS with_vet, coalesce(pay.n, 0) AS payment_count, coalesce(fnd.n, 0) AS finding_count
+FROM clinics k LEFT JOIN inv ON k.clinic_id = inv.clinic_id LEFT JOIN pay ON k.clinic_id = pay.clinic_id
+LEFT JOIN fnd ON k.clinic_id = fnd.clinic_id"""
+MONTHLY_TOTALS_SQL = f"""WITH {BATCH_CTES}
+SELECT clinic_id, substr(invoice_date, 1, 7) AS month, count(*) AS invoice_count,
+       CAST(sum(amount_cents) AS BIGINT) AS amount_cents
+FROM t_invoices GROUP BY clinic_id, substr(invoice_date, 1, 7)"""
+VET_WORKLOAD_SQL = f"""WITH {BATCH_CTES}
+SELECT clinic_id, vet_name, count(*) AS invoice_count, CAST(sum(amount_cents) AS BIGINT) AS amount_cents
+FROM t_invoices GROUP BY clinic_id, vet_name"""
+TOP_CLIENTS_SQL = f"""WITH {BATCH_CTES},
+spend AS (SELECT clinic_id, client_id, CAST(sum(amount_cents) AS BIGINT) AS amount_cents, count(*) AS invoice_count
+          FROM t_invoices GROUP BY clinic_id, client_id),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY clinic_id ORDER BY amount_cents DESC, client_id) AS INTEGER) AS rank
+           FROM spend)
+SELECT clinic_id, rank, client_id, amount_cents, invoice_count FROM ranked WHERE rank <= 5"""
+PAYMENT_ORPHANS_BY_ARCHIVE_SQL = f"""WITH {BATCH_CTES},
+t_all AS ({target_invoices('vet_system_one', FEED_SELECT['vet_system_one'] + ' UNION ALL ' + ARCHIVE_SELECT)}),
+unresolved AS (SELECT p.* FROM t_payments p
+               WHERE NOT EXISTS (SELECT 1 FROM t_invoices i WHERE i.id = p.invoice_id AND i.clinic_id = p.clinic_id))
+SELECT clinic_id, count(*) AS unresolved,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM t_all a WHERE a.id = u.invoice_id AND a.clinic_id = u.clinic_id)) AS archived,
+       count(*) - count(*) FILTER (WHERE EXISTS (SELECT 1 FROM t_all a WHERE a.id = u.invoice_id AND a.clinic_id = u.clinic_id)) AS orphaned
+FROM unresolved u GROUP BY clinic_id"""

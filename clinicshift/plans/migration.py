@@ -13,6 +13,14 @@ from clinicshift.operators.enrich import enrich_clinic, enrich_vet
 from clinicshift.operators.entities import map_clients, map_invoices, map_payments, map_pets
 from clinicshift.operators.vets import latest_active
 from clinicshift.plans.batch import migrate
+from clinicshift.plans.sql_text import (
+    ARCHIVE_SELECT,
+    BATCH_CTES,
+    FEED_SELECT,
+    VET_TOP_CTE,
+    stable_id_dynamic_kind,
+    target_invoices,
+)
 from clinicshift.sources.exports import load_export
 from clinicshift.sources.feeds import load_feed
 
@@ -93,3 +101,32 @@ def invoices_with_vet_names(spark: SparkSession, root: str) -> DataFrame:
 def invoices_with_clinic_names(spark: SparkSession, root: str) -> DataFrame:
     """Source one's invoices with the clinic reference's name attached."""
     return enrich_clinic(load_export(spark, root, "invoices"), load_export(spark, root, "clinics"))
+
+
+# DuckDB statements of what the jobs above return.
+MIGRATED_INVOICES_SQL = f"WITH {BATCH_CTES} SELECT * FROM t_invoices"
+MIGRATED_CLIENTS_SQL = f"WITH {BATCH_CTES} SELECT * FROM t_clients"
+MIGRATED_PETS_SQL = f"WITH {BATCH_CTES} SELECT * FROM t_pets"
+MIGRATED_PAYMENTS_SQL = f"WITH {BATCH_CTES} SELECT * FROM t_payments"
+MIGRATED_INVOICES_WITH_ARCHIVE_SQL = (
+    f"WITH {VET_TOP_CTE} {target_invoices('vet_system_one', FEED_SELECT['vet_system_one'] + ' UNION ALL ' + ARCHIVE_SELECT)}"
+)
+ALL_SOURCES_INVOICES_SQL = f"WITH {VET_TOP_CTE} " + " UNION ALL ".join(
+    f"({target_invoices(source, FEED_SELECT[source])})" for source in SOURCES
+)
+STABLE_IDS_SQL = f"""WITH keys AS (
+  SELECT DISTINCT * FROM (
+    SELECT 'client' AS kind, clinic_id, client_id AS source_id FROM owners
+    UNION ALL SELECT 'pet', clinic_id, pet_id FROM pets
+    UNION ALL SELECT 'invoice', clinic_id, invoice_id FROM invoices
+    UNION ALL SELECT 'payment', clinic_id, payment_id FROM payments))
+SELECT kind, clinic_id, source_id, {stable_id_dynamic_kind('vet_system_one', 'clinic_id', 'kind', 'source_id')} AS id
+FROM keys"""
+LATEST_ACTIVE_VETS_SQL = f"WITH {VET_TOP_CTE} SELECT vet_id, vet_name FROM vet_active"
+INVOICES_WITH_VET_NAMES_SQL = f"""WITH {VET_TOP_CTE}
+SELECT i.clinic_id, i.invoice_id, i.client_id, i.vet_id, i.amount_cents, i.invoice_date, va.vet_name
+FROM invoices i LEFT JOIN vet_active va ON i.vet_id = va.vet_id"""
+INVOICES_WITH_CLINIC_NAMES_SQL = """SELECT i.clinic_id, i.invoice_id, i.client_id, i.vet_id, i.amount_cents,
+       i.invoice_date, c.clinic_name
+FROM invoices i LEFT JOIN (SELECT clinic_id, max(clinic_name) AS clinic_name FROM clinics GROUP BY clinic_id) c
+  ON i.clinic_id = c.clinic_id"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clinicshift.plans.batch import migrate
 from clinicshift.plans.migration import migrate_invoices
+from clinicshift.plans.sql_text import BATCH_CTES
 from clinicshift.sinks import publish as pub
 from clinicshift.sinks.scratch import fresh_folder
 
@@ -102,3 +103,25 @@ def audit_export(
     path = path or fresh_folder(spark, "audit")
     pub.audit_export(migrate_invoices(spark, root, source), path, files)
     return spark.read.schema(pub.TARGET_SCHEMAS["invoices"]).parquet(path)
+
+
+# DuckDB statements of what the jobs above return.
+PUBLISHED_TWO_CLINICS_SQL = f"WITH {BATCH_CTES} SELECT * FROM t_invoices WHERE clinic_id IN ('007', 'CLN-0001')"
+_ROWS_PER_ENTITY = " UNION ALL ".join(
+    f"SELECT '{e}' AS entity, clinic_id, count(*) AS rows_written FROM t_{e} GROUP BY clinic_id"
+    for e in ("clients", "pets", "invoices", "payments")
+)
+CLINIC_BATCH_ROWS_SQL = f"""WITH {BATCH_CTES}, r AS ({_ROWS_PER_ENTITY}),
+e AS (SELECT * FROM (VALUES ('clients'), ('pets'), ('invoices'), ('payments')) v(entity))
+SELECT e.entity, 'CLN-0001' AS clinic_id, coalesce(r.rows_written, 0) AS rows_written
+FROM e LEFT JOIN r ON r.entity = e.entity AND r.clinic_id = 'CLN-0001'"""
+ALL_CLINICS_ROWS_SQL = f"WITH {BATCH_CTES} {_ROWS_PER_ENTITY}"
+_READBACK = " UNION ALL ".join(
+    f"SELECT '{e}' AS entity, clinic_id, count(*) AS expected_rows, count(*) AS published_rows, "
+    f"{'CAST(sum(amount_cents) AS BIGINT)' if e in ('invoices', 'payments') else 'CAST(NULL AS BIGINT)'} AS expected_cents, "
+    f"{'CAST(sum(amount_cents) AS BIGINT)' if e in ('invoices', 'payments') else 'CAST(NULL AS BIGINT)'} AS published_cents "
+    f"FROM t_{e} GROUP BY clinic_id"
+    for e in ("clients", "pets", "invoices", "payments")
+)
+PUBLISHED_READBACK_SQL = f"WITH {BATCH_CTES} {_READBACK}"
+AUDIT_SNAPSHOT_SQL = f"WITH {BATCH_CTES} SELECT * FROM t_invoices"

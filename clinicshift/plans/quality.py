@@ -8,6 +8,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 from clinicshift import SOURCES
 from clinicshift.operators import quality as q
 from clinicshift.operators import vets as v
+from clinicshift.plans.sql_text import FEED_SELECT, VET_TOP_CTE
 from clinicshift.sources.contract import schema_problems
 from clinicshift.sources.exports import load_export, staged_scan
 from clinicshift.sources.feeds import load_archive, load_feed
@@ -83,3 +84,57 @@ def vet_history_anomalies(spark: SparkSession, root: str) -> DataFrame:
 def vet_directory_current(spark: SparkSession, root: str) -> DataFrame:
     """Every vet's current version, active or not, with its history length."""
     return v.latest_versions(load_export(spark, root, "vets"))
+
+
+# DuckDB statements of what the jobs above return.
+_FEEDS = " UNION ALL ".join(f"SELECT *, {i} AS feed FROM ({FEED_SELECT[s]})" for i, s in enumerate(SOURCES))
+FEED_DISAGREEMENTS_SQL = f"""WITH tagged AS ({_FEEDS}),
+counts AS (
+  SELECT clinic_id, invoice_id, client_id, vet_id, amount_cents, invoice_date,
+         count(*) FILTER (WHERE feed = 0) AS n_one, count(*) FILTER (WHERE feed = 1) AS n_two,
+         count(*) FILTER (WHERE feed = 2) AS n_three, count(*) FILTER (WHERE feed = 3) AS n_four,
+         count(*) FILTER (WHERE feed = 4) AS n_five
+  FROM tagged GROUP BY ALL)
+SELECT * FROM counts WHERE NOT (n_one = n_two AND n_one = n_three AND n_one = n_four AND n_one = n_five)"""
+ARCHIVE_OVERLAP_SQL = """WITH cur AS (SELECT clinic_id, invoice_id, count(*) AS current_rows FROM invoices GROUP BY ALL),
+arc AS (SELECT clinic_id, invoice_id, count(*) AS archived_rows FROM archived_invoices GROUP BY ALL)
+SELECT cur.clinic_id, cur.invoice_id, current_rows, archived_rows
+FROM cur JOIN arc ON cur.clinic_id = arc.clinic_id AND cur.invoice_id = arc.invoice_id"""
+CLINIC_DIMENSION_PROBLEMS_SQL = """WITH used AS (
+  SELECT clinic_id, count(*) AS rows FROM (
+    SELECT clinic_id FROM owners UNION ALL SELECT clinic_id FROM pets UNION ALL SELECT clinic_id FROM invoices
+    UNION ALL SELECT clinic_id FROM archived_invoices UNION ALL SELECT clinic_id FROM payments) GROUP BY clinic_id)
+SELECT 'duplicate' AS problem, clinic_id, count(*) AS rows FROM clinics GROUP BY clinic_id HAVING count(*) > 1
+UNION ALL
+SELECT 'unlisted', clinic_id, rows FROM used
+WHERE NOT EXISTS (SELECT 1 FROM clinics c WHERE c.clinic_id IS NOT DISTINCT FROM used.clinic_id)
+UNION ALL
+SELECT 'too_many', NULL, count(*) FROM clinics HAVING count(*) > 200"""
+EXACT_DUPLICATE_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS row_count, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows, "
+    f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS repeated_rows"
+    for t in EXPORT_SCHEMAS
+)
+# Leading or trailing character with the Unicode White_Space property.
+_EDGE = "'^[\\x{9}-\\x{D}\\x{85}\\p{Z}]|[\\x{9}-\\x{D}\\x{85}\\p{Z}]$'"
+SUSPICIOUS_KEYS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, clinic_id, {c} AS value, count(*) AS rows FROM {t} "
+    f"WHERE {c} = '' OR regexp_matches({c}, {_EDGE}) GROUP BY clinic_id, {c}"
+    for t, c in _KEY_COLUMNS
+)
+VET_HISTORY_ANOMALIES_SQL = f"""WITH {VET_TOP_CTE},
+flags AS (
+  SELECT v.vet_id,
+         count(*) AS versions,
+         count(*) FILTER (WHERE v.updated_at IS NOT DISTINCT FROM t.updated_at AND v.revision IS NOT DISTINCT FROM t.revision) > 1 AS top_tie,
+         coalesce(bool_or(v.active), false)
+           AND NOT coalesce(bool_or(v.active) FILTER (WHERE v.updated_at IS NOT DISTINCT FROM t.updated_at
+                                                       AND v.revision IS NOT DISTINCT FROM t.revision), false) AS retired
+  FROM vets v JOIN vet_top t ON v.vet_id = t.vet_id GROUP BY v.vet_id),
+conflicts AS (
+  SELECT DISTINCT a.vet_id FROM vets a JOIN vets b ON a.vet_id = b.vet_id
+  WHERE a.updated_at IS NOT NULL AND b.updated_at IS NOT NULL AND a.updated_at > b.updated_at AND a.revision < b.revision)
+SELECT f.vet_id, f.versions, f.top_tie, f.retired, c.vet_id IS NOT NULL AS revision_conflict
+FROM flags f LEFT JOIN conflicts c ON f.vet_id = c.vet_id"""
+VET_DIRECTORY_CURRENT_SQL = f"WITH {VET_TOP_CTE} SELECT vet_id, name, active, updated_at, revision, versions FROM vet_top"

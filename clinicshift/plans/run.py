@@ -21,6 +21,7 @@ from clinicshift import SOURCES
 from clinicshift.operators import findings as fnd
 from clinicshift.operators import reports as rep
 from clinicshift.plans.batch import MigrationBatch, migrate
+from clinicshift.plans.publishing import CLINIC_BATCH_ROWS_SQL
 from clinicshift.sinks import publish as pub
 from clinicshift.sinks.scratch import fresh_folder
 from clinicshift.sources.feeds import load_feed
@@ -105,3 +106,8 @@ def migration_run(
     out_root = out_root or fresh_folder(spark, "run")
     summary = run_migration(spark, root, out_root, options)
     return pub.publish_result(spark, summary.written)
+
+
+# DuckDB statement of what the run returns: the chosen clinic's migrated
+# rows per entity.
+RUN_ROWS_WRITTEN_SQL = CLINIC_BATCH_ROWS_SQL

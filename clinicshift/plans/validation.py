@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clinicshift.operators import findings as fnd
 from clinicshift.operators.quality import id_collisions
 from clinicshift.plans.batch import migrate
+from clinicshift.plans.sql_text import ALL_FINDINGS, BATCH_CTES, DUPLICATE_FINDINGS, MISSING_FINDINGS, ORPHAN_FINDINGS
 
 
 def missing_ids(spark: SparkSession, root: str, source: str = "vet_system_one") -> DataFrame:
@@ -46,3 +47,17 @@ def findings_summary(spark: SparkSession, root: str, source: str = "vet_system_o
 def id_isolation_check(spark: SparkSession, root: str, source: str = "vet_system_one") -> DataFrame:
     """Target IDs shared by more than one (entity, clinic) pair."""
     return id_collisions(migrate(spark, root, source).tables())
+
+
+# DuckDB statements of what the jobs above return.
+MISSING_ID_FINDINGS_SQL = f"WITH {BATCH_CTES} {MISSING_FINDINGS}"
+DUPLICATE_ID_FINDINGS_SQL = f"WITH {BATCH_CTES} {DUPLICATE_FINDINGS}"
+ORPHAN_FINDINGS_SQL = f"WITH {BATCH_CTES} {ORPHAN_FINDINGS}"
+BATCH_FINDINGS_SQL = f"WITH {BATCH_CTES} {ALL_FINDINGS}"
+FINDINGS_SUMMARY_SQL = f"""WITH {BATCH_CTES}, f AS ({ALL_FINDINGS})
+SELECT entity, code, count(*) AS affected_rows FROM f GROUP BY entity, code"""
+ID_COLLISIONS_SQL = f"""WITH {BATCH_CTES}, pairs AS (
+  SELECT DISTINCT id, clinic_id, entity FROM (
+    SELECT id, clinic_id, 'clients' AS entity FROM t_clients UNION ALL SELECT id, clinic_id, 'pets' FROM t_pets
+    UNION ALL SELECT id, clinic_id, 'invoices' FROM t_invoices UNION ALL SELECT id, clinic_id, 'payments' FROM t_payments))
+SELECT id, count(*) AS pairs FROM pairs GROUP BY id HAVING count(*) > 1"""
