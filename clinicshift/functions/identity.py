@@ -54,8 +54,8 @@ def stable_id(source: Column | str, clinic_id: Column | str, kind: Column | str,
     identifier is computed, instead of silently producing a null ID.
     """
     key = F.concat(_part(source), _part(clinic_id), _part(kind), _part(source_id))
-    digest = F.when(key.isNull(), F.raise_error(F.lit("null part in identifier key"))).otherwise(F.md5(key))
-    return F.concat(
+    digest = F.coalesce(F.md5(key), F.raise_error(F.lit("null part in identifier key")))
+    formatted = F.concat(
         F.substring(digest, 1, 8),
         F.lit("-"),
         F.substring(digest, 9, 4),
@@ -67,3 +67,7 @@ def stable_id(source: Column | str, clinic_id: Column | str, kind: Column | str,
         F.lit("-"),
         F.substring(digest, 21, 12),
     )
+    # The error above fires before a null could appear; the empty fallback
+    # only tells the optimizer that IDs are never null, so null checks on
+    # them fold away instead of recomputing the digest.
+    return F.coalesce(formatted, F.lit(""))

@@ -11,7 +11,7 @@ _EDGE_WHITESPACE = r"^\p{IsWhite_Space}|\p{IsWhite_Space}$"
 
 def is_blank(value: Column) -> Column:
     """Null, or empty once spaces (not tabs) are trimmed from both ends."""
-    return value.isNull() | (F.length(F.trim(value)) == 0)
+    return F.coalesce(F.length(F.trim(value)) == 0, F.lit(True))
 
 
 def has_edge_whitespace(value: Column) -> Column:

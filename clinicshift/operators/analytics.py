@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from clinicshift.operators.sizing import DEFAULT_BROADCAST_LIMIT, broadcast_if_small
 
-_ZERO = F.lit(0).cast("bigint")
+
+def _zero():
+    return F.lit(0).cast("bigint")
 
 
 def invoice_settlement(invoices: DataFrame, payments: DataFrame) -> DataFrame:
@@ -31,8 +33,8 @@ def invoice_settlement(invoices: DataFrame, payments: DataFrame) -> DataFrame:
             "id",
             "invoice_rows",
             "invoiced_cents",
-            F.coalesce("payment_count", _ZERO).alias("payment_count"),
-            F.coalesce("paid_cents", _ZERO).alias("paid_cents"),
+            F.coalesce("payment_count", _zero()).alias("payment_count"),
+            F.coalesce("paid_cents", _zero()).alias("paid_cents"),
         )
         .withColumn("outstanding_cents", F.col("invoiced_cents") - F.col("paid_cents"))
     )
@@ -63,11 +65,11 @@ def clinic_scorecard(
         .select(
             "clinic_id",
             "clinic_name",
-            F.coalesce("invoice_count", _ZERO).alias("invoice_count"),
-            F.coalesce("amount_cents", _ZERO).alias("amount_cents"),
-            F.coalesce("with_vet", _ZERO).alias("with_vet"),
-            F.coalesce("payment_count", _ZERO).alias("payment_count"),
-            F.coalesce("finding_count", _ZERO).alias("finding_count"),
+            F.coalesce("invoice_count", _zero()).alias("invoice_count"),
+            F.coalesce("amount_cents", _zero()).alias("amount_cents"),
+            F.coalesce("with_vet", _zero()).alias("with_vet"),
+            F.coalesce("payment_count", _zero()).alias("payment_count"),
+            F.coalesce("finding_count", _zero()).alias("finding_count"),
         )
     )
 
@@ -144,7 +146,7 @@ def payment_orphans_by_archive(payments: DataFrame, current: DataFrame, with_arc
         .groupBy("clinic_id")
         .agg(
             F.sum("_n").alias("unresolved"),
-            F.coalesce(F.sum(F.when(F.col("_arc"), F.col("_n"))), _ZERO).alias("archived"),
+            F.coalesce(F.sum(F.when(F.col("_arc"), F.col("_n"))), _zero()).alias("archived"),
         )
         .withColumn("orphaned", F.col("unresolved") - F.col("archived"))
     )
