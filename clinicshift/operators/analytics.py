@@ -44,7 +44,7 @@ def clinic_scorecard(
     clinics: DataFrame,
     invoices: DataFrame,
     payments: DataFrame,
-    findings: DataFrame,
+    findings_per_clinic: DataFrame,
     broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
 ) -> DataFrame:
     """One status line per listed clinic: invoice volume and total, invoices
@@ -55,7 +55,7 @@ def clinic_scorecard(
         F.count_if(F.col("vet_name").isNotNull()).alias("with_vet"),
     )
     pay = payments.groupBy("clinic_id").agg(F.count(F.lit(1)).alias("payment_count"))
-    fnd = findings.groupBy("clinic_id").agg(F.count(F.lit(1)).alias("finding_count"))
+    fnd = findings_per_clinic
     small = broadcast_if_small(clinics, broadcast_limit)
     base = small if small is not None else clinics
     return (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clinicshift.operators import analytics as an
-from clinicshift.operators.findings import batch_findings
+from clinicshift.operators.findings import findings_per_clinic
 from clinicshift.plans.batch import migrate
 from clinicshift.plans.migration import migrate_invoices, migrate_invoices_with_archive, migrate_payments
 from clinicshift.plans.sql_text import ALL_FINDINGS, ARCHIVE_SELECT, BATCH_CTES, FEED_SELECT, target_invoices
@@ -21,7 +21,7 @@ def clinic_scorecard(spark: SparkSession, root: str, source: str = "vet_system_o
     """One migration status line per listed clinic."""
     batch = migrate(spark, root, source)
     return an.clinic_scorecard(
-        load_export(spark, root, "clinics"), batch.invoices, batch.payments, batch_findings(batch.tables())
+        load_export(spark, root, "clinics"), batch.invoices, batch.payments, findings_per_clinic(batch.tables())
     )
 
 

@@ -86,7 +86,7 @@ def run_migration(spark: SparkSession, root: str, out_root: str, options: RunOpt
         summary.counts_by_clinic = rep.reconcile_counts(invoices).collect()
         summary.grand_total = int(rep.reconcile_total(invoices).first()["amount_cents"])
         if options.validate:
-            summary.findings_summary = fnd.findings_summary(fnd.batch_findings(tables)).collect()
+            summary.findings_summary = fnd.findings_summary(tables).collect()
         summary.written = pub.publish_batch(tables, options.clinic, out_root)
     return summary
 

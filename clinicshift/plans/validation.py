@@ -41,7 +41,7 @@ def batch_findings(spark: SparkSession, root: str, source: str = "vet_system_one
 
 def findings_summary(spark: SparkSession, root: str, source: str = "vet_system_one") -> DataFrame:
     """Finding counts per entity and rule."""
-    return fnd.findings_summary(batch_findings(spark, root, source))
+    return fnd.findings_summary(migrate(spark, root, source).tables())
 
 
 def id_isolation_check(spark: SparkSession, root: str, source: str = "vet_system_one") -> DataFrame:
