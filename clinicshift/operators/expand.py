@@ -18,9 +18,10 @@ DEFAULT_CHUNK_ROWS = 8192
 
 def repeat_rows(frame: DataFrame, count_col: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Every row of ``frame`` repeated ``count_col`` times (the count column
-    is dropped).  Arrays never exceed ``chunk_rows`` elements."""
+    is dropped); rows with a count of zero or less vanish.  Arrays never
+    exceed ``chunk_rows`` elements."""
     n = F.col(count_col)
-    chunks = frame.withColumn(
+    chunks = frame.where(n > 0).withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / F.lit(chunk_rows)).cast("bigint")))
     ).withColumn(
         "_rows", F.least(F.lit(chunk_rows).cast("bigint"), n - F.col("_chunk") * F.lit(chunk_rows))
