@@ -112,3 +112,50 @@ def id_collisions(tables: dict[str, DataFrame]) -> DataFrame:
         [frame.select("id", "clinic_id", F.lit(entity).alias("entity")) for entity, frame in tables.items()],
     ).distinct()
     return pairs.groupBy("id").agg(F.count(F.lit(1)).alias("pairs")).where(F.col("pairs") > 1)
+
+
+def conflicting_keys(frame: DataFrame, key: list[str], compared: list[str]) -> DataFrame:
+    """Keys whose rows disagree on ``compared`` columns (a key re-exported
+    with other values): per key, the rows, the number of distinct versions
+    and, for each compared column, the number of distinct values (nulls
+    count as a value)."""
+    versions = frame.groupBy(*key, *compared).agg(F.count(F.lit(1)).alias("_rows"))
+    per_key = versions.groupBy(*key).agg(
+        F.sum("_rows").alias("rows"),
+        F.count(F.lit(1)).alias("versions"),
+        *[F.count_distinct(F.coalesce(F.col(c).cast("string"), F.lit("\u0000null"))).alias(f"{c}_values") for c in compared],
+    )
+    return per_key.where(F.col("versions") > 1)
+
+
+def orphan_causes(children: DataFrame, parents: DataFrame, child_key: str, parent_key: str) -> DataFrame:
+    """Classify child rows whose parent key has no exact match in the same
+    clinic: ``near_miss`` when a parent in the same clinic matches after
+    trimming white space and ignoring case, ``other_clinic`` when the exact
+    key exists only in another clinic, otherwise ``absent``.  One row per
+    clinic and cause with the number of child rows.
+
+    Children are first counted per ``(clinic_id, key)``, and parents reduced
+    to distinct keys, so every join runs on unique keys."""
+    refs = children.groupBy("clinic_id", F.col(child_key).alias("_key")).agg(F.count(F.lit(1)).alias("_rows"))
+    exact = parents.select("clinic_id", F.col(parent_key).alias("_key")).distinct()
+    orphans = refs.join(exact, ["clinic_id", "_key"], "left_anti")
+    folded = F.lower(F.trim(F.col("_key")))
+    near = (
+        parents.select("clinic_id", F.lower(F.trim(F.col(parent_key))).alias("_folded"))
+        .distinct()
+        .withColumn("_near", F.lit(True))
+    )
+    elsewhere = parents.select(F.col(parent_key).alias("_key")).distinct().withColumn("_elsewhere", F.lit(True))
+    classified = (
+        orphans.withColumn("_folded", folded)
+        .join(near, ["clinic_id", "_folded"], "left")
+        .join(elsewhere, ["_key"], "left")
+        .withColumn(
+            "cause",
+            F.when(F.col("_near"), F.lit("near_miss"))
+            .when(F.col("_elsewhere"), F.lit("other_clinic"))
+            .otherwise(F.lit("absent")),
+        )
+    )
+    return classified.groupBy("clinic_id", "cause").agg(F.sum("_rows").alias("rows"))

@@ -138,3 +138,37 @@ conflicts AS (
 SELECT f.vet_id, f.versions, f.top_tie, f.retired, c.vet_id IS NOT NULL AS revision_conflict
 FROM flags f LEFT JOIN conflicts c ON f.vet_id = c.vet_id"""
 VET_DIRECTORY_CURRENT_SQL = f"WITH {VET_TOP_CTE} SELECT vet_id, name, active, updated_at, revision, versions FROM vet_top"
+
+
+def invoice_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Current invoice keys re-exported with a different client, vet,
+    amount or date."""
+    compared = ["client_id", "vet_id", "amount_cents", "invoice_date"]
+    return q.conflicting_keys(load_export(spark, root, "invoices"), ["clinic_id", "invoice_id"], compared)
+
+
+def pet_orphan_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Why pets fail to resolve their owner: near-miss keys, owners only in
+    another clinic, or no such owner at all."""
+    return q.orphan_causes(load_export(spark, root, "pets"), load_export(spark, root, "owners"), "client_id", "client_id")
+
+
+INVOICE_KEY_CONFLICTS_SQL = """WITH v AS (
+  SELECT clinic_id, invoice_id, client_id, vet_id, amount_cents, invoice_date, count(*) AS n
+  FROM invoices GROUP BY ALL)
+SELECT clinic_id, invoice_id, CAST(sum(n) AS BIGINT) AS rows, count(*) AS versions,
+       count(DISTINCT coalesce(client_id, chr(0) || 'null')) AS client_id_values,
+       count(DISTINCT coalesce(vet_id, chr(0) || 'null')) AS vet_id_values,
+       count(DISTINCT coalesce(CAST(amount_cents AS VARCHAR), chr(0) || 'null')) AS amount_cents_values,
+       count(DISTINCT coalesce(invoice_date, chr(0) || 'null')) AS invoice_date_values
+FROM v GROUP BY clinic_id, invoice_id HAVING count(*) > 1"""
+PET_ORPHAN_CAUSES_SQL = """WITH orphans AS (
+  SELECT p.clinic_id, p.client_id FROM pets p
+  WHERE NOT EXISTS (SELECT 1 FROM owners o WHERE o.clinic_id = p.clinic_id AND o.client_id = p.client_id))
+SELECT clinic_id,
+       CASE WHEN EXISTS (SELECT 1 FROM owners o WHERE o.clinic_id = orphans.clinic_id
+                           AND lower(trim(o.client_id)) = lower(trim(orphans.client_id))) THEN 'near_miss'
+            WHEN EXISTS (SELECT 1 FROM owners o WHERE o.client_id = orphans.client_id) THEN 'other_clinic'
+            ELSE 'absent' END AS cause,
+       count(*) AS rows
+FROM orphans GROUP BY ALL"""

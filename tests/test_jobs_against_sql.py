@@ -70,6 +70,8 @@ JOBS = [
     (mg.migrate_all_sources, mg.ALL_SOURCES_INVOICES_SQL),
     (ql.vet_directory_current, ql.VET_DIRECTORY_CURRENT_SQL),
     (an.payment_orphans_by_archive, an.PAYMENT_ORPHANS_BY_ARCHIVE_SQL),
+    (ql.invoice_key_conflicts, ql.INVOICE_KEY_CONFLICTS_SQL),
+    (ql.pet_orphan_causes, ql.PET_ORPHAN_CAUSES_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
