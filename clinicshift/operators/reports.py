@@ -100,6 +100,14 @@ def reconcile_by_clinic(invoices: DataFrame) -> DataFrame:
     return invoices.groupBy("clinic_id").agg(F.sum("amount_cents").alias("amount_cents"))
 
 
+def clinic_totals(invoices: DataFrame) -> DataFrame:
+    """Invoice count and signed total per clinic in one aggregate; the
+    grand total is their sum."""
+    return invoices.groupBy("clinic_id").agg(
+        _count().alias("invoice_count"), F.sum("amount_cents").alias("amount_cents")
+    )
+
+
 def reconcile_counts(invoices: DataFrame) -> DataFrame:
     """Invoice count per clinic, vet-less invoices included."""
     return invoices.groupBy("clinic_id").agg(_count().alias("invoice_count"))

@@ -43,21 +43,23 @@ def migrate(
     ``source`` picks the invoice layout; the other exports are shared by all
     sources.  ``include_archive`` adds source one's historical invoices.
     ``transform_invoices`` may reshape the normalised invoice input before
-    mapping.  Nothing is computed until a consumer acts on the tables.
+    mapping.  Narrow export scans are spread over the session's tasks before
+    identifiers are hashed.  Nothing is computed until a consumer acts on
+    the tables.
     """
     _check_source(source)
     if include_archive:
         if source != "vet_system_one":
             raise ValueError("only vet_system_one has an archive")
-        feed = load_feed_with_archive(spark, root)
+        feed = load_feed_with_archive(spark, root, spread_rows=True)
     else:
-        feed = load_feed(spark, root, source)
+        feed = load_feed(spark, root, source, spread_rows=True)
     if transform_invoices is not None:
         feed = transform_invoices(feed)
     vets = load_export(spark, root, "vets")
     return MigrationBatch(
-        clients=map_clients(load_export(spark, root, "owners"), source),
-        pets=map_pets(load_export(spark, root, "pets"), source),
+        clients=map_clients(load_export(spark, root, "owners", spread_rows=True), source),
+        pets=map_pets(load_export(spark, root, "pets", spread_rows=True), source),
         invoices=map_invoices(feed, vets, source, broadcast_limit, salts),
-        payments=map_payments(load_export(spark, root, "payments"), source),
+        payments=map_payments(load_export(spark, root, "payments", spread_rows=True), source),
     )

@@ -10,7 +10,7 @@ never block the write; only bounded summaries reach the Spark driver.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from typing import Iterator
 
@@ -71,20 +71,31 @@ def persisted(frame: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DI
         frame.unpersist()
 
 
+@contextmanager
+def persisted_batch(batch: MigrationBatch) -> Iterator[MigrationBatch]:
+    """All four tables persisted for the block and released on exit.  Each
+    table feeds the inventory, the findings and the publish, so identifiers
+    are computed once per run; a lost cache block is recomputed from the
+    exports."""
+    with ExitStack() as stack:
+        tables = {name: stack.enter_context(persisted(frame)) for name, frame in batch.tables().items()}
+        yield MigrationBatch(**tables)
+
+
 def run_migration(spark: SparkSession, root: str, out_root: str, options: RunOptions) -> RunSummary:
     """Execute a full run and publish ``options.clinic`` under ``out_root``."""
     summary = RunSummary()
     summary.profile = rep.source_profile(load_feed(spark, root, options.source), options.source).collect()
-    batch = migrate(spark, root, options.source)
-    with persisted(batch.invoices) as invoices:
-        cached = MigrationBatch(batch.clients, batch.pets, invoices, batch.payments)
-        tables = cached.tables()
+    with persisted_batch(migrate(spark, root, options.source)) as batch:
+        tables = batch.tables()
+        invoices = batch.invoices
         summary.preview = rep.invoice_preview(invoices, options.preview_rows).collect()
         summary.inventory_head = rep.inventory_head(rep.entity_inventory(tables)).collect()
         summary.coverage_head = rep.coverage_head(rep.invoice_coverage(invoices)).collect()
-        summary.totals_by_clinic = rep.reconcile_by_clinic(invoices).collect()
-        summary.counts_by_clinic = rep.reconcile_counts(invoices).collect()
-        summary.grand_total = int(rep.reconcile_total(invoices).first()["amount_cents"])
+        per_clinic = rep.clinic_totals(invoices).collect()
+        summary.totals_by_clinic = [Row(clinic_id=r.clinic_id, amount_cents=r.amount_cents) for r in per_clinic]
+        summary.counts_by_clinic = [Row(clinic_id=r.clinic_id, invoice_count=r.invoice_count) for r in per_clinic]
+        summary.grand_total = sum(r.amount_cents for r in per_clinic)
         if options.validate:
             summary.findings_summary = fnd.findings_summary(tables).collect()
         summary.written = pub.publish_batch(tables, options.clinic, out_root)

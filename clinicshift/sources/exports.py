@@ -31,11 +31,32 @@ def staged_scan(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(export_path(root, name))
 
 
-def load_export(spark: SparkSession, root: str, name: str) -> DataFrame:
+def spread(frame: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``frame`` spread over ``min_partitions`` tasks (default: the
+    session's parallelism) when its scan yields fewer splits.
+
+    Exports written as a few large row groups would otherwise hash every
+    identifier in a handful of tasks.  Wide inputs are returned unchanged,
+    so large exports pay no shuffle.  Rows are dealt round-robin, so even a
+    key holding a third of the rows is spread evenly, and the spread refers
+    to no column, so column pruning still reaches the scan.  Spark sorts
+    rows before dealing them, which keeps the placement identical when a
+    task is retried; the explicit partition count keeps adaptive execution
+    from merging the partitions back."""
+    spark = frame.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() >= target:
+        return frame
+    return frame.repartition(target)
+
+
+def load_export(spark: SparkSession, root: str, name: str, spread_rows: bool = False) -> DataFrame:
     """The named export restricted to its declared columns, after checking
     the contract (exact types, no repeated names).  A failing table is
-    refused before any row is read."""
+    refused before any row is read.  ``spread_rows`` spreads narrow scans
+    before heavy per-row work (see :func:`spread`)."""
     frame = staged_scan(spark, root, name)
     expected = EXPORT_SCHEMAS[name]
     require_schema(frame, expected, name)
-    return frame.select(*[F.col(f"`{c}`") for c in expected.fieldNames()])
+    selected = frame.select(*[F.col(f"`{c}`") for c in expected.fieldNames()])
+    return spread(selected) if spread_rows else selected
