@@ -24,12 +24,30 @@ def _signed_sum(column: str = "amount_cents") -> Column:
     return F.coalesce(F.sum(column), F.lit(0).cast("bigint"))
 
 
-def _profile_columns() -> list[Column]:
-    return [
+def _daily(feed: DataFrame, keys: list[str]) -> DataFrame:
+    """Feed rows summarised per ``keys`` and invoice date.
+
+    Minimum and maximum of text cannot be hash-aggregated, so taking the
+    date range over raw rows would sort every row; summarising per day first
+    is a hash aggregate, and the range is then taken over at most one row
+    per key and day."""
+    return feed.groupBy(*keys, "invoice_date").agg(
         _count().alias("row_count"),
-        _signed_sum().alias("amount_cents"),
+        F.sum("amount_cents").alias("amount_cents"),
         F.count_if(F.col("vet_id").isNull()).alias("missing_vet"),
+        F.count_if(F.col("vet_id") == F.lit("UNKNOWN")).alias("unknown_vet"),
         F.count_if(F.col("amount_cents") < 0).alias("credit_notes"),
+    )
+
+
+def _rollup(daily: DataFrame) -> list[Column]:
+    zero = F.lit(0).cast("bigint")
+    return [
+        F.coalesce(F.sum("row_count"), zero).alias("row_count"),
+        F.coalesce(F.sum("amount_cents"), zero).alias("amount_cents"),
+        F.coalesce(F.sum("missing_vet"), zero).alias("missing_vet"),
+        F.coalesce(F.sum("unknown_vet"), zero).alias("unknown_vet"),
+        F.coalesce(F.sum("credit_notes"), zero).alias("credit_notes"),
         F.min("invoice_date").alias("earliest_date"),
         F.max("invoice_date").alias("latest_date"),
     ]
@@ -40,8 +58,8 @@ def source_profile(feed: DataFrame, label: str) -> DataFrame:
     ``feed, row_count, clinic_count, amount_cents, missing_vet,
     credit_notes, earliest_date, latest_date``.  A missing vet is a null
     ``vet_id``; a credit note has a negative amount."""
-    cols = _profile_columns()
-    return feed.agg(*cols, F.count_distinct("clinic_id").alias("clinic_count")).select(
+    daily = _daily(feed, ["clinic_id"])
+    return daily.agg(*_rollup(daily), F.count_distinct("clinic_id").alias("clinic_count")).select(
         F.lit(label).alias("feed"),
         "row_count",
         "clinic_count",
@@ -55,14 +73,16 @@ def source_profile(feed: DataFrame, label: str) -> DataFrame:
 
 def source_profile_by_clinic(feed: DataFrame) -> DataFrame:
     """The feed profile per clinic, plus ``unknown_vet`` (vet ``UNKNOWN``)."""
-    return feed.groupBy("clinic_id").agg(
-        _count().alias("row_count"),
-        _signed_sum().alias("amount_cents"),
-        F.count_if(F.col("vet_id").isNull()).alias("missing_vet"),
-        F.count_if(F.col("vet_id") == F.lit("UNKNOWN")).alias("unknown_vet"),
-        F.count_if(F.col("amount_cents") < 0).alias("credit_notes"),
-        F.min("invoice_date").alias("earliest_date"),
-        F.max("invoice_date").alias("latest_date"),
+    daily = _daily(feed, ["clinic_id"])
+    return daily.groupBy("clinic_id").agg(*_rollup(daily)).select(
+        "clinic_id",
+        "row_count",
+        "amount_cents",
+        "missing_vet",
+        "unknown_vet",
+        "credit_notes",
+        "earliest_date",
+        "latest_date",
     )
 
 
@@ -80,11 +100,14 @@ def entity_inventory(tables: dict[str, DataFrame]) -> DataFrame:
 
 def invoice_coverage(invoices: DataFrame) -> DataFrame:
     """Per source and clinic: invoices with and without a vet name and
-    their date range."""
-    return invoices.groupBy("source", "clinic_id").agg(
-        _count().alias("invoice_count"),
-        F.count_if(F.col("vet_name").isNotNull()).alias("with_vet"),
-        F.count_if(F.col("vet_name").isNull()).alias("without_vet"),
+    their date range (taken over per-day summaries, see :func:`_daily`)."""
+    daily = invoices.groupBy("source", "clinic_id", "invoice_date").agg(
+        _count().alias("n"), F.count_if(F.col("vet_name").isNotNull()).alias("v")
+    )
+    return daily.groupBy("source", "clinic_id").agg(
+        F.sum("n").alias("invoice_count"),
+        F.sum("v").alias("with_vet"),
+        (F.sum("n") - F.sum("v")).alias("without_vet"),
         F.min("invoice_date").alias("earliest_date"),
         F.max("invoice_date").alias("latest_date"),
     )
