@@ -136,9 +136,19 @@ def entity_finding_groups(
     exploded into finding groups.
     """
     foreign_keys = list(parents)
-    summary = key_summary(frame, foreign_keys).withColumn("_total", F.sum(COUNT).over(Window.partitionBy("id")))
+    summary = key_summary(frame, foreign_keys)
+    # IDs in two or more rows, found by a partial aggregate (a hot ID
+    # collapses on the map side) and joined back on unique keys.
+    repeated = (
+        summary.where(F.col("id").isNotNull())
+        .groupBy("id")
+        .agg(F.sum(COUNT).alias("_total"))
+        .where(F.col("_total") > 1)
+        .select(F.col("id").alias("_dup_id"), F.lit(True).alias("_dup"))
+    )
+    summary = summary.join(repeated, summary["id"] == repeated["_dup_id"], "left").drop("_dup_id")
     codes = [
-        F.when(F.col("id").isNotNull() & (F.col("_total") > 1), F.lit(DUPLICATE_ID)),
+        F.when(F.col("_dup"), F.lit(DUPLICATE_ID)),
         F.when(F.col("_blank"), F.lit(MISSING_ID)),
     ]
     for key, parent in parents.items():
