@@ -42,15 +42,14 @@ def _foreign_keys(entity: str) -> list[str]:
 
 
 def key_summary(frame: DataFrame, foreign_keys: list[str]) -> DataFrame:
-    """Rows counted per ``(id, clinic_id, *foreign_keys)``, with a flag for
-    blank IDs evaluated once per group."""
-    return frame.groupBy("id", "clinic_id", *foreign_keys).agg(
-        F.count(F.lit(1)).alias(COUNT), F.max(is_blank(F.col("id"))).alias("_blank")
-    )
+    """Rows counted per ``(id, clinic_id, *foreign_keys)``."""
+    return frame.groupBy("id", "clinic_id", *foreign_keys).agg(F.count(F.lit(1)).alias(COUNT))
 
 
 def _per_id(summary: DataFrame) -> DataFrame:
-    return summary.groupBy("id", "clinic_id").agg(F.sum(COUNT).alias(COUNT), F.max("_blank").alias("_blank"))
+    return summary.groupBy("id", "clinic_id").agg(
+        F.sum(COUNT).alias(COUNT), F.max(is_blank(F.col("id"))).alias("_blank")
+    )
 
 
 def _group(frame: DataFrame, entity: str, code: str) -> DataFrame:
@@ -149,7 +148,7 @@ def entity_finding_groups(
     summary = summary.join(repeated, summary["id"] == repeated["_dup_id"], "left").drop("_dup_id")
     codes = [
         F.when(F.col("_dup"), F.lit(DUPLICATE_ID)),
-        F.when(F.col("_blank"), F.lit(MISSING_ID)),
+        F.when(is_blank(F.col("id")), F.lit(MISSING_ID)),
     ]
     for key, parent in parents.items():
         keys = _parent_keys(parent, broadcast_limit)
