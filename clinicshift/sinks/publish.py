@@ -40,12 +40,15 @@ def publish_clinic_table(frame: DataFrame, clinic_id: str, path: str) -> int:
     """Replace ``clinic_id``'s partition of the table at ``path`` with the
     clinic's rows of ``frame``; returns the number of rows written.
 
-    The clinic filter is pushed to the scan, and rows are written by the
-    tasks that read them (no shuffle), so the largest clinic is written in
-    parallel.  The row count is observed during the write itself."""
+    The clinic filter is pushed to the scan.  The clinic's rows are then
+    rebalanced without a key: adaptive execution packs a small clinic into
+    a few files instead of one per input task and splits a large clinic
+    over many writers (without adaptive execution the rows are dealt
+    evenly).  The row count is observed during the write itself."""
     scoped = clinic_scope(frame, clinic_id)
     observed = Observation()
-    _writer(scoped.observe(observed, F.count(F.lit(1)).alias("rows"))).save(path)
+    counted = scoped.hint("rebalance").observe(observed, F.count(F.lit(1)).alias("rows"))
+    _writer(counted).save(path)
     return int(observed.get["rows"])
 
 
