@@ -38,8 +38,9 @@ def scratch() -> str:
     return tempfile.mkdtemp(prefix="run-")
 
 
-# The demo exports: four current invoices in five layouts, one archived
-# invoice, and the shared client, pet, payment, vet and clinic exports.
+# Demo exports, made up for the tests: four current invoices in five
+# layouts, one archived invoice, and the shared client, pet, payment, vet and
+# clinic exports.
 CURRENT = [
     ("clinic_a", "inv_1", "client_1", "vet_a", 1000, "2021-01-01"),
     ("clinic_a", "inv_2", "client_1", None, 2000, "2021-01-04"),

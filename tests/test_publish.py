@@ -9,6 +9,7 @@ from clinicshift.sources.schemas import TARGET_SCHEMAS
 
 
 def invoices(spark, clinics):
+    # Target invoices made up for the tests.
     rows = [
         (f"id-{c}-{i}", "s", c, str(i), "client", None, 100 * i, "2021-01-01")
         for c in clinics

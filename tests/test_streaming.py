@@ -7,6 +7,7 @@ from clinicshift.streaming import invoices as stream
 
 from tests.conftest import demo_tables
 
+# The made-up demo invoices plus one made-up row of a third clinic.
 ROWS = demo_tables()["invoices"] + [("clinic_c", "x", "client", None, -7, None)]
 
 

@@ -11,6 +11,7 @@ def active(spark, rows):
 
 
 def test_latest_first_then_active(spark):
+    # Vet histories made up for the test.
     rows = [
         ("retired", "Old", True, "2020-01-01", 1),
         ("retired", "Retired", False, "2021-01-01", 2),
