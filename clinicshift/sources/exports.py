@@ -31,21 +31,27 @@ def staged_scan(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(export_path(root, name))
 
 
+# A scan is spread only when it would leave at least this share of the
+# session's task slots idle: below that, the shuffle costs more than the
+# extra parallelism gains.
+SPREAD_IDLE_FACTOR = 8
+
+
 def spread(frame: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """``frame`` spread over ``min_partitions`` tasks (default: the
-    session's parallelism) when its scan yields fewer splits.
+    session's parallelism) when its scan yields at most an eighth of that.
 
     Exports written as a few large row groups would otherwise hash every
     identifier in a handful of tasks.  Wide inputs are returned unchanged,
     so large exports pay no shuffle.  Rows are dealt round-robin, so even a
     key holding a third of the rows is spread evenly, and the spread refers
-    to no column, so column pruning still reaches the scan.  Spark sorts
-    rows before dealing them, which keeps the placement identical when a
-    task is retried; the explicit partition count keeps adaptive execution
+    to no column, so column pruning and filters still reach the scan.  Spark
+    sorts rows before dealing them, which keeps the placement identical when
+    a task is retried; the explicit partition count keeps adaptive execution
     from merging the partitions back."""
     spark = frame.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() >= target:
+    if frame.rdd.getNumPartitions() * SPREAD_IDLE_FACTOR > target:
         return frame
     return frame.repartition(target)
 

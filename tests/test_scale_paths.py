@@ -30,10 +30,10 @@ def test_size_check_counts_text_bytes(spark):
 
 def test_narrow_scans_are_spread_and_wide_ones_are_not(spark, data_dir):
     narrow = load_export(spark, os.path.join(data_dir, "sf0.01"), "payments")
-    assert narrow.rdd.getNumPartitions() < 4
-    assert spread(narrow, 4).rdd.getNumPartitions() == 4
-    wide = narrow.repartition(6)
-    assert spread(wide, 4) is wide
+    assert narrow.rdd.getNumPartitions() == 1
+    assert spread(narrow, 8).rdd.getNumPartitions() == 8
+    wide = narrow.repartition(2)
+    assert spread(wide, 8) is wide
 
 
 def test_hot_clinic_and_hot_vet_keep_every_invoice(spark):
