@@ -162,9 +162,12 @@ SELECT clinic_id, invoice_id, CAST(sum(n) AS BIGINT) AS rows, count(*) AS versio
        count(DISTINCT coalesce(CAST(amount_cents AS VARCHAR), chr(0) || 'null')) AS amount_cents_values,
        count(DISTINCT coalesce(invoice_date, chr(0) || 'null')) AS invoice_date_values
 FROM v GROUP BY clinic_id, invoice_id HAVING count(*) > 1"""
-PET_ORPHAN_CAUSES_SQL = """WITH orphans AS (
-  SELECT p.clinic_id, p.client_id FROM pets p
-  WHERE NOT EXISTS (SELECT 1 FROM owners o WHERE o.clinic_id = p.clinic_id AND o.client_id = p.client_id))
+
+
+def _orphan_causes_sql(child: str) -> str:
+    return f"""WITH orphans AS (
+  SELECT c.clinic_id, c.client_id FROM {child} c
+  WHERE NOT EXISTS (SELECT 1 FROM owners o WHERE o.clinic_id = c.clinic_id AND o.client_id = c.client_id))
 SELECT clinic_id,
        CASE WHEN EXISTS (SELECT 1 FROM owners o WHERE o.clinic_id = orphans.clinic_id
                            AND lower(trim(o.client_id)) = lower(trim(orphans.client_id))) THEN 'near_miss'
@@ -172,3 +175,17 @@ SELECT clinic_id,
             ELSE 'absent' END AS cause,
        count(*) AS rows
 FROM orphans GROUP BY ALL"""
+
+
+PET_ORPHAN_CAUSES_SQL = _orphan_causes_sql("pets")
+
+
+def invoice_orphan_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Why current invoices fail to resolve their client: near-miss keys,
+    clients only in another clinic, or no such client at all."""
+    return q.orphan_causes(
+        load_export(spark, root, "invoices"), load_export(spark, root, "owners"), "client_id", "client_id"
+    )
+
+
+INVOICE_ORPHAN_CAUSES_SQL = _orphan_causes_sql("invoices")

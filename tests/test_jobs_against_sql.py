@@ -72,6 +72,7 @@ JOBS = [
     (an.payment_orphans_by_archive, an.PAYMENT_ORPHANS_BY_ARCHIVE_SQL),
     (ql.invoice_key_conflicts, ql.INVOICE_KEY_CONFLICTS_SQL),
     (ql.pet_orphan_causes, ql.PET_ORPHAN_CAUSES_SQL),
+    (ql.invoice_orphan_causes, ql.INVOICE_ORPHAN_CAUSES_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
