@@ -83,3 +83,14 @@ def test_audit_writes_once(spark, demo_root, scratch):
         pub.audit_export(frame, path, files=3)
     assert sorted(f for f in os.listdir(path) if f.endswith(".parquet")) == sorted(files)
     assert spark.read.parquet(path).count() == 4
+
+
+def test_publish_all_without_adaptive_execution(spark, demo_root, scratch):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        counts = {(r.entity, r.clinic_id): r.rows_written for r in pub.publish_all_clinics(migrate(spark, demo_root).tables(), scratch).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert counts == {("clients", "clinic_a"): 1, ("clients", "clinic_b"): 1, ("pets", "clinic_a"): 1,
+                      ("invoices", "clinic_a"): 3, ("invoices", "clinic_b"): 1, ("payments", "clinic_a"): 1}
+    assert sum(read(spark, f"{scratch}/invoices").values()) == 4
