@@ -58,15 +58,20 @@ def map_payments(payments: DataFrame, source: str) -> DataFrame:
     )
 
 
-def to_target_invoices(enriched: DataFrame, source: str) -> DataFrame:
-    """Enriched invoice input (with ``vet_name``) to target invoices."""
-    _check_source(source)
+def to_target_invoices(enriched: DataFrame, source: str | None = None) -> DataFrame:
+    """Enriched invoice input (with ``vet_name``) to target invoices.  With
+    ``source`` None the source name is taken from each row's ``source``
+    column, so feeds of several systems can be mapped in one pass."""
+    if source is None:
+        source_value = F.col("source")
+    else:
+        source_value = _check_source(source)
     return enriched.select(
-        _id(source, "invoice", "invoice_id").alias("id"),
-        F.lit(source).alias("source"),
+        stable_id(source_value, F.col("clinic_id"), "invoice", F.col("invoice_id")).alias("id"),
+        (F.col("source") if source is None else F.lit(source)).alias("source"),
         "clinic_id",
         F.col("invoice_id").alias("source_id"),
-        _id(source, "client", "client_id").alias("client_id"),
+        stable_id(source_value, F.col("clinic_id"), "client", F.col("client_id")).alias("client_id"),
         "vet_name",
         _amount(),
         "invoice_date",

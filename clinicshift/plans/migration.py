@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clinicshift import SOURCES
 from clinicshift.functions.identity import stable_id
 from clinicshift.operators.enrich import enrich_clinic, enrich_vet
-from clinicshift.operators.entities import map_clients, map_invoices, map_payments, map_pets
+from clinicshift.operators.entities import map_clients, map_invoices, map_payments, map_pets, to_target_invoices
 from clinicshift.operators.vets import latest_active
 from clinicshift.plans.batch import migrate
 from clinicshift.plans.sql_text import (
@@ -53,12 +53,14 @@ def migrate_payments(spark: SparkSession, root: str, source: str = "vet_system_o
 
 def migrate_all_sources(spark: SparkSession, root: str) -> DataFrame:
     """Target invoices of all five source systems in one table.  The source
-    name is part of every ID, so one invoice number gives five IDs."""
-    vets = load_export(spark, root, "vets")
-    return reduce(
+    name is part of every ID, so one invoice number gives five IDs.  The
+    five feeds are tagged and unioned first, so the vet directory is
+    measured and joined once."""
+    feeds = reduce(
         DataFrame.unionByName,
-        [map_invoices(load_feed(spark, root, source, spread_rows=True), vets, source) for source in SOURCES],
+        [load_feed(spark, root, source, spread_rows=True).withColumn("source", F.lit(source)) for source in SOURCES],
     )
+    return to_target_invoices(enrich_vet(feeds, load_export(spark, root, "vets")))
 
 
 # Source key columns per entity kind: (export, kind, key column).
