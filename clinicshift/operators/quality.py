@@ -128,9 +128,17 @@ def conflicting_keys(frame: DataFrame, key: list[str], compared: list[str]) -> D
     return per_key.where(F.col("versions") > 1)
 
 
-def orphan_causes(children: DataFrame, parents: DataFrame, child_key: str, parent_key: str) -> DataFrame:
+def orphan_causes(
+    children: DataFrame,
+    parents: DataFrame,
+    child_key: str,
+    parent_key: str,
+    archived: DataFrame | None = None,
+) -> DataFrame:
     """Classify child rows whose parent key has no exact match in the same
-    clinic: ``near_miss`` when a parent in the same clinic matches after
+    clinic.  In order of precedence: ``archived`` when ``archived`` (parent
+    rows kept elsewhere, keyed by ``parent_key``) has the key in the same
+    clinic, ``near_miss`` when a parent in the same clinic matches after
     trimming white space and ignoring case, ``other_clinic`` when the exact
     key exists only in another clinic, otherwise ``absent``.  One row per
     clinic and cause with the number of child rows.
@@ -151,11 +159,11 @@ def orphan_causes(children: DataFrame, parents: DataFrame, child_key: str, paren
         orphans.withColumn("_folded", folded)
         .join(near, ["clinic_id", "_folded"], "left")
         .join(elsewhere, ["_key"], "left")
-        .withColumn(
-            "cause",
-            F.when(F.col("_near"), F.lit("near_miss"))
-            .when(F.col("_elsewhere"), F.lit("other_clinic"))
-            .otherwise(F.lit("absent")),
-        )
     )
-    return classified.groupBy("clinic_id", "cause").agg(F.sum("_rows").alias("rows"))
+    cause = F.when(F.col("_near"), F.lit("near_miss"))
+    if archived is not None:
+        kept = archived.select("clinic_id", F.col(parent_key).alias("_key")).distinct().withColumn("_archived", F.lit(True))
+        classified = classified.join(kept, ["clinic_id", "_key"], "left")
+        cause = F.when(F.col("_archived"), F.lit("archived")).when(F.col("_near"), F.lit("near_miss"))
+    cause = cause.when(F.col("_elsewhere"), F.lit("other_clinic")).otherwise(F.lit("absent"))
+    return classified.withColumn("cause", cause).groupBy("clinic_id", "cause").agg(F.sum("_rows").alias("rows"))

@@ -189,3 +189,30 @@ def invoice_orphan_causes(spark: SparkSession, root: str) -> DataFrame:
 
 
 INVOICE_ORPHAN_CAUSES_SQL = _orphan_causes_sql("invoices")
+
+
+def payment_orphan_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Why payments fail to resolve their invoice among current invoices:
+    the invoice is archived, the key is a near miss, the invoice exists only
+    in another clinic, or it is absent."""
+    return q.orphan_causes(
+        load_export(spark, root, "payments"),
+        load_export(spark, root, "invoices"),
+        "invoice_id",
+        "invoice_id",
+        archived=load_export(spark, root, "archived_invoices"),
+    )
+
+
+PAYMENT_ORPHAN_CAUSES_SQL = """WITH orphans AS (
+  SELECT p.clinic_id, p.invoice_id FROM payments p
+  WHERE NOT EXISTS (SELECT 1 FROM invoices i WHERE i.clinic_id = p.clinic_id AND i.invoice_id = p.invoice_id))
+SELECT clinic_id,
+       CASE WHEN EXISTS (SELECT 1 FROM archived_invoices a WHERE a.clinic_id = orphans.clinic_id
+                           AND a.invoice_id = orphans.invoice_id) THEN 'archived'
+            WHEN EXISTS (SELECT 1 FROM invoices i WHERE i.clinic_id = orphans.clinic_id
+                           AND lower(trim(i.invoice_id)) = lower(trim(orphans.invoice_id))) THEN 'near_miss'
+            WHEN EXISTS (SELECT 1 FROM invoices i WHERE i.invoice_id = orphans.invoice_id) THEN 'other_clinic'
+            ELSE 'absent' END AS cause,
+       count(*) AS rows
+FROM orphans GROUP BY ALL"""

@@ -73,6 +73,7 @@ JOBS = [
     (ql.invoice_key_conflicts, ql.INVOICE_KEY_CONFLICTS_SQL),
     (ql.pet_orphan_causes, ql.PET_ORPHAN_CAUSES_SQL),
     (ql.invoice_orphan_causes, ql.INVOICE_ORPHAN_CAUSES_SQL),
+    (ql.payment_orphan_causes, ql.PAYMENT_ORPHAN_CAUSES_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
