@@ -37,10 +37,6 @@ FOREIGN_KEYS = (
 )
 
 
-def _foreign_keys(entity: str) -> list[str]:
-    return [key for child, key, _ in FOREIGN_KEYS if child == entity]
-
-
 def key_summary(frame: DataFrame, foreign_keys: list[str]) -> DataFrame:
     """Rows counted per ``(id, clinic_id, *foreign_keys)``."""
     return frame.groupBy("id", "clinic_id", *foreign_keys).agg(F.count(F.lit(1)).alias(COUNT))

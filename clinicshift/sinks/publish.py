@@ -55,7 +55,8 @@ def publish_clinic_table(frame: DataFrame, clinic_id: str, path: str) -> int:
 def publish_batch(tables: dict[str, DataFrame], clinic_id: str, root: str) -> list[tuple[str, str, int]]:
     """Publish one clinic's slice of every table to ``<root>/<entity>``, in
     the tables' order; returns ``(entity, clinic_id, rows_written)``."""
-    clinic_scope(tables[next(iter(tables))], clinic_id)
+    if not clinic_id:
+        raise ValueError("clinic ID must not be empty")
     return [
         (entity, clinic_id, publish_clinic_table(frame, clinic_id, f"{root}/{entity}"))
         for entity, frame in tables.items()
