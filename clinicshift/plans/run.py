@@ -2,15 +2,17 @@
 
 Profile the raw feed, migrate all clinics, report, reconcile and optionally
 validate, then publish one clinic's partition of the four target tables.
-Arguments are checked before any data is read.  Migrated invoices feed
+Arguments are checked before any data is read.  The migrated tables feed
 every consumer, so they are persisted for the run and released afterwards,
-also when a consumer fails.  Reports and findings cover all clinics and
+also when a consumer fails; with ``reliable`` they are checkpointed to the
+shared checkpoint folder instead, so losing an executor never sends the run
+back to the exports.  Reports and findings cover all clinics and
 never block the write; only bounded summaries reach the Spark driver.
 """
 
 from __future__ import annotations
 
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, contextmanager, nullcontext
 from dataclasses import dataclass, field
 from typing import Iterator
 
@@ -23,7 +25,7 @@ from clinicshift.operators import reports as rep
 from clinicshift.plans.batch import MigrationBatch, migrate
 from clinicshift.plans.publishing import CLINIC_BATCH_ROWS_SQL
 from clinicshift.sinks import publish as pub
-from clinicshift.sinks.scratch import fresh_folder
+from clinicshift.sinks.scratch import fresh_folder, shared_root
 from clinicshift.sources.feeds import load_feed
 
 
@@ -35,6 +37,7 @@ class RunOptions:
     clinic: str = "CLN-0001"
     preview_rows: int = 10
     validate: bool = True
+    reliable: bool = False
 
     def __post_init__(self) -> None:
         if self.source not in SOURCES:
@@ -71,6 +74,16 @@ def persisted(frame: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DI
         frame.unpersist()
 
 
+def checkpointed_batch(batch: MigrationBatch) -> MigrationBatch:
+    """All four tables written once to the session's shared checkpoint
+    folder and read back from there, cutting their lineage: a lost executor
+    then costs no recomputation from the exports."""
+    spark = batch.invoices.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
+    return MigrationBatch(**{name: frame.checkpoint(eager=True) for name, frame in batch.tables().items()})
+
+
 @contextmanager
 def persisted_batch(batch: MigrationBatch) -> Iterator[MigrationBatch]:
     """All four tables persisted for the block and released on exit.  Each
@@ -86,7 +99,8 @@ def run_migration(spark: SparkSession, root: str, out_root: str, options: RunOpt
     """Execute a full run and publish ``options.clinic`` under ``out_root``."""
     summary = RunSummary()
     summary.profile = rep.source_profile(load_feed(spark, root, options.source), options.source).collect()
-    with persisted_batch(migrate(spark, root, options.source)) as batch:
+    migrated = migrate(spark, root, options.source)
+    with (nullcontext(checkpointed_batch(migrated)) if options.reliable else persisted_batch(migrated)) as batch:
         tables = batch.tables()
         invoices = batch.invoices
         summary.preview = rep.invoice_preview(invoices, options.preview_rows).collect()
@@ -110,10 +124,11 @@ def migration_run(
     clinic: str = "CLN-0001",
     preview_rows: int = 10,
     validate: bool = True,
+    reliable: bool = False,
 ) -> DataFrame:
     """Run the migration and return the rows written per entity for the
     published clinic."""
-    options = RunOptions(source, clinic, preview_rows, validate)
+    options = RunOptions(source, clinic, preview_rows, validate, reliable)
     out_root = out_root or fresh_folder(spark, "run")
     summary = run_migration(spark, root, out_root, options)
     return pub.publish_result(spark, summary.written)

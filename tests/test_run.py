@@ -30,3 +30,11 @@ def test_cache_is_released_when_a_consumer_fails(spark):
             assert cached.is_cached
             raise RuntimeError("consumer failed")
     assert not frame.is_cached
+
+
+def test_reliable_run_checkpoints_and_gives_the_same_result(spark, demo_root, scratch):
+    plain = run.run_migration(spark, demo_root, f"{scratch}/a", run.RunOptions("vet_system_one", "clinic_a"))
+    reliable = run.run_migration(spark, demo_root, f"{scratch}/b", run.RunOptions("vet_system_one", "clinic_a", reliable=True))
+    assert plain.written == reliable.written
+    assert plain.grand_total == reliable.grand_total == 6500
+    assert plain.findings_summary == reliable.findings_summary
