@@ -2,17 +2,17 @@
 
 Profile the raw feed, migrate all clinics, report, reconcile and optionally
 validate, then publish one clinic's partition of the four target tables.
-Arguments are checked before any data is read.  The migrated tables feed
+Arguments are checked before any data is read.  Migrated invoices feed
 every consumer, so they are persisted for the run and released afterwards,
 also when a consumer fails; with ``reliable`` they are checkpointed to the
 shared checkpoint folder instead, so losing an executor never sends the run
-back to the exports.  Reports and findings cover all clinics and
+back to the vet join.  Reports and findings cover all clinics and
 never block the write; only bounded summaries reach the Spark driver.
 """
 
 from __future__ import annotations
 
-from contextlib import ExitStack, contextmanager, nullcontext
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field
 from typing import Iterator
 
@@ -75,24 +75,24 @@ def persisted(frame: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DI
 
 
 def checkpointed_batch(batch: MigrationBatch) -> MigrationBatch:
-    """All four tables written once to the session's shared checkpoint
-    folder and read back from there, cutting their lineage: a lost executor
-    then costs no recomputation from the exports."""
+    """The batch with its invoices written once to the session's shared
+    checkpoint folder and read back from there, cutting their lineage: a
+    lost executor then never sends the run back to the vet join."""
     spark = batch.invoices.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_root(spark))
-    return MigrationBatch(**{name: frame.checkpoint(eager=True) for name, frame in batch.tables().items()})
+    return MigrationBatch(batch.clients, batch.pets, batch.invoices.checkpoint(eager=True), batch.payments)
 
 
 @contextmanager
 def persisted_batch(batch: MigrationBatch) -> Iterator[MigrationBatch]:
-    """All four tables persisted for the block and released on exit.  Each
-    table feeds the inventory, the findings and the publish, so identifiers
-    are computed once per run; a lost cache block is recomputed from the
-    exports."""
-    with ExitStack() as stack:
-        tables = {name: stack.enter_context(persisted(frame)) for name, frame in batch.tables().items()}
-        yield MigrationBatch(**tables)
+    """The batch with its invoices persisted for the block and released on
+    exit.  Invoices carry the vet join and feed every report; clients, pets
+    and payments are single projections of the exports, which each consumer
+    re-reads with only the columns (or the one clinic) it needs, so caching
+    them would cost executor memory without saving work."""
+    with persisted(batch.invoices) as invoices:
+        yield MigrationBatch(batch.clients, batch.pets, invoices, batch.payments)
 
 
 def run_migration(spark: SparkSession, root: str, out_root: str, options: RunOptions) -> RunSummary:
