@@ -32,3 +32,21 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     plan = plan_of(analytics.monthly_totals_by_clinic(spark, os.path.join(data_dir, "sf0.001")))
     scan = [line for line in plan.split("\n") if "invoices.parquet" in line][0]
     assert "client_id" not in scan.split("ReadSchema")[1]
+
+
+def test_batch_findings_use_aggregates_not_windows(spark, data_dir):
+    frame = validation.batch_findings(spark, os.path.join(data_dir, "sf0.001"))
+    frame.collect()
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in plan
+    assert "Window" not in plan
+    assert "ReusedExchange" in plan
+
+
+def test_single_clinic_publish_filters_at_the_scan_and_rebalances(spark, data_dir):
+    from clinicshift.operators.entities import clinic_scope
+
+    frame = clinic_scope(migration.migrate_invoices(spark, os.path.join(data_dir, "sf0.001")), "CLN-0001")
+    plan = frame.hint("rebalance")._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(clinic_id,CLN-0001)" in plan
+    assert "REBALANCE" in plan.upper()
