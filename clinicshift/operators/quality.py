@@ -167,3 +167,21 @@ def orphan_causes(
         cause = F.when(F.col("_archived"), F.lit("archived")).when(F.col("_near"), F.lit("near_miss"))
     cause = cause.when(F.col("_elsewhere"), F.lit("other_clinic")).otherwise(F.lit("absent"))
     return classified.withColumn("cause", cause).groupBy("clinic_id", "cause").agg(F.sum("_rows").alias("rows"))
+
+
+def null_counts(frame: DataFrame, table: str, columns: list[str]) -> DataFrame:
+    """``table_name, column_name, rows, null_rows`` for each of ``columns``
+    (nested fields as ``a.b``), from one aggregate over the table."""
+    counts = frame.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(columns)],
+    )
+    cells = F.array(
+        *[
+            F.struct(F.lit(c).alias("column_name"), F.col(f"_null_{i}").alias("null_rows"))
+            for i, c in enumerate(columns)
+        ]
+    )
+    return counts.select(F.lit(table).alias("table_name"), "_rows", F.explode(cells).alias("_c")).select(
+        "table_name", "_c.column_name", F.col("_rows").alias("rows"), "_c.null_rows"
+    )

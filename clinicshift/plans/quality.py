@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
@@ -216,3 +218,39 @@ SELECT clinic_id,
             ELSE 'absent' END AS cause,
        count(*) AS rows
 FROM orphans GROUP BY ALL"""
+
+
+# Columns a migration cannot do without, per export: clinic, own ID and
+# referenced IDs, struct values and their fields, amounts, and the vet
+# directory's key and revision.
+REQUIRED_VALUES = {
+    "invoices": ["clinic_id", "invoice_id", "client_id", "amount_cents"],
+    "archived_invoices": ["clinic_id", "invoice_id", "client_id", "amount_cents"],
+    "gross_sales": ["clinic", "document", "owner", "gross"],
+    "ledger": ["site", "reference", "account", "minor_units"],
+    "nested_invoices": ["location", "location.id", "id", "customer", "customer.id", "total", "total.cents"],
+    "charges": ["branch", "number", "customer", "cents"],
+    "owners": ["clinic_id", "client_id"],
+    "pets": ["clinic_id", "pet_id", "client_id"],
+    "payments": ["clinic_id", "payment_id", "invoice_id", "amount_cents"],
+    "vets": ["vet_id", "revision"],
+    "clinics": ["clinic_id"],
+}
+
+
+def required_value_check(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and null rows of every column the migration requires, per
+    export: a null there makes identifier hashing or money mapping fail, so
+    this is checked before a run."""
+    parts = [
+        q.null_counts(load_export(spark, root, table), table, columns) for table, columns in REQUIRED_VALUES.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+REQUIRED_VALUE_CHECK_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS rows, "
+    f"count(*) FILTER (WHERE {column} IS NULL) AS null_rows FROM {table}"
+    for table, columns in REQUIRED_VALUES.items()
+    for column in columns
+)

@@ -74,6 +74,7 @@ JOBS = [
     (ql.pet_orphan_causes, ql.PET_ORPHAN_CAUSES_SQL),
     (ql.invoice_orphan_causes, ql.INVOICE_ORPHAN_CAUSES_SQL),
     (ql.payment_orphan_causes, ql.PAYMENT_ORPHAN_CAUSES_SQL),
+    (ql.required_value_check, ql.REQUIRED_VALUE_CHECK_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
