@@ -113,8 +113,10 @@ def publish_result(spark: SparkSession, rows: list[tuple[str, str, int]]) -> Dat
 
 def audit_export(frame: DataFrame, path: str, files: int = DEFAULT_AUDIT_FILES) -> None:
     """Write a one-time, unpartitioned snapshot of ``frame`` to ``path`` in
-    ``files`` evenly filled files.  Fails, leaving the existing snapshot
-    unchanged, when ``path`` already exists."""
+    ``files`` evenly filled files (rows are dealt round-robin; a file stays
+    empty and is not written only when some input task holds fewer rows
+    than ``files``).  Fails, leaving the existing snapshot unchanged, when
+    ``path`` already exists."""
     if files < 1:
         raise ValueError("files must be at least 1")
     frame.repartition(files).write.mode("errorifexists").parquet(path)

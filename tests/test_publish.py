@@ -78,13 +78,19 @@ def test_audit_writes_once(spark, demo_root, scratch):
     frame = migrate(spark, demo_root).invoices
     pub.audit_export(frame, path, files=3)
     files = [f for f in os.listdir(path) if f.endswith(".parquet")]
-    assert len(files) == 3
+    assert 1 <= len(files) <= 3
     with pytest.raises(Exception):
         pub.audit_export(frame, path, files=3)
     assert sorted(f for f in os.listdir(path) if f.endswith(".parquet")) == sorted(files)
     assert spark.read.parquet(path).count() == 4
 
 
+def test_audit_has_the_default_file_count(spark, data_dir, scratch):
+    path = os.path.join(scratch, "audit")
+    pub.audit_export(migrate(spark, os.path.join(data_dir, "sf0.01")).invoices, path)
+    assert len([f for f in os.listdir(path) if f.endswith(".parquet")]) == 240
+
+
 def test_publish_all_without_adaptive_execution(spark, demo_root, scratch):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
