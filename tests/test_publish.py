@@ -100,3 +100,16 @@ def test_publish_all_without_adaptive_execution(spark, demo_root, scratch):
     assert counts == {("clients", "clinic_a"): 1, ("clients", "clinic_b"): 1, ("pets", "clinic_a"): 1,
                       ("invoices", "clinic_a"): 3, ("invoices", "clinic_b"): 1, ("payments", "clinic_a"): 1}
     assert sum(read(spark, f"{scratch}/invoices").values()) == 4
+
+
+def test_clinic_batch_publish_into_a_populated_root(spark, data_dir, scratch):
+    from clinicshift.plans import publishing
+
+    root = os.path.join(data_dir, "sf0.001")
+    publishing.publish_all_clinics(spark, root, out_root=scratch).collect()
+    before = {e: Counter(tuple(r) for r in pub.read_published(spark, f"{scratch}/{e}", e).collect()) for e in TARGET_SCHEMAS}
+    written = {r.entity: r.rows_written for r in publishing.publish_clinic_batch(spark, root, "CLN-0001", out_root=scratch).collect()}
+    after = {e: Counter(tuple(r) for r in pub.read_published(spark, f"{scratch}/{e}", e).collect()) for e in TARGET_SCHEMAS}
+    assert after == before
+    for entity, rows in after.items():
+        assert written[entity] == sum(n for k, n in rows.items() if k[TARGET_SCHEMAS[entity].fieldNames().index("clinic_id")] == "CLN-0001")
