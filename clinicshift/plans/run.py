@@ -12,6 +12,7 @@ never block the write; only bounded summaries reach the Spark driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field
 from typing import Iterator
@@ -96,7 +97,12 @@ def persisted_batch(batch: MigrationBatch) -> Iterator[MigrationBatch]:
 
 
 def run_migration(spark: SparkSession, root: str, out_root: str, options: RunOptions) -> RunSummary:
-    """Execute a full run and publish ``options.clinic`` under ``out_root``."""
+    """Execute a full run and publish ``options.clinic`` under ``out_root``.
+
+    The reports only read the migrated tables, so once the invoices are
+    cached they are submitted as concurrent Spark jobs (the scheduler is
+    thread-safe) and the cluster works on their small stages side by side;
+    the publish starts after all reports are in."""
     summary = RunSummary()
     summary.profile = rep.source_profile(load_feed(spark, root, options.source), options.source).collect()
     migrated = migrate(spark, root, options.source)
@@ -104,14 +110,23 @@ def run_migration(spark: SparkSession, root: str, out_root: str, options: RunOpt
         tables = batch.tables()
         invoices = batch.invoices
         summary.preview = rep.invoice_preview(invoices, options.preview_rows).collect()
-        summary.inventory_head = rep.inventory_head(rep.entity_inventory(tables)).collect()
-        summary.coverage_head = rep.coverage_head(rep.invoice_coverage(invoices)).collect()
-        per_clinic = rep.clinic_totals(invoices).collect()
+        reports = {
+            "inventory_head": lambda: rep.inventory_head(rep.entity_inventory(tables)).collect(),
+            "coverage_head": lambda: rep.coverage_head(rep.invoice_coverage(invoices)).collect(),
+            "per_clinic": lambda: rep.clinic_totals(invoices).collect(),
+        }
+        if options.validate:
+            reports["findings_summary"] = lambda: fnd.findings_summary(tables).collect()
+        with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+            futures = {name: pool.submit(job) for name, job in reports.items()}
+            results = {name: future.result() for name, future in futures.items()}
+        summary.inventory_head = results["inventory_head"]
+        summary.coverage_head = results["coverage_head"]
+        per_clinic = results["per_clinic"]
         summary.totals_by_clinic = [Row(clinic_id=r.clinic_id, amount_cents=r.amount_cents) for r in per_clinic]
         summary.counts_by_clinic = [Row(clinic_id=r.clinic_id, invoice_count=r.invoice_count) for r in per_clinic]
         summary.grand_total = sum(r.amount_cents for r in per_clinic)
-        if options.validate:
-            summary.findings_summary = fnd.findings_summary(tables).collect()
+        summary.findings_summary = results.get("findings_summary")
         summary.written = pub.publish_batch(tables, options.clinic, out_root)
     return summary
 
