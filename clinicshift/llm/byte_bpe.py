@@ -30,7 +30,7 @@ from clinicshift.llm.words import SLICE_BYTES
 #: Contractions, letters, digits, other signs and white space, each with one leading blank.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words of which a worker keeps the ids; beyond, it starts afresh.
-REMEMBERED_PARTS = 600_000
+REMEMBERED_PARTS = 200_000
 
 
 def read_ranks(path: str) -> bytes:
