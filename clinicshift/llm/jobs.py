@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicshift.llm import byte_bpe, mixing, quality_model, quality_rules, warc
+from clinicshift.llm import byte_bpe, line_templates, mixing, neighbours, quality_model, quality_rules, warc
 from clinicshift.sinks.scratch import fresh_folder
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -51,3 +51,13 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     path = fresh_folder(spark, "warc")
     warc.write_archives(table(spark, root, "pages"), path, datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
     return warc.page_records(warc.read_archives(spark, path))
+
+
+def nearest_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return neighbours.nearest(table(spark, root, "embeddings"))
+
+
+def recurring_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without lines whose template recurs across the corpus."""
+    return line_templates.drop_recurring(table(spark, root, "documents").select("doc_id", "text"))
