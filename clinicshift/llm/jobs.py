@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicshift.llm import byte_bpe, line_templates, mixing, neighbours, quality_model, quality_rules, warc
+from clinicshift.llm import byte_bpe, language_model, line_templates, mixing, near_duplicates as duplicates, neighbours, quality_model, quality_rules, warc
 from clinicshift.sinks.scratch import fresh_folder
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -61,3 +61,15 @@ def nearest_neighbours(spark: SparkSession, root: str) -> DataFrame:
 def recurring_lines(spark: SparkSession, root: str) -> DataFrame:
     """Documents without lines whose template recurs across the corpus."""
     return line_templates.drop_recurring(table(spark, root, "documents").select("doc_id", "text"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Documents with the group of near-duplicates that each belongs to:
+    three-word shingles, of which 85% must agree."""
+    return duplicates.near_duplicates(table(spark, root, "documents"), size=3, percent=85)
+
+
+def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """How probable a language model finds each text; a seventh of the
+    documents is held out of its training."""
+    return language_model.score_texts(table(spark, root, "documents"), quality_model.fold("doc_id", 7) == 2)

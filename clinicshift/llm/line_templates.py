@@ -50,7 +50,8 @@ def line_templates(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     if not len(words.starts):
         return none, none, none.astype(np.uint64), none.astype(np.uint64)
     tokens = hash_ranges(texts.data, words.starts, words.ends)
-    pairs = mix(tokens + STEP * np.concatenate([tokens[1:], tokens[:1]]))
+    after = np.where(np.append(words.rows[1:], -1) == words.rows, np.append(tokens[1:], tokens[:1]), np.uint64(0))
+    pairs = mix(tokens + STEP * after)
     digits = np.concatenate([[0], np.cumsum(DIGIT[texts.data], dtype=np.int64)])
     tokens[digits[words.ends] > digits[words.starts]] = VARIABLE
 
