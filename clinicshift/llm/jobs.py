@@ -9,9 +9,11 @@ import os
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clinicshift.llm import byte_bpe, language_model, line_templates, mixing, near_duplicates as duplicates, neighbours, quality_model, quality_rules, warc
-from clinicshift.sinks.scratch import fresh_folder
+from clinicshift.llm import byte_bpe, language_model, line_templates, mixing, near_duplicates as duplicates, neighbours, quality_model, quality_rules, repeated_passages as passages, warc
+from clinicshift.operators.sizing import broadcast_if_small
+from clinicshift.sinks.scratch import fresh_folder, written
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -73,3 +75,42 @@ def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     """How probable a language model finds each text; a seventh of the
     documents is held out of its training."""
     return language_model.score_texts(table(spark, root, "documents"), quality_model.fold("doc_id", 7) == 2)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages that occur earlier."""
+    return passages.digests(passages.remove_repeats(table(spark, root, "documents")))
+
+
+def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` except those whose id is in ``ids``."""
+    ids = written(ids.select(F.col("doc_id").alias("__id")), "left-out")
+    return docs.join(broadcast_if_small(ids) or ids, F.col("doc_id") == F.col("__id"), "left_anti")
+
+
+def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Stage: documents that the quality classifier does not reject."""
+    scores = quality_model.score_quality(docs, table(spark, root, "labels"))
+    return _without(docs, scores.where("predicted = 0"))
+
+
+def drop_recurring_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Stage: documents without boilerplate lines; those of nothing else go."""
+    left = line_templates.drop_recurring(docs).where((F.col("lines_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    size = F.when(F.col("lines_dropped") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
+    return left.withColumn("n_chars", size).select(docs.columns)
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Stage: one document of each group of near-duplicates."""
+    return _without(docs, duplicates.near_duplicates(docs).where(~F.col("kept")))
+
+
+def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Stage: documents repeated so that small sources weigh more, shuffled."""
+    return mixing.mix_sources(docs).select(docs.columns)
+
+
+def encode_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Stage: token ids of every document."""
+    return byte_bpe.encode(docs, rank_file())
