@@ -1,9 +1,9 @@
 """Quality classifier: a kernel ridge model over document statistics.
 
 Random Fourier features approximate a Gaussian kernel over a few statistics of
-the whole text.  Tasks sum the normal equations of their rows, the driver adds
-these few matrices of fixed size and solves them, and isotonic regression turns
-the ridge scores into probabilities.
+the whole text.  Tasks sum the normal equations of their rows, these sums are
+added row by row over the cluster, the driver solves the one system that is
+left, and isotonic regression turns the ridge scores into probabilities.
 
 The model learns from at most ``MAX_LABELLED`` labelled rows; statistics and
 scores cover every row.  Null texts count as empty and are scored like any
@@ -176,10 +176,18 @@ def fit(labelled: DataFrame, seed: int = 5) -> QualityModel:
             z = waves(matrix(batch.column(0))[use])
             y = batch.column(1).to_numpy(zero_copy_only=False)[use].astype(float)
             total += z.T @ np.column_stack([z, y])
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["sums"])
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()), pa.array([row.tobytes() for row in total], pa.binary())], names=["row", "sums"])
 
-    parts = labelled.select("stats", "quality", "calibrates").mapInArrow(sums, "sums binary").collect()
-    total = sum(np.frombuffer(part["sums"]) for part in parts).reshape(WAVES + 1, WAVES + 2)
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for row, own in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                total[row] = total.get(row, 0) + np.frombuffer(own)
+        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array([x.tobytes() for x in total.values()], pa.binary())], names=["row", "sums"])
+
+    parts = labelled.select("stats", "quality", "calibrates").mapInArrow(sums, "row int, sums binary")
+    parts = sorted(parts.repartition("row").mapInArrow(added, "row int, sums binary").collect())
+    total = np.stack([np.frombuffer(part["sums"]) for part in parts])
     rows = max(total[-1, -2], 1)
     weights = np.linalg.solve(total[:, :-1] / rows + RIDGE / WAVES * np.eye(WAVES + 1), total[:, -1] / rows)
     model = QualityModel(waves, weights, np.zeros(1), np.full(1, 0.5))

@@ -27,7 +27,8 @@ def suffix_array(text: np.ndarray, breaks: int | None = None) -> np.ndarray:
     n, symbols = len(text), int(text.max()) + 1
     if symbols > MOST_BUCKETS or n < 3:
         return _by_doubling(text)
-    rises = np.sign(np.diff(text.astype(np.int64)))
+    text = text.astype(np.uint16)  # numpy sorts small numbers by radix
+    rises = np.sign(np.diff(text.astype(np.int16)))
     decided = np.minimum.accumulate(np.where(rises != 0, np.arange(n - 1), n)[::-1])[::-1]
     smaller = np.append(rises[np.minimum(decided, n - 2)] > 0, True)
     if breaks is not None:
@@ -119,28 +120,40 @@ def _put(text, smaller, array, edge, wave, up: bool) -> None:
 
 
 def _by_doubling(text: np.ndarray) -> np.ndarray:
-    rank, step = np.unique(text, return_inverse=True)[1].astype(np.int64), 1
+    rank, step = text.astype(np.int64), 1
     while True:
-        most = int(rank.max()) + 1
-        if most == len(rank):
-            return np.argsort(rank)
+        order = np.argsort(rank)
+        ordered = rank[order]
+        new = np.concatenate([[0], np.cumsum(ordered[1:] != ordered[:-1])])
+        if new[-1] + 1 == len(rank):
+            return order
+        rank = np.empty_like(rank)
+        rank[order] = new
         later = np.zeros_like(rank)
         later[:-step] = rank[step:]
-        rank = np.unique(rank * most + later, return_inverse=True)[1].astype(np.int64)
+        rank = rank * (new[-1] + 1) + later
         step *= 2
 
 
 def permuted_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
     """For each position the length that its suffix shares with the one before
-    it in order, up to ``most``."""
+    it in order, up to ``most``.  Four symbols are compared at a time, then one."""
     before = np.full(len(text), -1, np.int64)
     before[order[1:]] = order[:-1]
     shared = np.zeros(len(text), np.int64)
+    fours = text.astype(np.uint64)
+    for step in (1, 2):
+        fours = fours[:-step] | (fours[step:] << np.uint64(16 * step))
     at = np.flatnonzero(before >= 0)
-    for step in range(most):
-        at = at[np.maximum(at, before[at]) + step < len(text)]
-        at = at[text[at + step] == text[before[at] + step]]
-        if not len(at):
-            break
-        shared[at] += 1
-    return shared
+    for symbols, width in ((fours, 4), (text, 1)):
+        left = at
+        for step in range(0, most, width) if width > 1 else range(width * 3):
+            place = left + (step if width > 1 else shared[left])
+            other = before[left] + (step if width > 1 else shared[left])
+            inside = np.maximum(place, other) < len(symbols)
+            left, place, other = left[inside], place[inside], other[inside]
+            left = left[symbols[place] == symbols[other]]
+            if not len(left):
+                break
+            shared[left] += width
+    return np.minimum(shared, most)
