@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinicshift.operators.sizing import DEFAULT_BROADCAST_LIMIT, broadcast_if_small
-
 
 def _zero():
     return F.lit(0).cast("bigint")
@@ -45,7 +43,6 @@ def clinic_scorecard(
     invoices: DataFrame,
     payments: DataFrame,
     findings_per_clinic: DataFrame,
-    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
 ) -> DataFrame:
     """One status line per listed clinic: invoice volume and total, invoices
     with a vet name, payments and findings; zeros for clinics without data."""
@@ -56,10 +53,8 @@ def clinic_scorecard(
     )
     pay = payments.groupBy("clinic_id").agg(F.count(F.lit(1)).alias("payment_count"))
     fnd = findings_per_clinic
-    small = broadcast_if_small(clinics, broadcast_limit)
-    base = small if small is not None else clinics
     return (
-        base.join(inv, "clinic_id", "left")
+        clinics.join(inv, "clinic_id", "left")
         .join(pay, "clinic_id", "left")
         .join(fnd, "clinic_id", "left")
         .select(
@@ -131,7 +126,7 @@ def approx_amount_quantiles(invoices: DataFrame, accuracy: int = 10000) -> DataF
     )
 
 
-def payment_orphans_by_archive(payments: DataFrame, current: DataFrame, with_archive: DataFrame) -> DataFrame:
+def payment_orphans_by_archive(payments: DataFrame, current: DataFrame, archived: DataFrame) -> DataFrame:
     """Per clinic: payments whose invoice is not among current invoices,
     how many of them an archived invoice would resolve, and the rest.
 
@@ -139,7 +134,7 @@ def payment_orphans_by_archive(payments: DataFrame, current: DataFrame, with_arc
     sides reduced to distinct keys, so both joins run on unique keys."""
     refs = payments.groupBy("clinic_id", "invoice_id").agg(F.count(F.lit(1)).alias("_n"))
     cur = current.select("clinic_id", F.col("id").alias("invoice_id")).distinct().withColumn("_cur", F.lit(True))
-    arc = with_archive.select("clinic_id", F.col("id").alias("invoice_id")).distinct().withColumn("_arc", F.lit(True))
+    arc = archived.select("clinic_id", F.col("id").alias("invoice_id")).distinct().withColumn("_arc", F.lit(True))
     unresolved = refs.join(cur, ["clinic_id", "invoice_id"], "left").where(F.col("_cur").isNull())
     return (
         unresolved.join(arc, ["clinic_id", "invoice_id"], "left")

@@ -1,33 +1,27 @@
 """Diagnostics of a migrated batch, one row per offending record.
 
-Every check projects ``entity, clinic_id, record_id, code`` where
-``record_id`` is the offending row's own ``id``.  Findings only report; they
-never change or remove data, and a row may be reported by several checks.
-
-All checks of an entity are derived from one summary of its keys: rows are
-counted per ``(id, clinic_id, foreign keys)`` with partial aggregation, so
-repeated rows and hot keys collapse before any shuffle, and each table is
-read and hashed once per batch.  Duplicate, missing and orphan findings are
-computed on the summaries as *finding groups* (a finding row with its
-multiplicity); only the final per-record report expands the groups back
-into rows.  Counts per rule or per clinic are taken from the groups
-directly.
+Every check returns ``entity, clinic_id, record_id, code`` where ``record_id``
+is the offending row's own ``id``.  Findings only report; they never change or
+remove data, and a row may be reported by several checks.
+
+Blank IDs are a plain filter.  The other checks first find the bad keys with a
+partial aggregate, in which repeated rows and hot keys collapse, and then mark
+the rows that carry them.  The bad keys are usually few, so adaptive execution
+broadcasts them after it has seen their size, and splits hot keys where it
+can't.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicshift.functions.keys import is_blank
-from clinicshift.operators.expand import repeat_rows
-from clinicshift.operators.sizing import DEFAULT_BROADCAST_LIMIT, broadcast_if_small
 
 MISSING_ID = "missing_id"
 DUPLICATE_ID = "duplicate_id"
-COUNT = "_n"
 
 # Foreign keys checked for orphans: (child entity, key column, parent entity).
 FOREIGN_KEYS = (
@@ -37,165 +31,50 @@ FOREIGN_KEYS = (
 )
 
 
-def key_summary(frame: DataFrame, foreign_keys: list[str]) -> DataFrame:
-    """Rows counted per ``(id, clinic_id, *foreign_keys)``."""
-    return frame.groupBy("id", "clinic_id", *foreign_keys).agg(F.count(F.lit(1)).alias(COUNT))
-
-
-def _per_id(summary: DataFrame) -> DataFrame:
-    return summary.groupBy("id", "clinic_id").agg(
-        F.sum(COUNT).alias(COUNT), F.max(is_blank(F.col("id"))).alias("_blank")
-    )
-
-
-def _group(frame: DataFrame, entity: str, code: str) -> DataFrame:
-    return frame.select(
-        F.lit(entity).alias("entity"),
-        F.col("clinic_id"),
-        F.col("id").alias("record_id"),
-        F.lit(code).alias("code"),
-        F.col(COUNT),
-    )
-
-
-def _duplicate_groups(per_id: DataFrame, entity: str) -> DataFrame:
-    # One summary row per (id, clinic), so the window sees at most one row
-    # per clinic for any ID.
-    repeated = (
-        per_id.where(F.col("id").isNotNull())
-        .withColumn("_total", F.sum(COUNT).over(Window.partitionBy("id")))
-        .where(F.col("_total") > 1)
-    )
-    return _group(repeated, entity, DUPLICATE_ID)
-
-
-def _missing_groups(per_id: DataFrame, entity: str) -> DataFrame:
-    return _group(per_id.where(F.col("_blank")), entity, MISSING_ID)
-
-
-def _orphan_groups(child_summary: DataFrame, parent_per_id: DataFrame, foreign_key: str, entity: str) -> DataFrame:
-    parents = parent_per_id.select(F.col("clinic_id").alias("_p_clinic"), F.col("id").alias("_p_id"))
-    orphans = child_summary.join(
-        parents,
-        (child_summary[foreign_key] == parents["_p_id"]) & (child_summary["clinic_id"] == parents["_p_clinic"]),
-        "left_anti",
-    )
-    return _group(orphans, entity, f"unresolved_{foreign_key}")
-
-
-def expand(groups: DataFrame) -> DataFrame:
-    """Finding groups to one finding row per offending record."""
-    return repeat_rows(groups, COUNT)
+def _finding(rows: DataFrame, entity: str, code: str) -> DataFrame:
+    return rows.select(F.lit(entity).alias("entity"), "clinic_id", F.col("id").alias("record_id"), F.lit(code).alias("code"))
 
 
 def missing_ids(frame: DataFrame, entity: str) -> DataFrame:
     """Rows whose ``id`` is null or blank (spaces trimmed, tabs kept)."""
-    return expand(_missing_groups(_per_id(key_summary(frame, [])), entity))
+    return _finding(frame.where(is_blank(F.col("id"))), entity, MISSING_ID)
 
 
 def duplicate_ids(frame: DataFrame, entity: str) -> DataFrame:
     """One finding for every row whose ``id`` occurs in two or more rows of
     the entity, across all clinics; null IDs are never duplicates."""
-    return expand(_duplicate_groups(_per_id(key_summary(frame, [])), entity))
+    counts = frame.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("_id")).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = counts.where(F.col("_n") > 1).select("_id")
+    return _finding(frame.join(repeated, F.col("id") == F.col("_id"), "left_semi"), entity, DUPLICATE_ID)
 
 
 def orphan_references(children: DataFrame, parents: DataFrame, foreign_key: str, entity: str) -> DataFrame:
     """Children whose ``foreign_key`` matches no parent ``id`` in the same
     clinic; a null key is an orphan."""
-    groups = _orphan_groups(
-        key_summary(children, [foreign_key]), _per_id(key_summary(parents, [])), foreign_key, entity
-    )
-    return expand(groups)
-
-
-def _parent_keys(parent: DataFrame, broadcast_limit: int | None) -> DataFrame:
-    """Distinct ``(clinic_id, id)`` of a parent entity, broadcast when its
-    measured size allows."""
-    keys = parent.select(F.col("clinic_id").alias("_p_clinic"), F.col("id").alias("_p_id")).distinct()
-    if broadcast_limit is not None:
-        small = broadcast_if_small(keys, broadcast_limit)
-        if small is not None:
-            return small.withColumn("_p_found", F.lit(True))
-    return keys.withColumn("_p_found", F.lit(True))
-
-
-def entity_finding_groups(
-    frame: DataFrame, entity: str, parents: dict[str, DataFrame], broadcast_limit: int | None = None
-) -> DataFrame:
-    """All finding groups of one entity from a single pass over its rows.
-
-    ``parents`` maps each foreign-key column of the entity to the parent
-    table it must resolve against.  The key summary is flagged for every
-    rule at once -- repeated ID (total over the ID's clinics), blank ID and
-    one flag per unresolved foreign key -- and the applicable codes are
-    exploded into finding groups.
-    """
-    foreign_keys = list(parents)
-    summary = key_summary(frame, foreign_keys)
-    # IDs in two or more rows, found by a partial aggregate (a hot ID
-    # collapses on the map side) and joined back on unique keys.
-    repeated = (
-        summary.where(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(F.sum(COUNT).alias("_total"))
-        .where(F.col("_total") > 1)
-        .select(F.col("id").alias("_dup_id"), F.lit(True).alias("_dup"))
-    )
-    summary = summary.join(repeated, summary["id"] == repeated["_dup_id"], "left").drop("_dup_id")
-    codes = [
-        F.when(F.col("_dup"), F.lit(DUPLICATE_ID)),
-        F.when(is_blank(F.col("id")), F.lit(MISSING_ID)),
-    ]
-    for key, parent in parents.items():
-        keys = _parent_keys(parent, broadcast_limit)
-        found = f"_found_{key}"
-        summary = summary.join(
-            keys.withColumnRenamed("_p_found", found),
-            (summary[key] == keys["_p_id"]) & (summary["clinic_id"] == keys["_p_clinic"]),
-            "left",
-        ).drop("_p_id", "_p_clinic")
-        codes.append(F.when(F.col(found).isNull(), F.lit(f"unresolved_{key}")))
-    return summary.select(
-        F.lit(entity).alias("entity"),
-        F.col("clinic_id"),
-        F.col("id").alias("record_id"),
-        F.explode(F.array_compact(F.array(*codes))).alias("code"),
-        F.col(COUNT),
-    )
-
-
-class BatchChecks:
-    """The eleven checks of a batch: one pass per entity over its rows plus
-    the distinct keys of each parent."""
-
-    def __init__(self, tables: dict[str, DataFrame], broadcast_limit: int | None = None):
-        self.tables = tables
-        self.broadcast_limit = broadcast_limit
-
-    def groups(self) -> DataFrame:
-        """All finding groups: ``entity, clinic_id, record_id, code, _n``."""
-        parts = []
-        for entity, frame in self.tables.items():
-            parents = {key: self.tables[parent] for child, key, parent in FOREIGN_KEYS if child == entity}
-            parts.append(entity_finding_groups(frame, entity, parents, self.broadcast_limit))
-        return reduce(DataFrame.unionByName, parts)
+    complete = F.col(foreign_key).isNotNull() & F.col("clinic_id").isNotNull()
+    code = f"unresolved_{foreign_key}"
+    keyed = children.where(complete)
+    keys = keyed.select(F.col(foreign_key).alias("_key"), F.col("clinic_id").alias("_clinic")).distinct()
+    known = parents.select(F.col("id").alias("_p_id"), F.col("clinic_id").alias("_p_clinic"))
+    unresolved = keys.join(known, (F.col("_key") == F.col("_p_id")) & (F.col("_clinic") == F.col("_p_clinic")), "left_anti")
+    carried = (F.col(foreign_key) == F.col("_key")) & (F.col("clinic_id") == F.col("_clinic"))
+    found = _finding(keyed.join(unresolved, carried, "left_semi"), entity, code)
+    return found.unionByName(_finding(children.where(~complete), entity, code))
 
 
 def batch_findings(tables: dict[str, DataFrame]) -> DataFrame:
     """Union of the eleven checks: duplicate and missing IDs of the four
     entities plus the three foreign-key checks, one row per finding."""
-    return expand(BatchChecks(tables).groups())
-
-
-def findings_summary_from_groups(groups: DataFrame) -> DataFrame:
-    return groups.groupBy("entity", "code").agg(F.sum(COUNT).alias("affected_rows"))
+    checks = [check(frame, entity) for entity, frame in tables.items() for check in (missing_ids, duplicate_ids)]
+    checks += [orphan_references(tables[child], tables[parent], key, child) for child, key, parent in FOREIGN_KEYS]
+    return reduce(DataFrame.unionByName, checks)
 
 
 def findings_summary(tables: dict[str, DataFrame]) -> DataFrame:
     """``entity, code, affected_rows`` for every rule with findings."""
-    return findings_summary_from_groups(BatchChecks(tables).groups())
+    return batch_findings(tables).groupBy("entity", "code").agg(F.count(F.lit(1)).alias("affected_rows"))
 
 
 def findings_per_clinic(tables: dict[str, DataFrame]) -> DataFrame:
     """``clinic_id, finding_count`` over all checks."""
-    return BatchChecks(tables).groups().groupBy("clinic_id").agg(F.sum(COUNT).alias("finding_count"))
+    return batch_findings(tables).groupBy("clinic_id").agg(F.count(F.lit(1)).alias("finding_count"))

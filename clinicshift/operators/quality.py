@@ -118,8 +118,12 @@ def conflicting_keys(frame: DataFrame, key: list[str], compared: list[str]) -> D
     """Keys whose rows disagree on ``compared`` columns (a key re-exported
     with other values): per key, the rows, the number of distinct versions
     and, for each compared column, the number of distinct values (nulls
-    count as a value)."""
-    versions = frame.groupBy(*key, *compared).agg(F.count(F.lit(1)).alias("_rows"))
+    count as a value).  Keys whose versions agree are left out before anything is
+    counted."""
+    values = F.struct(*compared)
+    differing = frame.groupBy(*key).agg(F.min(values).alias("_least"), F.max(values).alias("_most"))
+    differing = differing.where(~F.col("_least").eqNullSafe(F.col("_most"))).select(*key)
+    versions = frame.join(differing, key, "left_semi").groupBy(*key, *compared).agg(F.count(F.lit(1)).alias("_rows"))
     per_key = versions.groupBy(*key).agg(
         F.sum("_rows").alias("rows"),
         F.count(F.lit(1)).alias("versions"),

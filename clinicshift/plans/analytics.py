@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from clinicshift.operators import analytics as an
 from clinicshift.operators.findings import findings_per_clinic
 from clinicshift.plans.batch import migrate
-from clinicshift.plans.migration import migrate_invoices, migrate_invoices_with_archive, migrate_payments
+from clinicshift.plans.migration import migrate_invoices, migrate_payments
 from clinicshift.plans.sql_text import ALL_FINDINGS, ARCHIVE_SELECT, BATCH_CTES, FEED_SELECT, target_invoices
 from clinicshift.sources.exports import load_export
+from clinicshift.sources.feeds import load_archive
 
 
 def invoice_settlement(spark: SparkSession, root: str, source: str = "vet_system_one") -> DataFrame:
@@ -21,7 +22,7 @@ def clinic_scorecard(spark: SparkSession, root: str, source: str = "vet_system_o
     """One migration status line per listed clinic."""
     batch = migrate(spark, root, source)
     return an.clinic_scorecard(
-        load_export(spark, root, "clinics"), batch.invoices, batch.payments, findings_per_clinic(batch.tables())
+        load_export(spark, root, "clinics"), batch.invoices, batch.payments, findings_per_clinic(batch.key_tables())
     )
 
 
@@ -54,8 +55,8 @@ def payment_orphans_by_archive(spark: SparkSession, root: str) -> DataFrame:
     """Unresolved payments split into archive-resolvable and true orphans."""
     return an.payment_orphans_by_archive(
         migrate_payments(spark, root),
-        migrate_invoices(spark, root),
-        migrate_invoices_with_archive(spark, root),
+        migrate(spark, root).invoice_keys,
+        migrate(spark, root, transform_invoices=lambda _: load_archive(spark, root)).invoice_keys,
     )
 
 

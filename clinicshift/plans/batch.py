@@ -2,31 +2,51 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clinicshift import ENTITIES
 from clinicshift.operators.enrich import DEFAULT_BROADCAST_LIMIT, DEFAULT_SALTS
-from clinicshift.operators.entities import _check_source, map_clients, map_invoices, map_payments, map_pets
+from clinicshift.operators.entities import _check_source, map_clients, map_invoices, map_payments, map_pets, to_target_invoices
 from clinicshift.sources.exports import load_export
 from clinicshift.sources.feeds import load_feed, load_feed_with_archive
 
 
 @dataclass
 class MigrationBatch:
-    """The four lazily built target tables of one migration."""
+    """The four target tables of one migration.
+
+    Invoices are built on first use: attaching vet names measures the vet
+    directory, which is the only Spark job that building a batch can start.
+    """
 
     clients: DataFrame
     pets: DataFrame
-    invoices: DataFrame
     payments: DataFrame
+    invoice_keys: DataFrame
+    build_invoices: Callable[[], DataFrame]
+
+    @cached_property
+    def invoices(self) -> DataFrame:
+        return self.build_invoices()
 
     def tables(self) -> dict[str, DataFrame]:
         """Entity name to table, in publishing order."""
         return {name: getattr(self, name) for name in ENTITIES}
 
+    def key_tables(self) -> dict[str, DataFrame]:
+        """The tables with invoices left without vet names, for checks that
+        only need identifiers."""
+        return {name: self.invoice_keys if name == "invoices" else getattr(self, name) for name in ENTITIES}
+
+    def with_invoices(self, invoices: DataFrame) -> MigrationBatch:
+        """The batch with ``invoices`` in place of its own."""
+        return replace(self, invoice_keys=invoices, build_invoices=lambda: invoices)
+
 
 def migrate(
     spark: SparkSession,
@@ -43,23 +63,23 @@ def migrate(
     ``source`` picks the invoice layout; the other exports are shared by all
     sources.  ``include_archive`` adds source one's historical invoices.
     ``transform_invoices`` may reshape the normalised invoice input before
-    mapping.  Narrow export scans are spread over the session's tasks before
-    identifiers are hashed.  Nothing is computed until a consumer acts on
-    the tables.
+    mapping.  Only the exports' schemas are read here; see
+    :class:`MigrationBatch` for the invoices.
     """
     _check_source(source)
     if include_archive:
         if source != "vet_system_one":
             raise ValueError("only vet_system_one has an archive")
-        feed = load_feed_with_archive(spark, root, spread_rows=True)
+        feed = load_feed_with_archive(spark, root)
     else:
-        feed = load_feed(spark, root, source, spread_rows=True)
+        feed = load_feed(spark, root, source)
     if transform_invoices is not None:
         feed = transform_invoices(feed)
     vets = load_export(spark, root, "vets")
     return MigrationBatch(
-        clients=map_clients(load_export(spark, root, "owners", spread_rows=True), source),
-        pets=map_pets(load_export(spark, root, "pets", spread_rows=True), source),
-        invoices=map_invoices(feed, vets, source, broadcast_limit, salts),
-        payments=map_payments(load_export(spark, root, "payments", spread_rows=True), source),
+        clients=map_clients(load_export(spark, root, "owners"), source),
+        pets=map_pets(load_export(spark, root, "pets"), source),
+        payments=map_payments(load_export(spark, root, "payments"), source),
+        invoice_keys=to_target_invoices(feed.withColumn("vet_name", F.lit(None).cast("string")), source),
+        build_invoices=lambda: map_invoices(feed, vets, source, broadcast_limit, salts),
     )

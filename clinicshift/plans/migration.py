@@ -27,7 +27,7 @@ from clinicshift.sources.feeds import load_feed
 
 def migrate_invoices(spark: SparkSession, root: str, source: str = "vet_system_one") -> DataFrame:
     """Target invoices of one source, all clinics, one row per input row."""
-    return map_invoices(load_feed(spark, root, source, spread_rows=True), load_export(spark, root, "vets"), source)
+    return map_invoices(load_feed(spark, root, source), load_export(spark, root, "vets"), source)
 
 
 def migrate_invoices_with_archive(spark: SparkSession, root: str) -> DataFrame:
@@ -38,17 +38,17 @@ def migrate_invoices_with_archive(spark: SparkSession, root: str) -> DataFrame:
 
 def migrate_clients(spark: SparkSession, root: str, source: str = "vet_system_one") -> DataFrame:
     """Owners export to target clients."""
-    return map_clients(load_export(spark, root, "owners", spread_rows=True), source)
+    return map_clients(load_export(spark, root, "owners"), source)
 
 
 def migrate_pets(spark: SparkSession, root: str, source: str = "vet_system_one") -> DataFrame:
     """Pets export to target pets with computed client keys."""
-    return map_pets(load_export(spark, root, "pets", spread_rows=True), source)
+    return map_pets(load_export(spark, root, "pets"), source)
 
 
 def migrate_payments(spark: SparkSession, root: str, source: str = "vet_system_one") -> DataFrame:
     """Payments export to target payments with computed invoice keys."""
-    return map_payments(load_export(spark, root, "payments", spread_rows=True), source)
+    return map_payments(load_export(spark, root, "payments"), source)
 
 
 def migrate_all_sources(spark: SparkSession, root: str) -> DataFrame:
@@ -58,7 +58,7 @@ def migrate_all_sources(spark: SparkSession, root: str) -> DataFrame:
     measured and joined once."""
     feeds = reduce(
         DataFrame.unionByName,
-        [load_feed(spark, root, source, spread_rows=True).withColumn("source", F.lit(source)) for source in SOURCES],
+        [load_feed(spark, root, source).withColumn("source", F.lit(source)) for source in SOURCES],
     )
     return to_target_invoices(enrich_vet(feeds, load_export(spark, root, "vets")))
 

@@ -12,7 +12,7 @@ from clinicshift.operators import quality as q
 from clinicshift.operators import vets as v
 from clinicshift.plans.sql_text import FEED_SELECT, VET_TOP_CTE
 from clinicshift.sources.contract import schema_problems
-from clinicshift.sources.exports import load_export, staged_scan
+from clinicshift.sources.exports import export_path, file_schema, load_export, staged_scan
 from clinicshift.sources.feeds import load_archive, load_feed
 from clinicshift.sources.schemas import EXPORT_SCHEMAS
 
@@ -30,7 +30,7 @@ def export_schema_check(spark: SparkSession, root: str) -> DataFrame:
     if not, every problem.  Only Parquet footers are read."""
     rows = []
     for name, expected in EXPORT_SCHEMAS.items():
-        problem = schema_problems(staged_scan(spark, root, name).schema, expected, name)
+        problem = schema_problems(file_schema(spark, export_path(root, name)), expected, name)
         rows.append((name, problem is None, problem))
     return spark.createDataFrame(rows, SCHEMA_CHECK)
 

@@ -24,7 +24,7 @@ def source_profile_by_clinic(spark: SparkSession, root: str, source: str = "vet_
 
 def entity_inventory(spark: SparkSession, root: str, source: str = "vet_system_one") -> DataFrame:
     """Rows and distinct IDs per entity and clinic of a migrated batch."""
-    return rep.entity_inventory(migrate(spark, root, source).tables())
+    return rep.entity_inventory(migrate(spark, root, source).key_tables())
 
 
 def invoice_coverage(spark: SparkSession, root: str, source: str = "vet_system_one") -> DataFrame:

@@ -82,7 +82,7 @@ def checkpointed_batch(batch: MigrationBatch) -> MigrationBatch:
     spark = batch.invoices.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_root(spark))
-    return MigrationBatch(batch.clients, batch.pets, batch.invoices.checkpoint(eager=True), batch.payments)
+    return batch.with_invoices(batch.invoices.checkpoint(eager=True))
 
 
 @contextmanager
@@ -93,7 +93,7 @@ def persisted_batch(batch: MigrationBatch) -> Iterator[MigrationBatch]:
     re-reads with only the columns (or the one clinic) it needs, so caching
     them would cost executor memory without saving work."""
     with persisted(batch.invoices) as invoices:
-        yield MigrationBatch(batch.clients, batch.pets, invoices, batch.payments)
+        yield batch.with_invoices(invoices)
 
 
 def run_migration(spark: SparkSession, root: str, out_root: str, options: RunOptions) -> RunSummary:
@@ -113,6 +113,7 @@ def run_migration(spark: SparkSession, root: str, out_root: str, options: RunOpt
         reports = {
             "inventory_head": lambda: rep.inventory_head(rep.entity_inventory(tables)).collect(),
             "coverage_head": lambda: rep.coverage_head(rep.invoice_coverage(invoices)).collect(),
+            "grand_total": lambda: rep.reconcile_total(invoices).first()["amount_cents"],
             "per_clinic": lambda: rep.clinic_totals(invoices).collect(),
         }
         if options.validate:
@@ -125,7 +126,7 @@ def run_migration(spark: SparkSession, root: str, out_root: str, options: RunOpt
         per_clinic = results["per_clinic"]
         summary.totals_by_clinic = [Row(clinic_id=r.clinic_id, amount_cents=r.amount_cents) for r in per_clinic]
         summary.counts_by_clinic = [Row(clinic_id=r.clinic_id, invoice_count=r.invoice_count) for r in per_clinic]
-        summary.grand_total = sum(r.amount_cents for r in per_clinic)
+        summary.grand_total = results["grand_total"]
         summary.findings_summary = results.get("findings_summary")
         summary.written = pub.publish_batch(tables, options.clinic, out_root)
     return summary

@@ -14,20 +14,20 @@ from clinicshift.plans.sql_text import ALL_FINDINGS, BATCH_CTES, DUPLICATE_FINDI
 
 def missing_ids(spark: SparkSession, root: str, source: str = "vet_system_one") -> DataFrame:
     """Rows of the four target tables whose ID is null or blank."""
-    tables = migrate(spark, root, source).tables()
+    tables = migrate(spark, root, source).key_tables()
     return reduce(DataFrame.unionByName, [fnd.missing_ids(frame, entity) for entity, frame in tables.items()])
 
 
 def duplicate_ids(spark: SparkSession, root: str, source: str = "vet_system_one") -> DataFrame:
     """Rows of the four target tables whose ID repeats within the entity."""
-    tables = migrate(spark, root, source).tables()
+    tables = migrate(spark, root, source).key_tables()
     return reduce(DataFrame.unionByName, [fnd.duplicate_ids(frame, entity) for entity, frame in tables.items()])
 
 
 def orphan_references(spark: SparkSession, root: str, source: str = "vet_system_one") -> DataFrame:
     """Pets and invoices without their client, payments without their
     invoice, in the same clinic."""
-    tables = migrate(spark, root, source).tables()
+    tables = migrate(spark, root, source).key_tables()
     return reduce(
         DataFrame.unionByName,
         [fnd.orphan_references(tables[child], tables[parent], key, child) for child, key, parent in fnd.FOREIGN_KEYS],
@@ -36,17 +36,17 @@ def orphan_references(spark: SparkSession, root: str, source: str = "vet_system_
 
 def batch_findings(spark: SparkSession, root: str, source: str = "vet_system_one") -> DataFrame:
     """All eleven checks of a migrated batch."""
-    return fnd.batch_findings(migrate(spark, root, source).tables())
+    return fnd.batch_findings(migrate(spark, root, source).key_tables())
 
 
 def findings_summary(spark: SparkSession, root: str, source: str = "vet_system_one") -> DataFrame:
     """Finding counts per entity and rule."""
-    return fnd.findings_summary(migrate(spark, root, source).tables())
+    return fnd.findings_summary(migrate(spark, root, source).key_tables())
 
 
 def id_isolation_check(spark: SparkSession, root: str, source: str = "vet_system_one") -> DataFrame:
     """Target IDs shared by more than one (entity, clinic) pair."""
-    return id_collisions(migrate(spark, root, source).tables())
+    return id_collisions(migrate(spark, root, source).key_tables())
 
 
 # DuckDB statements of what the jobs above return.

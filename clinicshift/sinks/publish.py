@@ -63,37 +63,25 @@ def publish_batch(tables: dict[str, DataFrame], clinic_id: str, root: str) -> li
     ]
 
 
-WRITERS_PER_CLINIC = 16
-
-
-def _clustered_by_clinic(frame: DataFrame, adaptive: bool) -> DataFrame:
-    """Rows grouped by clinic for writing.  With adaptive execution a
-    rebalance splits large clinics and packs small ones; without it, each
-    clinic is hashed over a fixed number of writers by a salt taken from
-    the row, so the largest clinic is still written by several tasks."""
-    if adaptive:
-        return frame.hint("rebalance", PARTITION_COLUMN)
-    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in frame.columns]), F.lit(WRITERS_PER_CLINIC))
-    return frame.repartition(F.col(PARTITION_COLUMN), salt)
-
-
 def publish_all_clinics(tables: dict[str, DataFrame], root: str) -> DataFrame:
     """Publish every clinic present in each table to ``<root>/<entity>``.
 
-    Rows are clustered by clinic before writing so each clinic lands in few
-    files (see :func:`_clustered_by_clinic`).  Returns the
-    migrated rows per entity and clinic, which is what each replaced
-    partition now holds."""
+    Rows are rebalanced by clinic before writing: adaptive execution splits
+    large clinics over many writers and packs small ones into few files.
+    Without adaptive execution every task writes the clinics it holds.
+    Returns the rows per entity and clinic, counted in the files written."""
     spark = next(iter(tables.values())).sparkSession
-    adaptive = spark.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+    counts = []
     for entity, frame in tables.items():
-        _writer(_clustered_by_clinic(frame, adaptive)).save(f"{root}/{entity}")
-    counts = [
-        frame.groupBy(PARTITION_COLUMN)
-        .agg(F.count(F.lit(1)).alias("rows_written"))
-        .select(F.lit(entity).alias("entity"), PARTITION_COLUMN, "rows_written")
-        for entity, frame in tables.items()
-    ]
+        _writer(frame.hint("rebalance", PARTITION_COLUMN)).save(f"{root}/{entity}")
+        replaced = frame.select(PARTITION_COLUMN).distinct()
+        counts.append(
+            read_published(spark, f"{root}/{entity}", entity)
+            .groupBy(PARTITION_COLUMN)
+            .agg(F.count(F.lit(1)).alias("rows_written"))
+            .join(replaced, PARTITION_COLUMN, "left_semi")
+            .select(F.lit(entity).alias("entity"), PARTITION_COLUMN, "rows_written")
+        )
     result = counts[0]
     for part in counts[1:]:
         result = result.unionByName(part)

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NullType, StructField, StructType
 
 from clinicshift.sources.contract import require_schema
 from clinicshift.sources.schemas import EXPORT_SCHEMAS
@@ -31,38 +33,43 @@ def staged_scan(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(export_path(root, name))
 
 
-# A scan is spread only when it would leave at least this share of the
-# session's task slots idle: below that, the shuffle costs more than the
-# extra parallelism gains.
-SPREAD_IDLE_FACTOR = 8
-
-
-def spread(frame: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``frame`` spread over ``min_partitions`` tasks (default: the
-    session's parallelism) when its scan yields at most an eighth of that.
-
-    Exports written as a few large row groups would otherwise hash every
-    identifier in a handful of tasks.  Wide inputs are returned unchanged,
-    so large exports pay no shuffle.  Rows are dealt round-robin, so even a
-    key holding a third of the rows is spread evenly, and the spread refers
-    to no column, so column pruning and filters still reach the scan.  Spark
-    sorts rows before dealing them, which keeps the placement identical when
-    a task is retried; the explicit partition count keeps adaptive execution
-    from merging the partitions back."""
-    spark = frame.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() * SPREAD_IDLE_FACTOR > target:
-        return frame
-    return frame.repartition(target)
-
-
-def load_export(spark: SparkSession, root: str, name: str, spread_rows: bool = False) -> DataFrame:
+def file_schema(spark: SparkSession, path: str) -> StructType:
+    """The schema of a Parquet dataset with its column names as they are.
+
+    Spark refuses a dataset in which a name repeats, and by default also one
+    in which two names differ only in case.  The second is read with exact
+    names; for the first, the names come from a file's footer and the types,
+    which nobody can use, are void."""
+    setting = "spark.sql.caseSensitive"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        return spark.read.parquet(path).schema
+    except AnalysisException as error:
+        if error.getCondition() != "COLUMN_ALREADY_EXISTS":
+            raise
+        return StructType([StructField(name, NullType()) for name in _footer_names(spark, path)])
+    finally:
+        spark.conf.set(setting, before)
+
+
+def _footer_names(spark: SparkSession, path: str) -> list[str]:
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(conf).listStatus(folder)
+    first = next(f.getPath() for f in files if not f.getPath().getName().startswith(("_", ".")))
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(first, conf))
+    try:
+        return [field.getName() for field in reader.getFileMetaData().getSchema().getFields()]
+    finally:
+        reader.close()
+
+
+def load_export(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The named export restricted to its declared columns, after checking
     the contract (exact types, no repeated names).  A failing table is
-    refused before any row is read.  ``spread_rows`` spreads narrow scans
-    before heavy per-row work (see :func:`spread`)."""
+    refused before any row is read."""
     frame = staged_scan(spark, root, name)
     expected = EXPORT_SCHEMAS[name]
     require_schema(frame, expected, name)
-    selected = frame.select(*[F.col(f"`{c}`") for c in expected.fieldNames()])
-    return spread(selected) if spread_rows else selected
+    return frame.select(*[F.col(f"`{c}`") for c in expected.fieldNames()])

@@ -98,16 +98,16 @@ def feed_for(source: str) -> Feed:
         raise ValueError(f"unknown source {source!r}; expected one of {', '.join(FEEDS)}") from None
 
 
-def load_feed(spark: SparkSession, root: str, source: str, spread_rows: bool = False) -> DataFrame:
+def load_feed(spark: SparkSession, root: str, source: str) -> DataFrame:
     """Normalised invoice input of one source system."""
     feed = feed_for(source)
-    return feed.normalise(load_export(spark, root, feed.table, spread_rows))
+    return feed.normalise(load_export(spark, root, feed.table))
 
 
-def load_archive(spark: SparkSession, root: str, spread_rows: bool = False) -> DataFrame:
+def load_archive(spark: SparkSession, root: str) -> DataFrame:
     """Source one's historical invoices in canonical column order.  The
     archive lists invoice_id before clinic_id, so columns go by name."""
-    return load_export(spark, root, ARCHIVE_TABLE, spread_rows).select(*INVOICE_COLUMNS)
+    return load_export(spark, root, ARCHIVE_TABLE).select(*INVOICE_COLUMNS)
 
 
 def with_archive(current: DataFrame, archive: DataFrame) -> DataFrame:
@@ -116,7 +116,7 @@ def with_archive(current: DataFrame, archive: DataFrame) -> DataFrame:
     return current.unionByName(archive)
 
 
-def load_feed_with_archive(spark: SparkSession, root: str, spread_rows: bool = False) -> DataFrame:
+def load_feed_with_archive(spark: SparkSession, root: str) -> DataFrame:
     return with_archive(
-        load_feed(spark, root, "vet_system_one", spread_rows), load_archive(spark, root, spread_rows)
+        load_feed(spark, root, "vet_system_one"), load_archive(spark, root)
     )

@@ -7,8 +7,9 @@ number of times and every row counts exactly once.
 
 Aggregating jobs keep their state per clinic (bounded by the clinic
 reference) and write the complete result of every micro-batch as a snapshot
-``<sink>/epoch=<batch id>``; a replayed batch rewrites its own snapshot, so
-the newest snapshot is always the exact state.  The migrating job appends
+to one of two folders in turn, ``<sink>/slot=0`` and ``<sink>/slot=1``.  A
+replayed batch rewrites its own snapshot and leaves the one before it in place,
+so readers always find a complete state and old ones never pile up.  The migrating job appends
 target invoices to a clinic-partitioned Parquet table through Spark's file
 sink, whose commit log makes the append exactly-once.
 """
@@ -24,6 +25,7 @@ from clinicshift.sinks.publish import PARTITION_COLUMN
 from clinicshift.sources.schemas import EXPORT_SCHEMAS, TARGET_SCHEMAS
 
 EPOCH = "epoch"
+SLOT = "slot"
 
 
 def invoice_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -56,7 +58,7 @@ def clinic_profiles(invoices: DataFrame) -> DataFrame:
 
 def _snapshot_writer(sink: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/{EPOCH}={batch_id}")
+        batch.withColumn(EPOCH, F.lit(batch_id)).write.mode("overwrite").parquet(f"{sink}/{SLOT}={batch_id % 2}")
 
     return write
 
@@ -99,7 +101,7 @@ def latest_snapshot(spark: SparkSession, sink: str) -> DataFrame:
     """The newest complete snapshot written by an aggregating job."""
     snapshots = spark.read.parquet(sink)
     newest = snapshots.agg(F.max(EPOCH).alias("m")).first()["m"]
-    return snapshots.where(F.col(EPOCH) == F.lit(newest)).drop(EPOCH)
+    return snapshots.where(F.col(EPOCH) == F.lit(newest)).drop(EPOCH, SLOT)
 
 
 def clinic_totals_result(spark: SparkSession, sink: str) -> DataFrame:

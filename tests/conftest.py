@@ -37,16 +37,19 @@ def scratch() -> str:
     return tempfile.mkdtemp(prefix="run-")
 
 
-# Demo exports, made up for the tests: four current invoices in five
-# layouts, one archived invoice, and the shared client, pet, payment, vet and
-# clinic exports.
+# Exports invented for the tests, one case per rule: a re-exported invoice and
+# owner, a credit note, placeholder, retired and tied vets, references that are
+# absent, differ in case, lie in another clinic or in the archive.
 CURRENT = [
-    ("clinic_a", "inv_1", "client_1", "vet_a", 1000, "2021-01-01"),
-    ("clinic_a", "inv_2", "client_1", None, 2000, "2021-01-04"),
-    ("clinic_a", "inv_3", "client_1", "vet_b", -500, "2021-01-04"),
-    ("clinic_b", "inv_1", "client_1", "vet_a", 4000, "2021-01-04"),
+    ("007", "R-1", "K1", "UNKNOWN", 12050, "2019-03-02"),
+    ("007", "R-2", "K1", "V1", 4999, "2019-03-02"),
+    ("007", "R-2", "K1", "V1", 5099, "2019-04-01"),
+    ("007", "R-3", "K2", "V2", -4999, "2020-02-29"),
+    ("007", "R-4", "K9", None, 0, None),
+    ("ost", "R-1", "K1", "V1", 800000000, "2021-07-31"),
+    ("ost", "R-5", "K1", "V3", 150, "2021-08-01"),
 ]
-ARCHIVE = [("old_1", "clinic_a", "client_1", "vet_a", 700, "2018-12-31")]
+ARCHIVE = [("R-0", "007", "K2", "V1", 2500, "2012-05-05")]
 
 
 def demo_tables() -> dict[str, list[tuple]]:
@@ -57,15 +60,18 @@ def demo_tables() -> dict[str, list[tuple]]:
         "ledger": list(CURRENT),
         "nested_invoices": [((c,), i, (o,), v, (a,), d) for c, i, o, v, a, d in CURRENT],
         "charges": [(c, i, o, v, abs(a), a < 0, d) for c, i, o, v, a, d in CURRENT],
-        "owners": [("clinic_a", "client_1", "Alex"), ("clinic_b", "client_1", "Sam")],
-        "pets": [("clinic_a", "pet_1", "client_1", "Milo")],
-        "payments": [("clinic_a", "pay_1", "inv_1", 1000)],
+        "owners": [("007", "K1", "Ida"), ("007", "K2", None), ("ost", "K1", "Ann"), ("ost", "K1", "Anna")],
+        "pets": [("007", "T1", "K1", "Fips"), ("ost", "T1", "k1", "Rex")],
+        "payments": [("007", "Z1", "R-2", 5099), ("007", "Z2", "R-0", 2500), ("ost", "Z1", "R-7", 10), ("ost", "Z2", "R-3", 5)],
         "vets": [
-            ("vet_a", "Earlier name", True, "2021-01-01", 1),
-            ("vet_a", "Current name", True, "2021-01-01", 2),
-            ("vet_b", "Retired vet", False, "2021-01-01", 1),
+            ("V1", "Blum, later by revision only", True, "2020-01-01", 9),
+            ("V1", "Dr. Blum", True, "2020-06-01", 2),
+            ("V2", "Roth", True, "2019-01-01", 1),
+            ("V2", "Roth", False, "2019-02-01", 1),
+            ("V3", "Tie, inactive", False, "2020-01-01", 1),
+            ("V3", "Lund", True, "2020-01-01", 1),
         ],
-        "clinics": [("clinic_a", "Clinic A"), ("clinic_b", "Clinic B")],
+        "clinics": [("007", "Harbour"), ("ost", "East"), ("new", "No data yet")],
     }
 
 

@@ -21,10 +21,10 @@ def test_five_layouts_normalise_to_the_same_rows(spark, demo_root):
 
 def test_archive_is_unioned_by_name(spark, demo_root):
     rows = load_feed_with_archive(spark, demo_root).collect()
-    assert len(rows) == 5
-    old = [r for r in rows if r.invoice_id == "old_1"]
-    assert old[0].clinic_id == "clinic_a"
-    assert sum(r.amount_cents for r in rows) == 7200
+    assert len(rows) == 8
+    old = [r for r in rows if r.invoice_id == "R-0"]
+    assert old[0].clinic_id == "007"
+    assert sum(r.amount_cents for r in rows) == 800019799
 
 
 def test_major_units_round_then_scale(spark):
@@ -52,12 +52,12 @@ def test_staged_scan_rejects_unknown_names(spark, demo_root):
 
 
 def test_clinic_scope_is_exact_and_rejects_empty(spark, demo_root):
-    assert feeds.payments_of_clinic(spark, demo_root, "clinic_a").count() == 1
-    assert feeds.payments_of_clinic(spark, demo_root, "CLINIC_A").count() == 0
+    assert feeds.payments_of_clinic(spark, demo_root, "ost").count() == 2
+    assert feeds.payments_of_clinic(spark, demo_root, "OST").count() == 0
     with pytest.raises(ValueError):
         feeds.payments_of_clinic(spark, demo_root, "")
 
 
 def test_clinic_filter_reaches_the_scan(spark, demo_root):
-    plan = feeds.payments_of_clinic(spark, demo_root, "clinic_a")._jdf.queryExecution().executedPlan().toString()
-    assert "EqualTo(clinic_id,clinic_a)" in plan
+    plan = feeds.payments_of_clinic(spark, demo_root, "ost")._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(clinic_id,ost)" in plan

@@ -1,20 +1,14 @@
 from collections import Counter
 
 from clinicshift.operators import findings as fnd
-from clinicshift.operators.expand import repeat_rows
 from clinicshift.sources.schemas import TARGET_SCHEMAS
 
-# A target batch made up for the tests: every invoice comes from source two.
+# A clean target batch invented for the tests; "north" is the larger clinic.
 BATCH = {
-    "clients": [("c1", "clinic_a", "Alex"), ("c2", "clinic_b", "Sam")],
-    "pets": [("p1", "clinic_a", "c1", "Milo")],
-    "invoices": [
-        ("i1", "vet_system_two", "clinic_a", "1", "c1", "Vet", 1000, "2021-01-01"),
-        ("i2", "vet_system_two", "clinic_a", "2", "c1", None, 2000, "2021-01-04"),
-        ("i3", "vet_system_two", "clinic_a", "3", "c1", None, -500, "2021-01-04"),
-        ("i4", "vet_system_two", "clinic_b", "1", "c2", "Vet", 4000, "2021-01-04"),
-    ],
-    "payments": [("pay1", "clinic_a", "i1", 1000)],
+    "clients": [("kn1", "north", "Uta"), ("kn2", "north", None), ("ks1", "south", "Per")],
+    "pets": [("tn1", "north", "kn2", "Odin"), ("ts1", "south", "ks1", None)],
+    "invoices": [("rn1", "s", "north", "A/1", "kn1", None, 75, None), ("rs1", "s", "south", "A/1", "ks1", "Dr. Moe", -75, "2018-11-30")],
+    "payments": [("zn1", "north", "rn1", 50), ("zn2", "north", "rn1", 25), ("zs1", "south", "rs1", -75)],
 }
 
 
@@ -31,42 +25,41 @@ def test_clean_batch_has_no_findings(spark):
     assert findings(spark) == Counter()
 
 
-def test_broken_payment_is_one_orphan(spark):
-    got = findings(spark, payments=[("broken", "clinic_a", "absent", 1)])
-    assert got == Counter({("payments", "clinic_a", "broken", "unresolved_invoice_id"): 1})
+def test_payment_of_an_unknown_invoice_is_an_orphan(spark):
+    got = findings(spark, payments=[("zn1", "north", "rn9", 50), ("zn2", "north", None, 25)])
+    assert got == Counter({("payments", "north", z, "unresolved_invoice_id"): 1 for z in ("zn1", "zn2")})
 
 
-def test_doubled_clients_give_four_duplicate_rows(spark):
-    got = findings(spark, clients=BATCH["clients"] * 2)
-    assert sum(got.values()) == 4
-    assert {k[3] for k in got} == {"duplicate_id"}
+def test_every_row_of_a_repeated_id_is_reported(spark):
+    got = findings(spark, pets=[("tn1", "north", "kn1", n) for n in ("Odin", "Thor", None)])
+    assert got == Counter({("pets", "north", "tn1", "duplicate_id"): 3})
 
 
 def test_null_ids_are_missing_not_duplicate(spark):
-    got = findings(spark, clients=BATCH["clients"] + [(None, "clinic_a", "x"), (None, "clinic_a", "y")])
-    assert got == Counter({("clients", "clinic_a", None, "missing_id"): 2})
+    got = findings(spark, clients=BATCH["clients"] + [(None, "north", "x"), (None, "north", "y")])
+    assert got == Counter({("clients", "north", None, "missing_id"): 2})
 
 
 def test_blank_ids_are_missing_and_duplicate_but_tabs_are_not_trimmed(spark):
-    got = findings(spark, clients=BATCH["clients"] + [(" ", "clinic_a", "x"), (" ", "clinic_a", "y"), ("\t", "clinic_a", "z")])
-    assert got[("clients", "clinic_a", " ", "missing_id")] == 2
-    assert got[("clients", "clinic_a", " ", "duplicate_id")] == 2
-    assert ("clients", "clinic_a", "\t", "missing_id") not in got
+    got = findings(spark, clients=BATCH["clients"] + [(" ", "north", "x"), (" ", "north", "y"), ("\t", "north", "z")])
+    assert got[("clients", "north", " ", "missing_id")] == 2
+    assert got[("clients", "north", " ", "duplicate_id")] == 2
+    assert ("clients", "north", "\t", "missing_id") not in got
 
 
 def test_parent_in_another_clinic_is_an_orphan(spark):
-    got = findings(spark, pets=[("p1", "clinic_b", "c1", "Milo")])
-    assert got == Counter({("pets", "clinic_b", "p1", "unresolved_client_id"): 1})
+    got = findings(spark, pets=[("ts1", "south", "kn1", None)])
+    assert got == Counter({("pets", "south", "ts1", "unresolved_client_id"): 1})
 
 
 def test_duplicates_count_across_clinics(spark):
-    got = findings(spark, clients=BATCH["clients"] + [("c1", "clinic_b", "Copy")])
-    assert got[("clients", "clinic_a", "c1", "duplicate_id")] == 1
-    assert got[("clients", "clinic_b", "c1", "duplicate_id")] == 1
+    got = findings(spark, clients=BATCH["clients"] + [("kn1", "south", "Copy")])
+    assert got[("clients", "north", "kn1", "duplicate_id")] == 1
+    assert got[("clients", "south", "kn1", "duplicate_id")] == 1
 
 
 def test_standalone_checks_agree_with_the_batch(spark):
-    tables = batch(spark, clients=BATCH["clients"] * 3 + [(" ", "clinic_a", "x")], payments=[("x", "clinic_a", "gone", 1)] * 2)
+    tables = batch(spark, clients=BATCH["clients"] * 3 + [(" ", "north", "x")], payments=[("x", "north", "gone", 1)] * 2)
     combined = Counter(tuple(r) for r in fnd.batch_findings(tables).collect())
     separate = Counter()
     for entity, frame in tables.items():
@@ -77,9 +70,3 @@ def test_standalone_checks_agree_with_the_batch(spark):
     assert combined == separate
     summary = {(r.entity, r.code): r.affected_rows for r in fnd.findings_summary(tables).collect()}
     assert summary == {k: v for k, v in Counter((e, c) for e, _, _, c in combined.elements()).items()}
-
-
-def test_repeat_rows_emits_exact_counts_beyond_one_chunk(spark):
-    df = spark.createDataFrame([("a", 1), ("b", 5), ("c", 20001), ("d", 0)], "k string, n bigint")
-    got = Counter(r.k for r in repeat_rows(df, "n", chunk_rows=1000).collect())
-    assert got == Counter({"a": 1, "b": 5, "c": 20001})

@@ -3,6 +3,7 @@
 import os
 
 from clinicshift.plans import analytics, migration, validation
+from clinicshift.plans.batch import migrate
 
 
 def plan_of(frame) -> str:
@@ -34,13 +35,28 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     assert "client_id" not in scan.split("ReadSchema")[1]
 
 
-def test_batch_findings_use_aggregates_not_windows(spark, data_dir):
-    frame = validation.batch_findings(spark, os.path.join(data_dir, "sf0.001"))
-    frame.collect()
-    plan = frame._jdf.queryExecution().executedPlan().toString()
-    assert "isFinalPlan=true" in plan
-    assert "Window" not in plan
-    assert "ReusedExchange" in plan
+def test_findings_shuffle_little(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffles = {job: job(spark, root)._jdf.queryExecution().executedPlan().toString() for job in (validation.missing_ids, validation.batch_findings)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Exchange" not in shuffles[validation.missing_ids]
+    assert shuffles[validation.batch_findings].count("Exchange hashpartitioning") <= 17
+    assert "Window" not in shuffles[validation.batch_findings]
+
+
+def test_building_a_batch_starts_no_job_for_checks_of_identifiers(spark, data_dir):
+    jobs = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("build", "build")
+    with_schemas = len(jobs.getJobIdsForGroup("build"))
+    batch = migrate(spark, os.path.join(data_dir, "sf0.001"))
+    read = len(jobs.getJobIdsForGroup("build")) - with_schemas
+    batch.key_tables()
+    assert len(jobs.getJobIdsForGroup("build")) - with_schemas == read <= 5
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
 def test_single_clinic_publish_filters_at_the_scan_and_rebalances(spark, data_dir):

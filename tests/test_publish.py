@@ -56,21 +56,22 @@ def test_empty_clinic_is_rejected(spark, scratch):
 
 
 def test_batch_publish_writes_four_tables_in_order(spark, demo_root, scratch):
-    written = pub.publish_batch(migrate(spark, demo_root).tables(), "clinic_a", scratch)
-    assert written == [("clients", "clinic_a", 1), ("pets", "clinic_a", 1), ("invoices", "clinic_a", 3), ("payments", "clinic_a", 1)]
+    written = pub.publish_batch(migrate(spark, demo_root).tables(), "007", scratch)
+    assert written == [("clients", "007", 2), ("pets", "007", 1), ("invoices", "007", 5), ("payments", "007", 2)]
     assert sorted(os.listdir(scratch)) == ["clients", "invoices", "payments", "pets"]
 
 
 def test_publish_all_replaces_present_clinics_only(spark, demo_root, scratch):
-    old = invoices(spark, ["clinic_z", "clinic_a"])
+    old = invoices(spark, ["clinic_z", "007"])
     pub.publish_clinic_table(old, "clinic_z", f"{scratch}/invoices")
-    pub.publish_clinic_table(old, "clinic_a", f"{scratch}/invoices")
+    pub.publish_clinic_table(old, "007", f"{scratch}/invoices")
     counts = {(r.entity, r.clinic_id): r.rows_written for r in pub.publish_all_clinics(migrate(spark, demo_root).tables(), scratch).collect()}
-    assert counts[("invoices", "clinic_a")] == 3 and counts[("invoices", "clinic_b")] == 1
+    assert counts[("invoices", "007")] == 5 and counts[("invoices", "ost")] == 2
+    assert ("invoices", "clinic_z") not in counts
     back = read(spark, f"{scratch}/invoices")
     assert sum(v for k, v in back.items() if k[2] == "clinic_z") == 3
-    assert sum(v for k, v in back.items() if k[2] == "clinic_a") == 3
-    assert all(k[1] == "vet_system_one" for k in back if k[2] == "clinic_a")
+    assert sum(v for k, v in back.items() if k[2] == "007") == 5
+    assert all(k[1] == "vet_system_one" for k in back if k[2] == "007")
 
 
 def test_audit_writes_once(spark, demo_root, scratch):
@@ -82,7 +83,7 @@ def test_audit_writes_once(spark, demo_root, scratch):
     with pytest.raises(Exception):
         pub.audit_export(frame, path, files=3)
     assert sorted(f for f in os.listdir(path) if f.endswith(".parquet")) == sorted(files)
-    assert spark.read.parquet(path).count() == 4
+    assert spark.read.parquet(path).count() == 7
 
 
 def test_audit_has_the_default_file_count(spark, data_dir, scratch):
@@ -97,9 +98,9 @@ def test_publish_all_without_adaptive_execution(spark, demo_root, scratch):
         counts = {(r.entity, r.clinic_id): r.rows_written for r in pub.publish_all_clinics(migrate(spark, demo_root).tables(), scratch).collect()}
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert counts == {("clients", "clinic_a"): 1, ("clients", "clinic_b"): 1, ("pets", "clinic_a"): 1,
-                      ("invoices", "clinic_a"): 3, ("invoices", "clinic_b"): 1, ("payments", "clinic_a"): 1}
-    assert sum(read(spark, f"{scratch}/invoices").values()) == 4
+    assert counts == {("clients", "007"): 2, ("clients", "ost"): 2, ("pets", "007"): 1, ("pets", "ost"): 1,
+                      ("invoices", "007"): 5, ("invoices", "ost"): 2, ("payments", "007"): 2, ("payments", "ost"): 2}
+    assert sum(read(spark, f"{scratch}/invoices").values()) == 7
 
 
 def test_clinic_batch_publish_into_a_populated_root(spark, data_dir, scratch):

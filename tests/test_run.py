@@ -6,12 +6,15 @@ from clinicshift.plans import run
 
 
 def test_run_publishes_the_chosen_clinic(spark, demo_root, scratch):
-    summary = run.run_migration(spark, demo_root, scratch, run.RunOptions("vet_system_two", "clinic_a", 10, True))
-    assert summary.written == [("clients", "clinic_a", 1), ("pets", "clinic_a", 1), ("invoices", "clinic_a", 3), ("payments", "clinic_a", 1)]
-    assert summary.grand_total == 6500
-    assert summary.findings_summary == []
-    assert len(summary.preview) == 4
-    assert {r.clinic_id: r.amount_cents for r in summary.totals_by_clinic} == {"clinic_a": 2500, "clinic_b": 4000}
+    summary = run.run_migration(spark, demo_root, scratch, run.RunOptions("vet_system_two", "007", 10, True))
+    assert summary.written == [("clients", "007", 2), ("pets", "007", 1), ("invoices", "007", 5), ("payments", "007", 2)]
+    assert summary.grand_total == 800017299
+    assert {(r.entity, r.code): r.affected_rows for r in summary.findings_summary} == {
+        ("clients", "duplicate_id"): 2, ("invoices", "duplicate_id"): 2, ("invoices", "unresolved_client_id"): 1,
+        ("pets", "unresolved_client_id"): 1, ("payments", "unresolved_invoice_id"): 3,
+    }
+    assert len(summary.preview) == 7
+    assert {r.clinic_id: r.amount_cents for r in summary.totals_by_clinic} == {"007": 17149, "ost": 800000150}
     assert sorted(os.listdir(scratch)) == ["clients", "invoices", "payments", "pets"]
 
 
@@ -33,8 +36,8 @@ def test_cache_is_released_when_a_consumer_fails(spark):
 
 
 def test_reliable_run_checkpoints_and_gives_the_same_result(spark, demo_root, scratch):
-    plain = run.run_migration(spark, demo_root, f"{scratch}/a", run.RunOptions("vet_system_one", "clinic_a"))
-    reliable = run.run_migration(spark, demo_root, f"{scratch}/b", run.RunOptions("vet_system_one", "clinic_a", reliable=True))
+    plain = run.run_migration(spark, demo_root, f"{scratch}/a", run.RunOptions("vet_system_one", "007"))
+    reliable = run.run_migration(spark, demo_root, f"{scratch}/b", run.RunOptions("vet_system_one", "007", reliable=True))
     assert plain.written == reliable.written
-    assert plain.grand_total == reliable.grand_total == 6500
-    assert plain.findings_summary == reliable.findings_summary
+    assert plain.grand_total == reliable.grand_total == 800017299
+    assert sorted(plain.findings_summary) == sorted(reliable.findings_summary)

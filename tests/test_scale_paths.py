@@ -6,8 +6,9 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from clinicshift.operators.entities import map_invoices
+from clinicshift.plans.batch import migrate
 from clinicshift.operators.sizing import broadcast_if_small, estimated_bytes
-from clinicshift.sources.exports import load_export, spread
+from clinicshift.sources.exports import load_export
 from clinicshift.sources.feeds import load_feed
 
 
@@ -28,12 +29,10 @@ def test_size_check_counts_text_bytes(spark):
     assert broadcast_if_small(df, 10_000) is not None
 
 
-def test_narrow_scans_are_spread_and_wide_ones_are_not(spark, data_dir):
-    narrow = load_export(spark, os.path.join(data_dir, "sf0.01"), "payments")
-    assert narrow.rdd.getNumPartitions() == 1
-    assert spread(narrow, 8).rdd.getNumPartitions() == 8
-    wide = narrow.repartition(2)
-    assert spread(wide, 8) is wide
+def test_exports_are_not_reshuffled_before_mapping(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    plan = migrate(spark, root).payments._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
 
 
 def test_hot_clinic_and_hot_vet_keep_every_invoice(spark):

@@ -1,5 +1,6 @@
 """Streams over small files written by the tests themselves."""
 
+import os
 from collections import Counter
 
 from clinicshift.sources.schemas import EXPORT_SCHEMAS
@@ -7,8 +8,8 @@ from clinicshift.streaming import invoices as stream
 
 from tests.conftest import demo_tables
 
-# The made-up demo invoices plus one made-up row of a third clinic.
-ROWS = demo_tables()["invoices"] + [("clinic_c", "x", "client", None, -7, None)]
+# The invented invoices and one of a third clinic.
+ROWS = demo_tables()["invoices"] + [("new", "R-9", "K4", None, -7, None)]
 
 
 def land(spark, landing, rows):
@@ -23,7 +24,8 @@ def test_totals_survive_restarts_without_double_counting(spark, scratch):
     stream.start_clinic_totals(spark, landing, sink, checkpoint).awaitTermination()
     stream.start_clinic_totals(spark, landing, sink, checkpoint).awaitTermination()
     got = {r.clinic_id: (r.invoice_count, r.amount_cents) for r in stream.clinic_totals_result(spark, sink).collect()}
-    assert got == {"clinic_a": (3, 2500), "clinic_b": (1, 4000), "clinic_c": (1, -7)}
+    assert got == {"007": (5, 17149), "ost": (2, 800000150), "new": (1, -7)}
+    assert sorted(os.listdir(sink)) == ["slot=0", "slot=1"]
 
 
 def test_profile_rolls_up_per_clinic_state(spark, scratch):
@@ -33,7 +35,7 @@ def test_profile_rolls_up_per_clinic_state(spark, scratch):
     land(spark, landing, ROWS[3:])
     stream.start_clinic_profiles(spark, landing, sink, checkpoint).awaitTermination()
     row = stream.feed_profile_result(spark, sink).first()
-    assert tuple(row) == ("vet_system_one", 5, 3, 6493, 2, 2, "2021-01-01", "2021-01-04")
+    assert tuple(row) == ("vet_system_one", 8, 3, 800017292, 2, 2, "2019-03-02", "2021-08-01")
 
 
 def test_streamed_invoices_are_written_once(spark, demo_root, scratch):
@@ -46,6 +48,6 @@ def test_streamed_invoices_are_written_once(spark, demo_root, scratch):
     stream.start_invoice_publisher(spark, landing, vets, table, checkpoint).awaitTermination()
     got = Counter((r.clinic_id, r.source_id, r.vet_name) for r in stream.published_invoices(spark, table).collect())
     assert got == Counter({
-        ("clinic_a", "inv_1", "Current name"): 1, ("clinic_a", "inv_2", None): 1, ("clinic_a", "inv_3", None): 1,
-        ("clinic_b", "inv_1", "Current name"): 1, ("clinic_c", "x", None): 1,
+        ("007", "R-1", None): 1, ("007", "R-2", "Dr. Blum"): 2, ("007", "R-3", None): 1, ("007", "R-4", None): 1,
+        ("ost", "R-1", "Dr. Blum"): 1, ("ost", "R-5", "Lund"): 1, ("new", "R-9", None): 1,
     })
