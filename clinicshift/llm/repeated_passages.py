@@ -6,14 +6,16 @@ earlier in the corpus: in a smaller document, or earlier in its own.
 Sorting all suffixes of a corpus at once is neither possible nor needed.  Texts
 are cut into overlapping neighbourhoods of anchors instead.  In every string of
 ``LENGTH`` bytes the 16 bytes with the least hash are an anchor, so equal strings
-have equal anchors, and all strings around an anchor lie in its neighbourhood.
+have equal anchors.  The strings with one anchor make up its neighbourhood.
 Neighbourhoods go to tasks by their anchor's hash:
 
 1. Only hashes travel at first, each task sending one row for neighbourhoods
    that are equal.  All but the first of equal ones are covered.
-2. Where an anchor has different neighbourhoods, their first occurrences are
-   fetched and sorted in shards: suffix arrays by induced sorting, and common
-   prefixes in text order.  Suffixes that share ``LENGTH`` bytes are repeats.
+2. Different neighbourhoods can only share such a string if they agree in the
+   anchor and the ``SIDE`` bytes to its left or right.  Where they do, their first
+   occurrences are fetched and sorted in shards: suffix arrays by induced sorting,
+   and common prefixes in text order.  Suffixes that share ``LENGTH`` bytes are
+   repeats.
 
 Null texts count as empty.  Documents without an id are left whole.  Rows with
 the same id count as one document and are not compared with each other.
@@ -29,17 +31,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicshift.llm.suffixes import permuted_prefixes, suffix_array
-from clinicshift.llm.words import SLICE_BYTES, binary_rows, mix, runs, text_slices
+from clinicshift.llm.words import Texts, binary_rows, mix, runs, text_slices
 from clinicshift.sinks.scratch import written
 
 LENGTH = 100
 ANCHOR = 16
+#: A string of LENGTH bytes has so many bytes left or right of its anchor at least.
+SIDE = (LENGTH - ANCHOR) // 2
+#: Strings whose anchors are sought at once.
+BLOCK = 1 << 16
 #: Neighbourhoods that a task compares before it passes them on.
 HELD = 1_500_000
 SHARD_BYTES = 1 << 20
 BROADCAST_BYTES = 32 << 20
 STEP = 0x9E3779B97F4A7C15
 PLACE = np.dtype([("doc", "<i8"), ("start", "<i4"), ("end", "<i4")])
+#: ``left`` and ``right`` are short hashes of an anchor with SIDE bytes beside it.
+ROW = np.dtype([("anchor", "<i8"), ("content", "<i8"), ("doc", "<i8"), ("start", "<i4"), ("end", "<i4"), ("left", "<i4"), ("right", "<i4")])
 
 
 def anchor_hashes(data: np.ndarray) -> np.ndarray:
@@ -50,31 +58,59 @@ def anchor_hashes(data: np.ndarray) -> np.ndarray:
     return mix(words[:-8] * np.uint64(STEP) + mix(words[8:]))
 
 
-def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of a text's anchors, and the hashes at all positions."""
-    hashes = anchor_hashes(data)
-    found = []
-    for start in range(0, len(data) - LENGTH + 1, SLICE_BYTES // 2):
-        part = hashes[start : start + SLICE_BYTES // 2 + LENGTH - ANCHOR]
-        low = np.uint64(SLICE_BYTES - 1)
+def anchors(texts: Texts, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The strings in a slice of texts, by position, and their anchors."""
+    data, ends, strings, found = texts.data, texts.bounds[1:], [], []
+    low, windows = np.uint64(2 * BLOCK - 1), LENGTH - ANCHOR + 1
+    for start in range(0, len(data) - LENGTH + 1, BLOCK):
+        part = hashes[start : start + BLOCK + windows - 1]
         least, width = (part & ~low) | np.arange(len(part), dtype=np.uint64), 1
-        windows = LENGTH - ANCHOR + 1
         while width < windows:
             step = min(width, windows - width)
             least, width = np.minimum(least[:-step], least[step:]), width + step
-        at = (least & low).astype(np.int64) + start
-        found.append(at[runs(at)[:-1]])
-    return np.unique(np.concatenate(found)), hashes
-
-
-def neighbourhoods(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor hash, content hash, start and end of each neighbourhood."""
-    at, hashes = anchors(data)
-    start, end = np.maximum(at - (LENGTH - ANCHOR), 0), np.minimum(at + LENGTH, len(data))
+        inside = np.ones(len(least), bool)
+        near = ends[np.searchsorted(ends, start, "right") : np.searchsorted(ends, start + len(least) + LENGTH)] - start
+        for end in near.tolist():  # no string runs over a text's end
+            inside[max(end - LENGTH + 1, 0) : end] = False
+        strings.append(np.flatnonzero(inside) + start)
+        found.append((least[inside] & low).astype(np.int64) + start)
+    return np.concatenate(strings), np.concatenate(found)
+
+
+def neighbourhoods(texts: Texts, ids: np.ndarray) -> np.ndarray:
+    """The neighbourhoods in a slice of texts whose rows have the given ids."""
+    if len(texts.data) < LENGTH:
+        return np.zeros(0, ROW)
+    hashes = anchor_hashes(texts.data)
+    strings, at = anchors(texts, hashes)
+    bounds = runs(at)
+    at, start, end = at[bounds[:-1]], strings[bounds[:-1]], strings[bounds[1:] - 1] + LENGTH
+    row = np.searchsorted(texts.bounds, at, "right") - 1
     content = (end - start).astype(np.uint64) * np.uint64(3) + (at - start).astype(np.uint64) * np.uint64(1 << 20)
     for i in range(0, 2 * LENGTH - ANCHOR, ANCHOR):
         content = content * np.uint64(STEP) + hashes[np.minimum(start + i, end - ANCHOR)]
-    return hashes[at].view(np.int64), mix(content).view(np.int64), start, end
+    content = mix(content)
+    out = np.empty(len(at), ROW)
+    out["anchor"], out["content"], out["doc"] = hashes[at].view(np.int64), content.view(np.int64), ids[row]
+    out["start"], out["end"] = start - texts.bounds[row], end - texts.bounds[row]
+    for side, begin in (("left", at - SIDE), ("right", at)):
+        whole = (begin >= start) & (begin + SIDE + ANCHOR <= end)
+        begin = np.where(whole, begin, at)
+        value = np.zeros(len(at), np.uint64)
+        for i in (*range(0, SIDE, ANCHOR), SIDE):
+            value = value * np.uint64(STEP) + hashes[np.minimum(begin + i, len(hashes) - 1)]
+        out[side] = (np.where(whole, mix(value), content) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    return out
+
+
+def _shared(table: np.ndarray, side: str) -> np.ndarray:
+    """Whether another row has the same anchor and the same bytes on a side."""
+    order = np.lexsort([table[side], table["anchor"]])
+    anchor, value = table["anchor"][order], table[side][order]
+    same = (anchor[1:] == anchor[:-1]) & (value[1:] == value[:-1])
+    out = np.zeros(len(table), bool)
+    out[order[1:][same]] = out[order[:-1][same]] = True
+    return out
 
 
 def _first_of_equal(table: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,9 +122,6 @@ def _first_of_equal(table: np.ndarray, others: np.ndarray) -> tuple[np.ndarray,
     return table[new], np.concatenate([others, table[~new][["doc", "start", "end"]].astype(PLACE)])
 
 
-ROW = np.dtype([("anchor", "<i8"), ("content", "<i8"), ("doc", "<i8"), ("start", "<i4"), ("end", "<i4")])
-
-
 def _merge(places: np.ndarray) -> np.ndarray:
     """Places of each document without overlaps."""
     if not len(places):
@@ -134,13 +167,8 @@ def sent_neighbourhoods(docs: DataFrame) -> DataFrame:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for texts in text_slices(batch.column(1)):
-                for i in np.flatnonzero(np.diff(texts.bounds) >= LENGTH).tolist():
-                    anchor, content, start, end = neighbourhoods(texts.data[texts.bounds[i] : texts.bounds[i + 1]])
-                    own = np.empty(len(anchor), ROW)
-                    own["anchor"], own["content"], own["start"], own["end"] = anchor, content, start, end
-                    own["doc"] = ids[texts.first_row + i]
-                    parts.append(own)
-                    held += len(own)
+                parts.append(neighbourhoods(texts, ids[texts.first_row :]))
+                held += len(parts[-1])
                 if held > HELD:
                     yield from rows(*_settle(parts, others))
                     parts, held, others = [], 0, np.zeros(0, PLACE)
@@ -148,7 +176,7 @@ def sent_neighbourhoods(docs: DataFrame) -> DataFrame:
             yield from rows(*_settle(parts, others))
 
     some = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    return some.mapInArrow(run, "anchor long, content long, doc long, start int, end int, others binary")
+    return some.mapInArrow(run, "anchor long, content long, doc long, start int, end int, left int, right int, others binary")
 
 
 def _settle(parts: list[np.ndarray], others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -167,14 +195,13 @@ def compared_neighbourhoods(sent: DataFrame) -> DataFrame:
             for name, column in zip(ROW.names, batch.columns, strict=False):
                 own[name] = column.to_numpy()
             parts.append(own)
-            others += [np.frombuffer(x, PLACE) for x in batch.column(5).drop_null().to_pylist()]
+            others += [np.frombuffer(x, PLACE) for x in batch.column("others").drop_null().to_pylist()]
         if not parts:
             return
         table, others = _first_of_equal(np.concatenate(parts), np.concatenate(others))
         covered = _by_document(others)
         yield from covered.append_column("anchors", pa.nulls(len(covered), pa.binary())).to_batches(max_chunksize=20_000)
-        several = np.repeat(np.diff(runs(table["anchor"])) > 1, np.diff(runs(table["anchor"])))
-        table = table[several]
+        table = table[_shared(table, "left") | _shared(table, "right")]
         table = table[np.argsort(table["doc"], kind="stable")]
         bounds = runs(table["doc"])
         spans = np.stack([table["start"], table["end"]], 1).ravel()
@@ -219,9 +246,9 @@ def repeats_in_shard(docs: np.ndarray, starts: np.ndarray, contents: list[bytes]
     ends = np.cumsum([len(c) + 1 for c in contents]) - 1
     text[ends[:-1]], text[-1] = 1, 0
     order = suffix_array(text, breaks=1)
-    owner = np.searchsorted(ends, np.arange(len(text)))
+    owner = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=-1))
     left = ends[owner] - np.arange(len(text))
-    shared = np.minimum(permuted_prefixes(text, order, LENGTH), left)
+    shared = np.minimum(permuted_prefixes(text, order, left), left)
     whole = order[left[order] >= LENGTH]
     joined = np.zeros(len(whole), bool)
     joined[1:] = shared[whole[1:]] >= LENGTH

@@ -135,25 +135,32 @@ def _by_doubling(text: np.ndarray) -> np.ndarray:
         step *= 2
 
 
-def permuted_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
+def permuted_prefixes(text: np.ndarray, order: np.ndarray, most: np.ndarray) -> np.ndarray:
     """For each position the length that its suffix shares with the one before
-    it in order, up to ``most``.  Four symbols are compared at a time, then one."""
-    before = np.full(len(text), -1, np.int64)
+    it in order; ``most`` is the length after which no suffix counts as equal.
+
+    Where the symbols before two such suffixes are equal too, the length is one
+    less than at the position before.  Only the others are compared, four
+    symbols at a time and then one.
+    """
+    n = len(text)
+    before = np.full(n, -1, np.int64)
     before[order[1:]] = order[:-1]
-    shared = np.zeros(len(text), np.int64)
+    follows = np.zeros(n, bool)
+    follows[1:] = (before[1:] > 0) & (text[:-1] == text[before[1:] - 1]) & (most[:-1] > 0)
+    shared = np.zeros(n, np.int64)
     fours = text.astype(np.uint64)
     for step in (1, 2):
         fours = fours[:-step] | (fours[step:] << np.uint64(16 * step))
-    at = np.flatnonzero(before >= 0)
+    at = np.flatnonzero(~follows & (before >= 0))
     for symbols, width in ((fours, 4), (text, 1)):
         left = at
-        for step in range(0, most, width) if width > 1 else range(width * 3):
-            place = left + (step if width > 1 else shared[left])
-            other = before[left] + (step if width > 1 else shared[left])
-            inside = np.maximum(place, other) < len(symbols)
+        while len(left):
+            place, other = left + shared[left], before[left] + shared[left]
+            inside = (np.maximum(place, other) < len(symbols)) & (shared[left] < most[left])
             left, place, other = left[inside], place[inside], other[inside]
             left = left[symbols[place] == symbols[other]]
-            if not len(left):
-                break
             shared[left] += width
-    return np.minimum(shared, most)
+    shared = np.minimum(shared, most)
+    source = np.maximum.accumulate(np.where(follows, 0, np.arange(n)))
+    return np.maximum(shared[source] - (np.arange(n) - source), 0)

@@ -91,6 +91,21 @@ def test_suffix_arrays_match_sorting():
         assert suffixes.suffix_array(text).tolist() == sorted(range(len(text)), key=lambda i: text[i:].tolist())
 
 
+def test_permuted_prefixes_end_at_breaks():
+    rng = np.random.default_rng(2)
+    for _ in range(100):
+        text = np.concatenate([np.append(rng.integers(2, 5, rng.integers(1, 30)), 1) for _ in range(rng.integers(1, 7))])
+        text[-1] = 0
+        ends = np.flatnonzero(text < 2)
+        left = ends[np.searchsorted(ends, np.arange(len(text)))] - np.arange(len(text))
+        order = suffixes.suffix_array(text, breaks=1)
+        found = suffixes.permuted_prefixes(text, order, left)
+        part = lambda i: text[i : i + left[i]].tobytes()
+        width = text.itemsize
+        for a, b in zip(order[:-1], order[1:], strict=True):
+            assert found[b] == len(os.path.commonprefix([part(a), part(b)])) // width
+
+
 def test_tokens_round_trip_and_match_the_reference_encoder(docs, empty):
     import tiktoken
 
