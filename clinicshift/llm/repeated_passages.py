@@ -43,7 +43,6 @@ BLOCK = 1 << 16
 #: Neighbourhoods that a task compares before it passes them on.
 HELD = 1_500_000
 SHARD_BYTES = 1 << 20
-BROADCAST_BYTES = 32 << 20
 STEP = 0x9E3779B97F4A7C15
 PLACE = np.dtype([("doc", "<i8"), ("start", "<i4"), ("end", "<i4")])
 #: ``left`` and ``right`` are short hashes of an anchor with SIDE bytes beside it.
@@ -215,12 +214,11 @@ def compared_neighbourhoods(sent: DataFrame) -> DataFrame:
 
 
 def joined_texts(docs: DataFrame, places: DataFrame, how: str) -> DataFrame:
-    """Texts with the lists of places in them.  Few places are broadcast after
-    their size is measured; otherwise texts are shuffled by id."""
+    """Texts with the lists of places in them.  Both are shuffled by id at every
+    size, since the places grow with the texts."""
     lists = places.groupBy("doc_id").agg(*(F.collect_list(c).alias(c) for c in places.columns if c != "doc_id"))
-    size = places.agg(F.sum(sum((F.octet_length(c) for c in places.columns if c != "doc_id"), F.lit(64)))).first()[0] or 0
-    lists = lists.withColumnRenamed("doc_id", "__id")
-    return docs.select("doc_id", "text").join(F.broadcast(lists) if size < BROADCAST_BYTES else lists, F.col("doc_id") == F.col("__id"), how).drop("__id")
+    lists = lists.withColumnRenamed("doc_id", "__id").hint("merge")
+    return docs.select("doc_id", "text").join(lists, F.col("doc_id") == F.col("__id"), how).drop("__id")
 
 
 def fetched(docs: DataFrame, asked: DataFrame) -> DataFrame:
