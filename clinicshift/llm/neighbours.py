@@ -3,7 +3,9 @@
 A forest of random-projection trees is fitted on a bounded sample and holds
 every vector.  A query walks all trees through one shared priority queue, which
 always opens the branch nearest to the query in any tree, until it has reached
-enough leaves.  Their members are then ranked by the exact inner product.
+enough leaves.  Their members are then ranked by the exact inner product.  How
+many leaves are enough depends on the number of vectors and on how they lie, so
+it is measured: some queries are compared with the whole table first.
 
 Equal vectors are indexed once, with their smallest ids, so copies neither fill
 a leaf nor push other neighbours out.  Vectors that are null, zero, of another
@@ -29,8 +31,11 @@ from clinicshift.sinks.scratch import written
 SAMPLE = 20_000
 TREES = 10
 LEAF = 400
-#: Leaves that a query opens over all trees; raise it along with much larger tables, for the same recall.
+#: Leaves that a query opens over all trees at least.
 OPENED = 250
+#: Share of the true neighbours that the opened leaves must hold, and the queries on which it is measured.
+RECALL = 0.95
+MEASURED = 100
 
 
 @dataclass
@@ -128,6 +133,23 @@ def _members(forest: Forest, longest: float):
     return run
 
 
+def _margins(forest: Forest, queries: np.ndarray) -> np.ndarray:
+    return forest.margins(np.column_stack([queries, np.zeros(len(queries))]))
+
+
+def leaves_needed(forest: Forest, longest: float, queries: np.ndarray, near: list[np.ndarray], recall: float) -> int:
+    """Leaves that each query must open so that all of them together reach the
+    share ``recall`` of their true neighbours, the vectors in ``near``."""
+    places = []
+    for margins, own in zip(_margins(forest, queries), near, strict=True):
+        if len(own):
+            place = np.zeros((len(margins), 2**forest.depth), np.int64)
+            place[tuple(np.transpose(forest.search(margins, place.size)))] = np.arange(place.size)
+            places.append(place[np.arange(len(place)), forest.leaves(_lifted(own, longest))].min(1))
+    places = np.sort(np.concatenate(places)) if places else np.zeros(1, np.int64)
+    return int(places[int(np.ceil(recall * len(places))) - 1]) + 1
+
+
 def _probes(forest: Forest, opened: int):
     """Each batch of queries as one row for every leaf that any of them opens."""
 
@@ -136,7 +158,7 @@ def _probes(forest: Forest, opened: int):
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
                 keys, vectors = part.column(0).to_numpy(), _matrix(part.column(1))
-                margins = forest.margins(np.column_stack([vectors, np.zeros(len(vectors))]))
+                margins = _margins(forest, vectors)
                 wanted: dict[tuple[int, int], list[int]] = {}
                 for i in range(len(vectors)):
                     for leaf in forest.search(margins[i], opened):
@@ -216,7 +238,36 @@ def _rank(width: int, k: int):
     return run
 
 
-def nearest(vectors: DataFrame, k: int = 20, every: int = 20, opened: int = OPENED) -> DataFrame:
+def _compare(asked: np.ndarray, queries: np.ndarray, k: int):
+    """Exact inner products of a few queries with every vector."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = Best(k)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 512):
+                part = batch.slice(at, 512)
+                best.add(asked, queries, part.column(0).to_numpy(), _matrix(part.column(1)))
+        yield from best.rows()
+
+    return run
+
+
+def true_neighbours(index: DataFrame, keys: DataFrame, k: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The vectors of the queries ``keys``, and for each its ``k`` nearest others."""
+    some = index.join(F.broadcast(keys), "key", "left_semi").select("key", "embedding").toArrow()
+    if not len(some):
+        return np.zeros((0, 1)), []
+    asked, queries = some["key"].to_numpy(), _matrix(some["embedding"].combine_chunks())
+    found = index.select("key", "embedding").mapInArrow(_compare(asked, queries, k + 1), "asked long, key long, score double")
+    place = F.row_number().over(Window.partitionBy("asked").orderBy(F.desc("score"), "key"))
+    found = found.where("asked != key").withColumn("place", place).where(F.col("place") <= k).select("asked", "key")
+    near = index.select("key", "embedding").join(F.broadcast(found), "key").select("asked", "embedding").toArrow()
+    owner = near["asked"].to_numpy()
+    vectors = _matrix(near["embedding"].combine_chunks()) if len(near) else np.zeros((0, queries.shape[1]))
+    return queries, [vectors[owner == key] for key in asked]
+
+
+def nearest(vectors: DataFrame, k: int = 20, every: int = 20, recall: float = RECALL) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score``: the ``k`` nearest found
     for each vector whose id is divisible by ``every``, itself excluded."""
     own = usable(vectors)
@@ -234,6 +285,10 @@ def nearest(vectors: DataFrame, k: int = 20, every: int = 20, opened: int = OPEN
     sample = index.where(share).select("embedding").limit(2 * SAMPLE).toArrow().column("embedding").combine_chunks()
     sample = _matrix(sample) if len(sample) else np.zeros((1, width))
     forest = fit_forest(_lifted(sample, longest), rows)
+    opened = OPENED
+    if len(forest.cuts) * 2**forest.depth > OPENED:
+        measured = queries.select("key").distinct().orderBy(F.xxhash64("key"), "key").limit(MEASURED)
+        opened = max(OPENED, leaves_needed(forest, longest, *true_neighbours(index, measured, k), recall))
 
     members = index.select("key", "embedding").mapInArrow(_members(forest, longest), BLOCK)
     asked = index.join(queries.select("key").distinct(), "key", "left_semi").select("key", "embedding")

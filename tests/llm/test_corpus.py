@@ -222,6 +222,17 @@ def test_neighbours_match_brute_force(spark):
     assert neighbours.nearest(frame.limit(0)).collect() == []
 
 
+def test_neighbours_are_found_among_many_leaves(spark, monkeypatch):
+    # Leaves of four vectors give a small table as many leaves as a large one has.
+    fit = neighbours.fit_forest
+    monkeypatch.setattr(neighbours, "fit_forest", lambda sample, rows: fit(sample, rows, leaf=4))
+    vectors = np.random.default_rng(7).normal(size=(4000, 32))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in neighbours.nearest(frame, k=10, every=25).collect()}
+    true = {(q, int(i)) for q in range(0, 4000, 25) for i in [i for i in np.argsort(-(vectors @ vectors[q]))[:11] if i != q][:10]}
+    assert len(found & true) >= 0.9 * len(true)
+
+
 def test_archives_hold_each_payload_once(spark, scratch):
     html = ["<p>a</p>", "<p>b</p>", "<p>a</p>", None, "", "WARC/1.1\r\n\r\nContent-Length: 9\n", "<p>a</p>"]
     pages = spark.createDataFrame([(i, f"http://x/{i}", h) for i, h in enumerate(html)], "page_id long, url string, html string")
