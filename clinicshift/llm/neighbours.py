@@ -133,15 +133,19 @@ def _members(forest: Forest, longest: float):
     return run
 
 
-def _margins(forest: Forest, queries: np.ndarray) -> np.ndarray:
-    return forest.margins(np.column_stack([queries, np.zeros(len(queries))]))
+def _margins(forest: Forest, longest: float, queries: np.ndarray) -> np.ndarray:
+    """The margins of queries, drawn out to the length that all lifted vectors
+    have: a query's own length changes no ranking, but would its side of a cut."""
+    ways = queries / np.abs(queries).max(1, keepdims=True)
+    ways *= longest / np.linalg.norm(ways, axis=1, keepdims=True)
+    return forest.margins(np.column_stack([ways, np.zeros(len(ways))]))
 
 
 def leaves_needed(forest: Forest, longest: float, queries: np.ndarray, near: list[np.ndarray], recall: float) -> int:
     """Leaves that each query must open so that all of them together reach the
     share ``recall`` of their true neighbours, the vectors in ``near``."""
     places = []
-    for margins, own in zip(_margins(forest, queries), near, strict=True):
+    for margins, own in zip(_margins(forest, longest, queries), near, strict=True):
         if len(own):
             place = np.zeros((len(margins), 2**forest.depth), np.int64)
             place[tuple(np.transpose(forest.search(margins, place.size)))] = np.arange(place.size)
@@ -150,7 +154,7 @@ def leaves_needed(forest: Forest, longest: float, queries: np.ndarray, near: lis
     return int(places[int(np.ceil(recall * len(places))) - 1]) + 1
 
 
-def _probes(forest: Forest, opened: int):
+def _probes(forest: Forest, longest: float, opened: int):
     """Each batch of queries as one row for every leaf that any of them opens."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +162,7 @@ def _probes(forest: Forest, opened: int):
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
                 keys, vectors = part.column(0).to_numpy(), _matrix(part.column(1))
-                margins = _margins(forest, vectors)
+                margins = _margins(forest, longest, vectors)
                 wanted: dict[tuple[int, int], list[int]] = {}
                 for i in range(len(vectors)):
                     for leaf in forest.search(margins[i], opened):
@@ -292,7 +296,7 @@ def nearest(vectors: DataFrame, k: int = 20, every: int = 20, recall: float = RE
 
     members = index.select("key", "embedding").mapInArrow(_members(forest, longest), BLOCK)
     asked = index.join(queries.select("key").distinct(), "key", "left_semi").select("key", "embedding")
-    met = members.unionByName(asked.mapInArrow(_probes(forest, opened), BLOCK)).repartition("tree", "leaf").sortWithinPartitions("tree", "leaf", "asks")
+    met = members.unionByName(asked.mapInArrow(_probes(forest, longest, opened), BLOCK)).repartition("tree", "leaf").sortWithinPartitions("tree", "leaf", "asks")
     found = met.mapInArrow(_rank(width, k + 1), "asked long, found long, score double").groupBy("asked", "found").agg(F.max("score").alias("score"))
 
     order = lambda by, key: F.row_number().over(Window.partitionBy(by).orderBy(F.desc("score"), key))

@@ -233,6 +233,16 @@ def test_neighbours_are_found_among_many_leaves(spark, monkeypatch):
     assert len(found & true) >= 0.9 * len(true)
 
 
+def test_length_of_a_query_does_not_change_its_leaves():
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(3000, 16)) * rng.lognormal(0, 0.5, size=(3000, 1))
+    longest = float(np.linalg.norm(vectors, axis=1).max())
+    forest = neighbours.fit_forest(neighbours._lifted(vectors, longest), 3000, leaf=10)
+    near = [vectors[np.argsort(-(vectors @ q))[:10]] for q in vectors[:50]]
+    needed = [neighbours.leaves_needed(forest, longest, vectors[:50] * scale, near, 0.9) for scale in (1, 0.25, 0.01)]
+    assert len(set(needed)) == 1
+
+
 def test_archives_hold_each_payload_once(spark, scratch):
     html = ["<p>a</p>", "<p>b</p>", "<p>a</p>", None, "", "WARC/1.1\r\n\r\nContent-Length: 9\n", "<p>a</p>"]
     pages = spark.createDataFrame([(i, f"http://x/{i}", h) for i, h in enumerate(html)], "page_id long, url string, html string")
