@@ -8,7 +8,8 @@ many different documents are boilerplate, and their lines are dropped.
 
 A line also recurs when its whole document was copied.  Such copies are left
 to near-duplicate removal: a template counts as boilerplate only if the rest of
-the documents that hold it differs too.
+the documents that hold it differs too.  A group of copies counts about once,
+however large it is, so it neither makes a line boilerplate nor shields one.
 
 Null texts count as empty.  Rows are told apart by id and text, so null and
 repeated ids are fine; rows that repeat exactly lose the same lines.
@@ -17,6 +18,7 @@ repeated ids are fine; rows that repeat exactly lose the same lines.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +32,11 @@ from clinicshift.sinks.scratch import written
 LEADING = 3
 FIELDS = 4
 MIN_TOKENS = 3
-#: Documents that must share a template, and the share of them with different surroundings.
+#: Documents with different surroundings that must share a template.
 MIN_DOCUMENTS = 10
+#: Signs of 16 bits that describe a line's surroundings.
+SIGNS = 4
+#: Share of surroundings that must still differ when the last two signs are compared too: of near copies, few do.
 MIN_DIFFERENT = 0.5
 
 DIGIT = np.zeros(256, np.uint8)
@@ -42,6 +47,25 @@ STEP = np.uint64(0x9E3779B97F4A7C15)
 REPEATED = 0
 
 
+def surroundings(pairs: np.ndarray, first: np.ndarray, rows: np.ndarray, documents: int) -> np.ndarray:
+    """Per line, the signs of the rest of its document: each is the least word
+    pair outside the line in an order of its own, so an edit changes few of them."""
+    around = np.zeros(len(first), np.uint64)
+    for sign in range(SIGNS):
+        least = np.minimum.reduceat(mix(pairs + np.uint64(sign + 1)), first)
+        order = np.lexsort([least, rows])
+        order = order[np.concatenate([[True], (np.diff(rows[order]) != 0) | (least[order][1:] != least[order][:-1])])]
+        lead = runs(rows[order])[:-1]
+        smallest = np.full(documents, np.uint64(2**64 - 1))
+        second = smallest.copy()
+        smallest[rows[order[lead]]] = least[order[lead]]
+        more = lead[np.append(lead[1:], len(order)) - lead > 1] + 1
+        second[rows[order[more]]] = least[order[more]]
+        outside = np.where(least == smallest[rows], second[rows], smallest[rows])
+        around = (around << np.uint64(16)) | (outside & np.uint64(0xFFFF))
+    return around
+
+
 def line_templates(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Row, line number, template and surroundings, one entry for each place
     at which a line may have its variable field."""
@@ -68,18 +92,7 @@ def line_templates(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     terms = mix(tokens + (place + 1).astype(np.uint64) * STEP)
     whole = np.add.reduceat(terms, first) + size.astype(np.uint64) * VARIABLE
 
-    # The least word pair of the document outside this line stands for its surroundings.
-    least = np.minimum.reduceat(pairs, first)
-    order = np.lexsort([least, rows])
-    order = order[np.concatenate([[True], (np.diff(rows[order]) != 0) | (least[order][1:] != least[order][:-1])])]
-    lead = runs(rows[order])[:-1]
-    smallest = np.full(len(texts), np.uint64(2**64 - 1))
-    second = smallest.copy()
-    smallest[rows[order[lead]]] = least[order[lead]]
-    more = lead[np.append(lead[1:], len(order)) - lead > 1] + 1
-    second[rows[order[more]]] = least[order[more]]
-    around = np.where(least == smallest[rows], second[rows], smallest[rows])
-
+    around = surroundings(pairs, first, rows, len(texts))
     found = []
     for j in range(FIELDS):
         own = field == j
@@ -115,11 +128,23 @@ def parsed_lines(docs: DataFrame) -> DataFrame:
 
 
 def recurring_templates(lines: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """Templates of lines that stand in many documents with different surroundings."""
+    """Templates of lines that stand in many documents with different surroundings.
+
+    Surroundings that agree in two signs are merged, one pair of signs after the
+    other, and the most frequent of them stands for all.  Copies with edits soon
+    fall together that way, while unrelated documents stay apart, even if they
+    have one sign in common through another recurring line."""
     places = lines.select(F.inline(F.arrays_zip("template", "around"))).where(F.col("around") != REPEATED)
-    surroundings = places.groupBy("template", "around").agg(F.count(F.lit(1)).alias("n"))
-    found = surroundings.groupBy("template").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("different"))
-    return found.where((F.col("different") >= min_documents) & (F.col("different") >= MIN_DIFFERENT * F.col("n"))).select("template")
+    several = places.groupBy("template", "around").agg(F.count(F.lit(1)).alias("n")).groupBy("template").count()
+    several = written(several.where(F.col("count") >= min_documents).select("template"), "shared-templates")
+    places = places.join(broadcast_if_small(several, 16 << 20) or several, "template", "left_semi")
+    merged = places.groupBy("template", "around").agg(F.count(F.lit(1)).alias("n"))
+    weight = F.least("n", F.lit(2**30)) * 2**32 + F.pmod(F.xxhash64("around"), F.lit(2**32))
+    for a, b in combinations(range(SIGNS), 2):
+        bits = np.uint64(0xFFFF << 16 * a | 0xFFFF << 16 * b).astype(np.int64)
+        merged = merged.groupBy("template", F.col("around").bitwiseAND(int(bits)).alias("signs")).agg(F.max_by("around", weight).alias("around"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("before"))
+    found = merged.groupBy("template").agg(F.count(F.lit(1)).alias("different"), F.sum("before").alias("before"))
+    return found.where((F.col("different") >= min_documents) & (F.col("different") >= MIN_DIFFERENT * F.col("before"))).select("template")
 
 
 def drop_recurring(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:

@@ -205,6 +205,23 @@ def test_recurring_lines_go_and_copies_stay(spark, empty):
     assert line_templates.drop_recurring(empty).collect() == []
 
 
+def test_copies_neither_shield_a_recurring_line_nor_make_one(spark):
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    line = lambda n=12: " ".join(word() for _ in range(n))
+    common = "subscribe to our weekly letter"
+    rows = [(i, f"{line()}\n{common}\n{line()}", None, None) for i in range(24)]
+    rows += [(100 + i, rows[0][1], None, None) for i in range(25)]
+    family = [line(20) for _ in range(5)]
+    for i in range(1500):
+        words = "\n".join(family).split(" ")
+        words[rng.randrange(len(words))] = word()
+        rows.append((1000 + i, " ".join(words), None, None))
+    found = {r.doc_id: r for r in line_templates.drop_recurring(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(found[i].lines_dropped == 1 and common not in found[i].text for i, *_ in rows[:49])
+    assert all(found[i].text == text for i, text, *_ in rows[49:])
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(300, 8)).astype(np.float32)
