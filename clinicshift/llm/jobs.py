@@ -11,7 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicshift.llm import byte_bpe, language_model, line_templates, mixing, near_duplicates as duplicates, neighbours, quality_model, quality_rules, repeated_passages as passages, warc
+from clinicshift.llm import byte_bpe, clustering, language_model, line_templates, mixing, near_duplicates as duplicates, neighbours, quality_model, quality_rules, repeated_passages as passages, sharding, warc
 from clinicshift.operators.sizing import broadcast_if_small
 from clinicshift.sinks.scratch import fresh_folder, written
 
@@ -82,6 +82,18 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     return passages.digests(passages.remove_repeats(table(spark, root, "documents")))
 
 
+def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's shard, of 16 with nearly equal bytes, and slot."""
+    shards = sharding.assign_shards(table(spark, root, "documents"))
+    growth = F.lit(None).cast("int").alias("grown_shard")
+    return shards.select("doc_id", F.col("bytes").alias("size"), "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", growth, "tokens")
+
+
+def clustered_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Embeddings dealt to 16 clusters around centroids."""
+    return clustering.cluster(table(spark, root, "embeddings"))
+
+
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` except those whose id is in ``ids``."""
     ids = written(ids.select(F.col("doc_id").alias("__id")), "left-out")
