@@ -4,26 +4,33 @@ Every check returns ``entity, clinic_id, record_id, code`` where ``record_id``
 is the offending row's own ``id``.  Findings only report; they never change or
 remove data, and a row may be reported by several checks.
 
-Blank IDs are a plain filter.  The other checks first find the bad keys with a
-partial aggregate, in which repeated rows and hot keys collapse, and then mark
-the rows that carry them.  The bad keys are usually few, so adaptive execution
-broadcasts them after it has seen their size, and splits hot keys where it
-can't.
+Checks run in two steps.  First the bad keys of all checks are found with
+partial aggregates, in which repeated rows and hot keys collapse, and written:
+identifiers that repeat, and references without a parent.  They are usually few.
+Their size is then measured, and up to a limit they are broadcast, so that rows
+are marked while they are scanned and only marked rows leave their task.  Beyond
+the limit the rows are joined to their keys by a shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicshift.functions.keys import is_blank
+from clinicshift.operators.sizing import DEFAULT_BROADCAST_LIMIT, estimated_bytes
+from clinicshift.sinks.scratch import written
 
 MISSING_ID = "missing_id"
 DUPLICATE_ID = "duplicate_id"
+REASONS = "reasons"
 
 # Foreign keys checked for orphans: (child entity, key column, parent entity).
+# Parents come before their children in the order in which tables are published.
 FOREIGN_KEYS = (
     ("pets", "client_id", "clients"),
     ("invoices", "client_id", "clients"),
@@ -31,43 +38,112 @@ FOREIGN_KEYS = (
 )
 
 
-def _finding(rows: DataFrame, entity: str, code: str) -> DataFrame:
-    return rows.select(F.lit(entity).alias("entity"), "clinic_id", F.col("id").alias("record_id"), F.lit(code).alias("code"))
+def unresolved(foreign_key: str) -> str:
+    """The code of rows whose ``foreign_key`` has no parent."""
+    return f"unresolved_{foreign_key}"
+
+
+def repeated_ids(frame: DataFrame, entity: str) -> DataFrame:
+    """Identifiers of two or more rows, across all clinics."""
+    counts = frame.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("key")).agg(F.count(F.lit(1)).alias("n"))
+    return counts.where("n > 1").select(
+        F.lit(entity).alias("entity"), F.lit(DUPLICATE_ID).alias("code"), F.lit(None).cast("string").alias("clinic"), "key"
+    )
+
+
+def unresolved_references(children: DataFrame, parents: DataFrame, foreign_key: str, entity: str) -> DataFrame:
+    """References that match no parent ``id`` in the same clinic."""
+    keys = children.select(F.col("clinic_id").alias("clinic"), F.col(foreign_key).alias("key")).where("clinic IS NOT NULL AND key IS NOT NULL")
+    known = parents.select(F.col("clinic_id").alias("clinic"), F.col("id").alias("key"))
+    orphans = keys.distinct().join(known, ["clinic", "key"], "left_anti")
+    return orphans.select(F.lit(entity).alias("entity"), F.lit(unresolved(foreign_key)).alias("code"), "clinic", "key")
+
+
+def mark(frame: DataFrame, keys: DataFrame, on: Column, flag: str, small: bool) -> DataFrame:
+    """``frame`` plus ``flag``, true for rows that match one of the distinct
+    ``keys`` (null for others).  ``small`` keys are broadcast."""
+    keys = keys.withColumn(flag, F.lit(True))
+    return frame.join(F.broadcast(keys) if small else keys, on, "left")
+
+
+@dataclass(frozen=True)
+class BadKeys:
+    """Keys whose rows fail a check (``entity, code, clinic, key``), and whether
+    they are few enough to be sent to every task."""
+
+    keys: DataFrame
+    small: bool
+
+    @classmethod
+    def write(cls, found: Iterable[DataFrame], broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> BadKeys:
+        keys = written(reduce(DataFrame.unionByName, found), "bad-keys")
+        return cls(keys, estimated_bytes(keys) <= broadcast_limit)
+
+    def of(self, entity: str, code: str) -> DataFrame:
+        return self.keys.where((F.col("entity") == entity) & (F.col("code") == code)).select(
+            F.col("clinic").alias("_clinic"), F.col("key").alias("_key")
+        )
+
+
+def bad_keys(tables: dict[str, DataFrame], broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> BadKeys:
+    """The bad keys of a whole batch, found and written in one job."""
+    found = [repeated_ids(frame, entity) for entity, frame in tables.items()]
+    found += [unresolved_references(tables[child], tables[parent], key, child) for child, key, parent in FOREIGN_KEYS]
+    return BadKeys.write(found, broadcast_limit)
+
+
+def with_reasons(
+    frame: DataFrame, entity: str, bad: BadKeys, ids: bool = True, foreign_keys: Iterable[str] | None = None
+) -> DataFrame:
+    """``frame`` plus ``reasons``, the codes of all checks that the row fails:
+    of its own identifier if ``ids``, and of the entity's foreign keys."""
+    columns = frame.columns
+    if foreign_keys is None:
+        foreign_keys = [key for child, key, _ in FOREIGN_KEYS if child == entity]
+    reasons = []
+    if ids:
+        frame = mark(frame, bad.of(entity, DUPLICATE_ID).drop("_clinic"), F.col("id") == F.col("_key"), "_repeated", bad.small).drop("_key")
+        reasons += [F.when(is_blank(F.col("id")), MISSING_ID), F.when(F.col("_repeated"), DUPLICATE_ID)]
+    for key in foreign_keys:
+        flag, code = f"_without_{key}", unresolved(key)
+        same = (F.col(key) == F.col("_key")) & (F.col("clinic_id") == F.col("_clinic"))
+        frame = mark(frame, bad.of(entity, code), same, flag, bad.small).drop("_key", "_clinic")
+        reasons.append(F.when(F.col(flag) | F.col(key).isNull() | F.col("clinic_id").isNull(), code))
+    return frame.select(*columns, F.array_compact(F.array(*reasons)).alias(REASONS))
+
+
+def _reported(marked: DataFrame, entity: str) -> DataFrame:
+    failing = marked.where(F.size(REASONS) > 0)
+    return failing.select(F.lit(entity).alias("entity"), "clinic_id", F.col("id").alias("record_id"), F.explode(REASONS).alias("code"))
 
 
 def missing_ids(frame: DataFrame, entity: str) -> DataFrame:
     """Rows whose ``id`` is null or blank (spaces trimmed, tabs kept)."""
-    return _finding(frame.where(is_blank(F.col("id"))), entity, MISSING_ID)
+    rows = frame.where(is_blank(F.col("id")))
+    return rows.select(F.lit(entity).alias("entity"), "clinic_id", F.col("id").alias("record_id"), F.lit(MISSING_ID).alias("code"))
 
 
-def duplicate_ids(frame: DataFrame, entity: str) -> DataFrame:
+def duplicate_ids(frame: DataFrame, entity: str, bad: BadKeys | None = None) -> DataFrame:
     """One finding for every row whose ``id`` occurs in two or more rows of
     the entity, across all clinics; null IDs are never duplicates."""
-    counts = frame.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("_id")).agg(F.count(F.lit(1)).alias("_n"))
-    repeated = counts.where(F.col("_n") > 1).select("_id")
-    return _finding(frame.join(repeated, F.col("id") == F.col("_id"), "left_semi"), entity, DUPLICATE_ID)
+    bad = bad or BadKeys.write([repeated_ids(frame, entity)])
+    return _reported(with_reasons(frame, entity, bad, foreign_keys=()), entity).where(F.col("code") == DUPLICATE_ID)
 
 
-def orphan_references(children: DataFrame, parents: DataFrame, foreign_key: str, entity: str) -> DataFrame:
+def orphan_references(
+    children: DataFrame, parents: DataFrame, foreign_key: str, entity: str, bad: BadKeys | None = None
+) -> DataFrame:
     """Children whose ``foreign_key`` matches no parent ``id`` in the same
     clinic; a null key is an orphan."""
-    complete = F.col(foreign_key).isNotNull() & F.col("clinic_id").isNotNull()
-    code = f"unresolved_{foreign_key}"
-    keyed = children.where(complete)
-    keys = keyed.select(F.col(foreign_key).alias("_key"), F.col("clinic_id").alias("_clinic")).distinct()
-    known = parents.select(F.col("id").alias("_p_id"), F.col("clinic_id").alias("_p_clinic"))
-    unresolved = keys.join(known, (F.col("_key") == F.col("_p_id")) & (F.col("_clinic") == F.col("_p_clinic")), "left_anti")
-    carried = (F.col(foreign_key) == F.col("_key")) & (F.col("clinic_id") == F.col("_clinic"))
-    found = _finding(keyed.join(unresolved, carried, "left_semi"), entity, code)
-    return found.unionByName(_finding(children.where(~complete), entity, code))
-
-
-def batch_findings(tables: dict[str, DataFrame]) -> DataFrame:
+    bad = bad or BadKeys.write([unresolved_references(children, parents, foreign_key, entity)])
+    return _reported(with_reasons(children, entity, bad, ids=False, foreign_keys=(foreign_key,)), entity)
+
+
+def batch_findings(tables: dict[str, DataFrame], broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """Union of the eleven checks: duplicate and missing IDs of the four
     entities plus the three foreign-key checks, one row per finding."""
-    checks = [check(frame, entity) for entity, frame in tables.items() for check in (missing_ids, duplicate_ids)]
-    checks += [orphan_references(tables[child], tables[parent], key, child) for child, key, parent in FOREIGN_KEYS]
-    return reduce(DataFrame.unionByName, checks)
+    bad = bad_keys(tables, broadcast_limit)
+    return reduce(DataFrame.unionByName, [_reported(with_reasons(frame, entity, bad), entity) for entity, frame in tables.items()])
 
 
 def findings_summary(tables: dict[str, DataFrame]) -> DataFrame:

@@ -11,10 +11,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinicshift.operators.findings import bad_keys
 from clinicshift.plans.batch import migrate
 from clinicshift.plans.migration import migrate_invoices
-from clinicshift.plans.sql_text import BATCH_CTES
+from clinicshift.plans.sql_text import ALL_FINDINGS, BATCH_CTES
 from clinicshift.sinks import publish as pub
+from clinicshift.sinks.quarantine import publish_consistent
 from clinicshift.sinks.scratch import fresh_folder
 
 
@@ -91,6 +93,18 @@ def published_readback_check(
     return reduce(DataFrame.unionByName, parts)
 
 
+def publish_with_quarantine(
+    spark: SparkSession, root: str, out_root: str | None = None, quarantine: str | None = None, source: str = "vet_system_one"
+) -> DataFrame:
+    """Publish the migrated rows that pass every check and whose references are
+    published too, and set the others aside with their reasons; returns the rows
+    published and held back per entity and clinic."""
+    batch = migrate(spark, root, source)
+    out_root = out_root or fresh_folder(spark, "consistent")
+    quarantine = quarantine or fresh_folder(spark, "quarantine")
+    return publish_consistent(batch.tables(), bad_keys(batch.key_tables()), out_root, quarantine)
+
+
 def audit_export(
     spark: SparkSession,
     root: str,
@@ -125,3 +139,24 @@ _READBACK = " UNION ALL ".join(
 )
 PUBLISHED_READBACK_SQL = f"WITH {BATCH_CTES} {_READBACK}"
 AUDIT_SNAPSHOT_SQL = f"WITH {BATCH_CTES} SELECT * FROM t_invoices"
+
+# A row is known by its entity, clinic and ID: rows that share an ID are all invalid.
+CONSISTENT_ROWS_SQL = f"""WITH {BATCH_CTES}, bad AS (SELECT DISTINCT entity, clinic_id, record_id AS id FROM ({ALL_FINDINGS})),
+rows_of AS (
+  SELECT 'clients' AS entity, clinic_id, id, NULL AS parent, NULL AS parent_id FROM t_clients
+  UNION ALL SELECT 'pets', clinic_id, id, 'clients', client_id FROM t_pets
+  UNION ALL SELECT 'invoices', clinic_id, id, 'clients', client_id FROM t_invoices
+  UNION ALL SELECT 'payments', clinic_id, id, 'invoices', invoice_id FROM t_payments),
+judged AS (SELECT r.*, b.id IS NOT NULL AS invalid FROM rows_of r LEFT JOIN bad b USING (entity, clinic_id, id)),
+held_clients AS (SELECT DISTINCT clinic_id, id FROM judged WHERE entity = 'clients' AND invalid),
+held_invoices AS (
+  SELECT DISTINCT clinic_id, id FROM judged WHERE entity = 'invoices'
+    AND (invalid OR (clinic_id, parent_id) IN (SELECT (clinic_id, id) FROM held_clients))),
+states AS (
+  SELECT entity, clinic_id, invalid, NOT invalid AND (
+      (parent = 'clients' AND EXISTS (SELECT 1 FROM held_clients h WHERE h.clinic_id = j.clinic_id AND h.id = j.parent_id))
+   OR (parent = 'invoices' AND EXISTS (SELECT 1 FROM held_invoices h WHERE h.clinic_id = j.clinic_id AND h.id = j.parent_id))) IS TRUE AS waits
+  FROM judged j)
+SELECT entity, clinic_id, count(*) AS migrated_rows, count(*) FILTER (NOT invalid AND NOT waits) AS published_rows,
+       count(*) FILTER (invalid) AS invalid_rows, count(*) FILTER (waits) AS dependent_rows
+FROM states GROUP BY entity, clinic_id"""

@@ -21,17 +21,17 @@ def missing_ids(spark: SparkSession, root: str, source: str = "vet_system_one")
 def duplicate_ids(spark: SparkSession, root: str, source: str = "vet_system_one") -> DataFrame:
     """Rows of the four target tables whose ID repeats within the entity."""
     tables = migrate(spark, root, source).key_tables()
-    return reduce(DataFrame.unionByName, [fnd.duplicate_ids(frame, entity) for entity, frame in tables.items()])
+    bad = fnd.BadKeys.write([fnd.repeated_ids(frame, entity) for entity, frame in tables.items()])
+    return reduce(DataFrame.unionByName, [fnd.duplicate_ids(frame, entity, bad) for entity, frame in tables.items()])
 
 
 def orphan_references(spark: SparkSession, root: str, source: str = "vet_system_one") -> DataFrame:
     """Pets and invoices without their client, payments without their
     invoice, in the same clinic."""
     tables = migrate(spark, root, source).key_tables()
-    return reduce(
-        DataFrame.unionByName,
-        [fnd.orphan_references(tables[child], tables[parent], key, child) for child, key, parent in fnd.FOREIGN_KEYS],
-    )
+    checks = [(tables[child], tables[parent], key, child) for child, key, parent in fnd.FOREIGN_KEYS]
+    bad = fnd.BadKeys.write([fnd.unresolved_references(*check) for check in checks])
+    return reduce(DataFrame.unionByName, [fnd.orphan_references(*check, bad) for check in checks])
 
 
 def batch_findings(spark: SparkSession, root: str, source: str = "vet_system_one") -> DataFrame:
