@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # Unicode White_Space property, as Java regular expressions know it.
 _EDGE_WHITESPACE = r"^\p{IsWhite_Space}|\p{IsWhite_Space}$"
+_WHITESPACE_AROUND = r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
 
 
 def is_blank(value: Column) -> Column:
@@ -17,3 +18,8 @@ def is_blank(value: Column) -> Column:
 def has_edge_whitespace(value: Column) -> Column:
     """Empty, or starting or ending with a Unicode white-space character."""
     return (value == F.lit("")) | value.rlike(_EDGE_WHITESPACE)
+
+
+def folded_key(value: Column) -> Column:
+    """The key without Unicode white space at either end, in lower case."""
+    return F.lower(F.regexp_replace(value, _WHITESPACE_AROUND, ""))

@@ -58,10 +58,11 @@ def map_payments(payments: DataFrame, source: str) -> DataFrame:
     )
 
 
-def to_target_invoices(enriched: DataFrame, source: str | None = None) -> DataFrame:
+def to_target_invoices(enriched: DataFrame, source: str | None = None, *extra: str) -> DataFrame:
     """Enriched invoice input (with ``vet_name``) to target invoices.  With
     ``source`` None the source name is taken from each row's ``source``
-    column, so feeds of several systems can be mapped in one pass."""
+    column, so feeds of several systems can be mapped in one pass.  Columns
+    named in ``extra`` are kept behind the target's own."""
     if source is None:
         source_value = F.col("source")
     else:
@@ -75,6 +76,7 @@ def to_target_invoices(enriched: DataFrame, source: str | None = None) -> DataFr
         "vet_name",
         _amount(),
         "invoice_date",
+        *extra,
     )
 
 

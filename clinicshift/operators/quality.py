@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicshift.functions.keys import has_edge_whitespace
+from clinicshift.functions.keys import folded_key, has_edge_whitespace
 from clinicshift.sources.schemas import INVOICE_COLUMNS
 
 MAX_CLINICS = 200
@@ -152,9 +152,9 @@ def orphan_causes(
     refs = children.groupBy("clinic_id", F.col(child_key).alias("_key")).agg(F.count(F.lit(1)).alias("_rows"))
     exact = parents.select("clinic_id", F.col(parent_key).alias("_key")).distinct()
     orphans = refs.join(exact, ["clinic_id", "_key"], "left_anti")
-    folded = F.lower(F.trim(F.col("_key")))
+    folded = folded_key(F.col("_key"))
     near = (
-        parents.select("clinic_id", F.lower(F.trim(F.col(parent_key))).alias("_folded"))
+        parents.select("clinic_id", folded_key(F.col(parent_key)).alias("_folded"))
         .distinct()
         .withColumn("_near", F.lit(True))
     )

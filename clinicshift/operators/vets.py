@@ -41,6 +41,14 @@ def latest_active(vets: DataFrame) -> DataFrame:
     return latest_versions(vets).where(F.col("active")).select("vet_id", F.col("name").alias("vet_name"))
 
 
+def name_changes(earlier: DataFrame, current: DataFrame) -> DataFrame:
+    """``vet_id, old_name, new_name`` of vets whose attached name differs
+    between two states of the directory; null where no name is attached."""
+    old = latest_active(earlier).withColumnRenamed("vet_name", "old_name")
+    new = latest_active(current).withColumnRenamed("vet_name", "new_name")
+    return old.join(new, "vet_id", "full_outer").where(~F.col("old_name").eqNullSafe(F.col("new_name")))
+
+
 def history_anomalies(vets: DataFrame) -> DataFrame:
     """Per vet: ``versions``; ``top_tie`` when several versions share the
     greatest ``(updated_at, revision)``; ``retired`` when some version is

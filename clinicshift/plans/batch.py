@@ -75,11 +75,24 @@ def migrate(
         feed = load_feed(spark, root, source)
     if transform_invoices is not None:
         feed = transform_invoices(feed)
-    vets = load_export(spark, root, "vets")
+    exports = {name: load_export(spark, root, name) for name in ("owners", "pets", "payments", "vets")}
+    return map_batch(exports, feed, source, broadcast_limit, salts)
+
+
+def map_batch(
+    exports: dict[str, DataFrame],
+    feed: DataFrame,
+    source: str,
+    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
+    salts: int = DEFAULT_SALTS,
+) -> MigrationBatch:
+    """The batch of one source from the exports ``owners``, ``pets``,
+    ``payments`` and ``vets`` and its normalised invoice input."""
+    vets = exports["vets"]
     return MigrationBatch(
-        clients=map_clients(load_export(spark, root, "owners"), source),
-        pets=map_pets(load_export(spark, root, "pets"), source),
-        payments=map_payments(load_export(spark, root, "payments"), source),
+        clients=map_clients(exports["owners"], source),
+        pets=map_pets(exports["pets"], source),
+        payments=map_payments(exports["payments"], source),
         invoice_keys=to_target_invoices(feed.withColumn("vet_name", F.lit(None).cast("string")), source),
         build_invoices=lambda: map_invoices(feed, vets, source, broadcast_limit, salts),
     )

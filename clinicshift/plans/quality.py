@@ -10,7 +10,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 from clinicshift import SOURCES
 from clinicshift.operators import quality as q
 from clinicshift.operators import vets as v
-from clinicshift.plans.sql_text import FEED_SELECT, VET_TOP_CTE
+from clinicshift.plans.sql_text import FEED_SELECT, VET_TOP_CTE, folded_key
 from clinicshift.sources.contract import schema_problems
 from clinicshift.sources.exports import export_path, file_schema, load_export, staged_scan
 from clinicshift.sources.feeds import load_archive, load_feed
@@ -172,7 +172,7 @@ def _orphan_causes_sql(child: str) -> str:
   WHERE NOT EXISTS (SELECT 1 FROM owners o WHERE o.clinic_id = c.clinic_id AND o.client_id = c.client_id))
 SELECT clinic_id,
        CASE WHEN EXISTS (SELECT 1 FROM owners o WHERE o.clinic_id = orphans.clinic_id
-                           AND lower(trim(o.client_id)) = lower(trim(orphans.client_id))) THEN 'near_miss'
+                           AND {folded_key('o.client_id')} = {folded_key('orphans.client_id')}) THEN 'near_miss'
             WHEN EXISTS (SELECT 1 FROM owners o WHERE o.client_id = orphans.client_id) THEN 'other_clinic'
             ELSE 'absent' END AS cause,
        count(*) AS rows
@@ -206,14 +206,14 @@ def payment_orphan_causes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-PAYMENT_ORPHAN_CAUSES_SQL = """WITH orphans AS (
+PAYMENT_ORPHAN_CAUSES_SQL = f"""WITH orphans AS (
   SELECT p.clinic_id, p.invoice_id FROM payments p
   WHERE NOT EXISTS (SELECT 1 FROM invoices i WHERE i.clinic_id = p.clinic_id AND i.invoice_id = p.invoice_id))
 SELECT clinic_id,
        CASE WHEN EXISTS (SELECT 1 FROM archived_invoices a WHERE a.clinic_id = orphans.clinic_id
                            AND a.invoice_id = orphans.invoice_id) THEN 'archived'
             WHEN EXISTS (SELECT 1 FROM invoices i WHERE i.clinic_id = orphans.clinic_id
-                           AND lower(trim(i.invoice_id)) = lower(trim(orphans.invoice_id))) THEN 'near_miss'
+                           AND {folded_key('i.invoice_id')} = {folded_key('orphans.invoice_id')}) THEN 'near_miss'
             WHEN EXISTS (SELECT 1 FROM invoices i WHERE i.invoice_id = orphans.invoice_id) THEN 'other_clinic'
             ELSE 'absent' END AS cause,
        count(*) AS rows

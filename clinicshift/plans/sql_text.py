@@ -44,6 +44,15 @@ def stable_id_dynamic_kind(source: str, clinic_expr: str, kind_expr: str, value_
     return uuid_of(digest)
 
 
+# Unicode white space, as a character class.
+WHITESPACE = r"[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def folded_key(expr: str) -> str:
+    """A key without white space at either end, in lower case."""
+    return f"lower(regexp_replace({expr}, '\\A{WHITESPACE}+|{WHITESPACE}+\\z', '', 'g'))"
+
+
 # Latest version per vet: greatest updated_at (null lowest), then revision;
 # exact ties go to the active version, then the greater name.
 VET_TOP_CTE = """vet_top AS (

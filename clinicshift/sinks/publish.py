@@ -73,7 +73,7 @@ def publish_all_clinics(tables: dict[str, DataFrame], root: str) -> DataFrame:
     spark = next(iter(tables.values())).sparkSession
     counts = []
     for entity, frame in tables.items():
-        _writer(frame.hint("rebalance", PARTITION_COLUMN)).save(f"{root}/{entity}")
+        replace_partitions(frame, f"{root}/{entity}")
         replaced = frame.select(PARTITION_COLUMN).distinct()
         counts.append(
             read_published(spark, f"{root}/{entity}", entity)
@@ -88,6 +88,17 @@ def publish_all_clinics(tables: dict[str, DataFrame], root: str) -> DataFrame:
     return result
 
 
+def replace_partitions(frame: DataFrame, path: str) -> None:
+    """Replace the partitions of exactly the clinics that ``frame`` holds.
+    ``frame`` must not read the table at ``path`` itself."""
+    _writer(frame.hint("rebalance", PARTITION_COLUMN)).save(path)
+
+
+def append_rows(frame: DataFrame, path: str) -> None:
+    """Add rows to the table at ``path``; files that are there stay."""
+    frame.hint("rebalance", PARTITION_COLUMN).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)
+
+
 def read_published(spark: SparkSession, path: str, entity: str) -> DataFrame:
     """A published table read back with its declared schema; clinic IDs
     stay text exactly as written."""
