@@ -109,4 +109,8 @@ def totals_cube(invoices: DataFrame) -> DataFrame:
     totals = [F.sum("n").alias("invoice_count"), F.sum("cents").alias("amount_cents")]
     included = [(F.grouping(column) == 0).alias(flag) for column, flag in names.items()]
     columns = [*names.values(), *names, "invoice_count", "amount_cents"]
-    return summary.cube(*names).agg(*totals, *included).select(columns)
+    subtotals = summary.cube(*names).agg(*totals, *included).where("by_clinic OR by_month OR by_vet")
+    # Grouping an empty table gives no rows, but the grand total is always there.
+    whole = summary.agg(*[F.coalesce(total, _zero()).alias(name) for total, name in zip(totals, columns[-2:], strict=True)])
+    whole = whole.withColumns({flag: F.lit(False) for flag in names.values()} | {column: F.lit(None).cast("string") for column in names})
+    return subtotals.select(columns).unionByName(whole.select(columns))

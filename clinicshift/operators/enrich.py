@@ -18,8 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicshift.operators.sizing import DEFAULT_BROADCAST_LIMIT, broadcast_if_small
-from clinicshift.operators.vets import latest_active
+from clinicshift.operators.sizing import DEFAULT_BROADCAST_LIMIT, broadcast_if_small, estimated_bytes
+from clinicshift.operators.vets import latest_active, versions_by_date
 
 DEFAULT_SALTS = 32
 
@@ -59,6 +59,30 @@ def enrich_vet(
     return enriched.select(*columns, "vet_name")
 
 
+def enrich_vet_as_of(
+    invoices: DataFrame,
+    vets: DataFrame,
+    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
+    salts: int = DEFAULT_SALTS,
+) -> DataFrame:
+    """Every invoice plus ``vet_name`` and ``revision`` of the version of its
+    vet that was in force on the invoice's date; the name is null unless that
+    version is active.
+
+    A vet's versions travel as one sorted list, so an invoice meets one row of
+    the directory, and a vet with very many invoices is handled as in
+    :func:`enrich_vet`."""
+    versions = versions_by_date(vets)
+    small = estimated_bytes(versions) <= broadcast_limit
+    history = versions.groupBy("vet_id").agg(F.array_sort(F.collect_list(F.struct("updated_at", "version"))).alias("history"))
+    joined = invoices.join(F.broadcast(history), "vet_id", "left") if small else salted_left_join(invoices, history, "vet_id", salts)
+    known = F.filter("history", lambda v: v["updated_at"].isNull() | (v["updated_at"] <= F.col("invoice_date")))
+    chosen = F.when(F.col("invoice_date").isNotNull(), F.try_element_at(known, F.lit(-1))["version"])
+    named = joined.withColumn("_chosen", chosen)
+    name = F.when(F.col("_chosen.active"), F.col("_chosen.name"))
+    return named.select(*invoices.columns, name.alias("vet_name"), F.col("_chosen.revision").alias("revision"))
+
+
 def enrich_clinic(invoices: DataFrame, clinics: DataFrame, broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """Every invoice plus ``clinic_name``; invoices of unlisted clinics are
     kept with a null name.  Clinics are deduplicated on ``clinic_id`` so a

@@ -151,6 +151,46 @@ def findings_summary(tables: dict[str, DataFrame]) -> DataFrame:
     return batch_findings(tables).groupBy("entity", "code").agg(F.count(F.lit(1)).alias("affected_rows"))
 
 
+def counts_by_source(feeds: dict[str, DataFrame], owners: DataFrame, pets: DataFrame, payments: DataFrame) -> DataFrame:
+    """``entity, code`` and one column per source with the findings of that
+    source's batch, for rules with a finding in any of them.
+
+    ``feeds`` holds each source's normalised invoices; the other exports are
+    shared.  Identifiers are one-to-one images of source, clinic and key, so the
+    keys are compared instead and no row is hashed once per source.  For the
+    same reason an identifier is never missing.  All feeds are counted together,
+    and every export is read once per check."""
+    sources = list(feeds)
+    invoices = reduce(DataFrame.unionByName, [
+        feed.select(F.lit(source).alias("source"), "clinic_id", "invoice_id", "client_id") for source, feed in feeds.items()
+    ])
+    rows = F.count(F.lit(1)).alias("n")
+    any_source = [F.sum("n").alias(source) for source in sources]
+    by_source = [F.sum(F.when(F.col("source") == source, F.col("n"))).alias(source) for source in sources]
+
+    def repeated(frame: DataFrame, *key: str) -> DataFrame:
+        return frame.groupBy(*key).agg(rows).where("n > 1")
+
+    def orphaned(children: DataFrame, *key: str) -> DataFrame:
+        return children.groupBy(*key).agg(rows).join(owners, ["clinic_id", "client_id"], "left_anti")
+
+    known = invoices.groupBy("clinic_id", "invoice_id").agg(*[F.bool_or(F.col("source") == s).alias(s) for s in sources])
+    paid = payments.groupBy("clinic_id", "invoice_id").agg(rows).join(known, ["clinic_id", "invoice_id"], "left")
+    unpaid = [F.sum(F.when(~F.coalesce(source, F.lit(False)), F.col("n"))).alias(source) for source in sources]
+    counts = {
+        ("clients", DUPLICATE_ID): repeated(owners, "clinic_id", "client_id").agg(*any_source),
+        ("pets", DUPLICATE_ID): repeated(pets, "clinic_id", "pet_id").agg(*any_source),
+        ("invoices", DUPLICATE_ID): repeated(invoices, "source", "clinic_id", "invoice_id").agg(*by_source),
+        ("payments", DUPLICATE_ID): repeated(payments, "clinic_id", "payment_id").agg(*any_source),
+        ("pets", unresolved("client_id")): orphaned(pets, "clinic_id", "client_id").agg(*any_source),
+        ("invoices", unresolved("client_id")): orphaned(invoices, "source", "clinic_id", "client_id").agg(*by_source),
+        ("payments", unresolved("invoice_id")): paid.agg(*unpaid),
+    }
+    zeros = [F.coalesce(source, F.lit(0).cast("long")).alias(source) for source in sources]
+    found = [total.select(F.lit(entity).alias("entity"), F.lit(code).alias("code"), *zeros) for (entity, code), total in counts.items()]
+    return reduce(DataFrame.unionByName, found).where(F.greatest(*sources) > 0)
+
+
 def findings_per_clinic(tables: dict[str, DataFrame]) -> DataFrame:
     """``clinic_id, finding_count`` over all checks."""
     return batch_findings(tables).groupBy("clinic_id").agg(F.count(F.lit(1)).alias("finding_count"))

@@ -18,11 +18,15 @@ _ROW_OVERHEAD = 32
 
 def estimated_bytes(frame: DataFrame) -> int:
     """Approximate in-memory size of ``frame``: UTF-8 bytes of every string
-    column, 8 bytes per other column and a fixed overhead per row."""
+    column or struct field, 8 bytes per other one and a fixed overhead per row."""
     parts = [F.lit(_ROW_OVERHEAD)]
-    for field in frame.schema.fields:
-        if field.dataType.typeName() == "string":
-            parts.append(F.coalesce(F.octet_length(F.col(f"`{field.name}`")), F.lit(0)))
+    fields = [(F.col(f"`{field.name}`"), field.dataType) for field in frame.schema.fields]
+    while fields:
+        value, kind = fields.pop()
+        if kind.typeName() == "struct":
+            fields += [(value[field.name], field.dataType) for field in kind.fields]
+        elif kind.typeName() == "string":
+            parts.append(F.coalesce(F.octet_length(value), F.lit(0)))
         else:
             parts.append(F.lit(8))
     row_bytes = parts[0]

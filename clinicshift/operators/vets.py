@@ -41,6 +41,12 @@ def latest_active(vets: DataFrame) -> DataFrame:
     return latest_versions(vets).where(F.col("active")).select("vet_id", F.col("name").alias("vet_name"))
 
 
+def versions_by_date(vets: DataFrame) -> DataFrame:
+    """``vet_id, updated_at`` and the ``version`` (``revision, active, name``)
+    that counts from that date on."""
+    return vets.groupBy("vet_id", "updated_at").agg(F.max(F.struct("revision", "active", "name")).alias("version"))
+
+
 def name_changes(earlier: DataFrame, current: DataFrame) -> DataFrame:
     """``vet_id, old_name, new_name`` of vets whose attached name differs
     between two states of the directory; null where no name is attached."""

@@ -10,6 +10,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 from clinicshift import SOURCES
 from clinicshift.operators import quality as q
 from clinicshift.operators import vets as v
+from clinicshift.operators.similar_names import similar_clients
 from clinicshift.plans.sql_text import FEED_SELECT, VET_TOP_CTE, folded_key
 from clinicshift.sources.contract import schema_problems
 from clinicshift.sources.exports import export_path, file_schema, load_export, staged_scan
@@ -83,6 +84,11 @@ def vet_history_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return v.history_anomalies(load_export(spark, root, "vets"))
 
 
+def possible_duplicate_clients(spark: SparkSession, root: str) -> DataFrame:
+    """Clients that a clinic probably registered twice under similar names."""
+    return similar_clients(load_export(spark, root, "owners"), load_export(spark, root, "pets"))
+
+
 def vet_directory_current(spark: SparkSession, root: str) -> DataFrame:
     """Every vet's current version, active or not, with its history length."""
     return v.latest_versions(load_export(spark, root, "vets"))

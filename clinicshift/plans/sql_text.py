@@ -100,14 +100,18 @@ FROM ({feed_sql}) f LEFT JOIN vet_active va ON f.vet_id = va.vet_id"""
 
 S1 = "vet_system_one"
 
-# The four target tables of source one, as CTEs.
-BATCH_CTES = f"""{VET_TOP_CTE},
-t_clients AS (SELECT {stable_id(S1, 'clinic_id', 'client', 'client_id')} AS id, clinic_id, name FROM owners),
-t_pets AS (SELECT {stable_id(S1, 'clinic_id', 'pet', 'pet_id')} AS id, clinic_id,
-                  {stable_id(S1, 'clinic_id', 'client', 'client_id')} AS client_id, name FROM pets),
-t_invoices AS ({target_invoices(S1, FEED_SELECT[S1])}),
-t_payments AS (SELECT {stable_id(S1, 'clinic_id', 'payment', 'payment_id')} AS id, clinic_id,
-                      {stable_id(S1, 'clinic_id', 'invoice', 'invoice_id')} AS invoice_id, amount_cents FROM payments)"""
+def batch_ctes(source: str) -> str:
+    """The four target tables of one source, as CTEs."""
+    return f"""{VET_TOP_CTE},
+t_clients AS (SELECT {stable_id(source, 'clinic_id', 'client', 'client_id')} AS id, clinic_id, name FROM owners),
+t_pets AS (SELECT {stable_id(source, 'clinic_id', 'pet', 'pet_id')} AS id, clinic_id,
+                  {stable_id(source, 'clinic_id', 'client', 'client_id')} AS client_id, name FROM pets),
+t_invoices AS ({target_invoices(source, FEED_SELECT[source])}),
+t_payments AS (SELECT {stable_id(source, 'clinic_id', 'payment', 'payment_id')} AS id, clinic_id,
+                      {stable_id(source, 'clinic_id', 'invoice', 'invoice_id')} AS invoice_id, amount_cents FROM payments)"""
+
+
+BATCH_CTES = batch_ctes(S1)
 
 
 def _dup(entity: str) -> str:

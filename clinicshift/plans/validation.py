@@ -6,10 +6,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clinicshift import SOURCES
 from clinicshift.operators import findings as fnd
 from clinicshift.operators.quality import id_collisions
 from clinicshift.plans.batch import migrate
-from clinicshift.plans.sql_text import ALL_FINDINGS, BATCH_CTES, DUPLICATE_FINDINGS, MISSING_FINDINGS, ORPHAN_FINDINGS
+from clinicshift.plans.sql_text import ALL_FINDINGS, BATCH_CTES, DUPLICATE_FINDINGS, MISSING_FINDINGS, ORPHAN_FINDINGS, batch_ctes
+from clinicshift.sources.exports import load_export
+from clinicshift.sources.feeds import load_feed
 
 
 def missing_ids(spark: SparkSession, root: str, source: str = "vet_system_one") -> DataFrame:
@@ -44,6 +47,12 @@ def findings_summary(spark: SparkSession, root: str, source: str = "vet_system_o
     return fnd.findings_summary(migrate(spark, root, source).key_tables())
 
 
+def findings_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Finding counts of the five source systems side by side."""
+    feeds = {source: load_feed(spark, root, source) for source in SOURCES}
+    return fnd.counts_by_source(feeds, *[load_export(spark, root, name) for name in ("owners", "pets", "payments")])
+
+
 def id_isolation_check(spark: SparkSession, root: str, source: str = "vet_system_one") -> DataFrame:
     """Target IDs shared by more than one (entity, clinic) pair."""
     return id_collisions(migrate(spark, root, source).key_tables())
@@ -56,6 +65,9 @@ ORPHAN_FINDINGS_SQL = f"WITH {BATCH_CTES} {ORPHAN_FINDINGS}"
 BATCH_FINDINGS_SQL = f"WITH {BATCH_CTES} {ALL_FINDINGS}"
 FINDINGS_SUMMARY_SQL = f"""WITH {BATCH_CTES}, f AS ({ALL_FINDINGS})
 SELECT entity, code, count(*) AS affected_rows FROM f GROUP BY entity, code"""
+_EACH_SOURCE = " UNION ALL ".join(f"SELECT * FROM (WITH {batch_ctes(s)} SELECT '{s}' AS source, entity, code FROM ({ALL_FINDINGS}))" for s in SOURCES)
+FINDINGS_BY_SOURCE_SQL = f"""SELECT entity, code, {', '.join(f"count(*) FILTER (source = '{s}') AS {s}" for s in SOURCES)}
+FROM ({_EACH_SOURCE}) GROUP BY entity, code"""
 ID_COLLISIONS_SQL = f"""WITH {BATCH_CTES}, pairs AS (
   SELECT DISTINCT id, clinic_id, entity FROM (
     SELECT id, clinic_id, 'clients' AS entity FROM t_clients UNION ALL SELECT id, clinic_id, 'pets' FROM t_pets

@@ -9,6 +9,7 @@ from clinicshift.plans import feeds as fd
 from clinicshift.plans import migration as mg
 from clinicshift.plans import publishing as pb
 from clinicshift.plans import quality as ql
+from clinicshift.plans import repair as re
 from clinicshift.plans import reporting as rp
 from clinicshift.plans import run as rn
 from clinicshift.plans import validation as vd
@@ -75,6 +76,12 @@ JOBS = [
     (ql.invoice_orphan_causes, ql.INVOICE_ORPHAN_CAUSES_SQL),
     (ql.payment_orphan_causes, ql.PAYMENT_ORPHAN_CAUSES_SQL),
     (ql.required_value_check, ql.REQUIRED_VALUE_CHECK_SQL),
+    (re.repair_references, re.REFERENCE_REPAIRS_SQL),
+    (vd.findings_by_source, vd.FINDINGS_BY_SOURCE_SQL),
+    (an.clinic_month_settlement, an.MONTH_SETTLEMENT_SQL),
+    (an.client_open_items, an.OPEN_ITEMS_SQL),
+    (an.invoice_totals_cube, an.TOTALS_CUBE_SQL),
+    (an.vet_at_invoice_date, an.VET_AT_INVOICE_DATE_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]

@@ -44,7 +44,9 @@ def test_findings_shuffle_little(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "Exchange" not in shuffles[validation.missing_ids]
-    assert shuffles[validation.batch_findings].count("Exchange hashpartitioning") <= 17
+    # Few keys are bad, so rows are marked where they are scanned.
+    assert "Exchange hashpartitioning" not in shuffles[validation.batch_findings]
+    assert "BroadcastHashJoin" in shuffles[validation.batch_findings]
     assert "Window" not in shuffles[validation.batch_findings]
 
 
