@@ -13,7 +13,7 @@ from clinicshift.operators import vets as v
 from clinicshift.operators.similar_names import similar_clients
 from clinicshift.plans.sql_text import FEED_SELECT, VET_TOP_CTE, folded_key
 from clinicshift.sources.contract import schema_problems
-from clinicshift.sources.exports import export_path, file_schema, load_export, staged_scan
+from clinicshift.sources.exports import exact_names, export_path, file_schema, load_export, staged_scan
 from clinicshift.sources.feeds import load_archive, load_feed
 from clinicshift.sources.schemas import EXPORT_SCHEMAS
 
@@ -29,9 +29,9 @@ SCHEMA_CHECK = StructType(
 def export_schema_check(spark: SparkSession, root: str) -> DataFrame:
     """One row per staged export: whether its schema meets the contract and,
     if not, every problem.  Only Parquet footers are read."""
-    rows = []
+    rows, exact = [], exact_names(spark)
     for name, expected in EXPORT_SCHEMAS.items():
-        problem = schema_problems(file_schema(spark, export_path(root, name)), expected, name)
+        problem = schema_problems(file_schema(exact, export_path(root, name)), expected, name)
         rows.append((name, problem is None, problem))
     return spark.createDataFrame(rows, SCHEMA_CHECK)
 

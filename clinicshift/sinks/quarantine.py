@@ -64,8 +64,9 @@ def publish_consistent(tables: dict[str, DataFrame], bad: BadKeys, root: str, qu
             if child == entity:
                 judged = with_dependents(judged, key, read_quarantine(spark, quarantine, parent))
         passed = F.size(REASONS) == 0
-        for rows, path in ((judged.where(~passed), quarantine), (judged.where(passed).drop(REASONS), root)):
-            rows.hint("rebalance", PARTITION_COLUMN).write.partitionBy(PARTITION_COLUMN).parquet(f"{path}/{entity}")
+        judged.where(~passed).hint("rebalance").write.parquet(f"{quarantine}/{entity}")
+        published = judged.where(passed).drop(REASONS).hint("rebalance", PARTITION_COLUMN)
+        published.write.partitionBy(PARTITION_COLUMN).parquet(f"{root}/{entity}")
 
         waits = F.array_join(REASONS, ",").startswith(HELD)
         held = read_quarantine(spark, quarantine, entity).select(PARTITION_COLUMN, F.when(waits, "dependent").otherwise("invalid").alias("state"))

@@ -8,13 +8,14 @@ by the query that uses them, with column pruning and filter push-down.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, StructField, StructType
 
-from clinicshift.sources.contract import require_schema
+from clinicshift.sources.contract import SchemaContractError, require_schema, schema_problems
 from clinicshift.sources.schemas import EXPORT_SCHEMAS
 
 
@@ -33,24 +34,25 @@ def staged_scan(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(export_path(root, name))
 
 
-def file_schema(spark: SparkSession, path: str) -> StructType:
-    """The schema of a Parquet dataset with its column names as they are.
+def exact_names(spark: SparkSession) -> SparkSession:
+    """A session beside ``spark`` in which ``name`` and ``NAME`` are different columns."""
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    return exact
 
-    Spark refuses a dataset in which a name repeats, and by default also one
-    in which two names differ only in case.  The second is read with exact
-    names; for the first, the names come from a file's footer and the types,
-    which nobody can use, are void."""
-    setting = "spark.sql.caseSensitive"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
+
+def file_schema(exact: SparkSession, path: str) -> StructType:
+    """The schema of a Parquet dataset with its column names as they are;
+    ``exact`` comes from :func:`exact_names`.
+
+    Spark refuses a dataset in which a name repeats.  Its names then come from a
+    file's footer, and the types, which nobody can use, are void."""
     try:
-        return spark.read.parquet(path).schema
+        return exact.read.parquet(path).schema
     except AnalysisException as error:
         if error.getCondition() != "COLUMN_ALREADY_EXISTS":
             raise
-        return StructType([StructField(name, NullType()) for name in _footer_names(spark, path)])
-    finally:
-        spark.conf.set(setting, before)
+        return StructType([StructField(name, NullType()) for name in _footer_names(exact, path)])
 
 
 def _footer_names(spark: SparkSession, path: str) -> list[str]:
@@ -65,11 +67,31 @@ def _footer_names(spark: SparkSession, path: str) -> list[str]:
         reader.close()
 
 
+def _with_exact_names(spark: SparkSession, path: str, expected: StructType, label: str) -> DataFrame:
+    """The declared columns of a dataset that has others which differ from them
+    only in case.  A scan keeps the settings of the session that made it, so it
+    is made beside ``spark`` and handed over as a view."""
+    view, exact = f"export_{uuid.uuid4().hex}", exact_names(spark)
+    problem = schema_problems(file_schema(exact, path), expected, label)
+    if problem is not None:
+        raise SchemaContractError(problem)
+    exact.read.schema(expected).parquet(path).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def load_export(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The named export restricted to its declared columns, after checking
     the contract (exact types, no repeated names).  A failing table is
     refused before any row is read."""
-    frame = staged_scan(spark, root, name)
+    try:
+        frame = staged_scan(spark, root, name)
+    except AnalysisException as error:
+        if error.getCondition() != "COLUMN_ALREADY_EXISTS":
+            raise
+        return _with_exact_names(spark, export_path(root, name), EXPORT_SCHEMAS[name], name)
     expected = EXPORT_SCHEMAS[name]
     require_schema(frame, expected, name)
     return frame.select(*[F.col(f"`{c}`") for c in expected.fieldNames()])

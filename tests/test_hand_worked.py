@@ -3,8 +3,11 @@ clean exports."""
 
 import os
 
+from pyspark.sql import functions as F
+
 from clinicshift.operators import quality as q
 from clinicshift.plans import analytics, quality
+from clinicshift.sources.exports import load_export
 from tests.conftest import demo_tables, write_exports
 
 
@@ -66,3 +69,6 @@ def test_repeated_column_names_are_reported_and_other_tables_too(spark, demo_roo
     found = {r.table_name: (r.ok, r.problems) for r in quality.export_schema_check(spark, root).collect()}
     assert found.pop("pets") == (False, "pets has duplicate column names: name")
     assert set(found.values()) == {(True, None)} and len(found) == 10
+    # What the check admits can be loaded, next to other tables too.
+    loaded = load_export(spark, root, "vets")
+    assert rows(loaded.join(load_export(spark, root, "clinics"), loaded["vet_id"] != F.col("clinic_id")).select(loaded.columns).distinct()) == [("x", "x", True, "x", 1)]
