@@ -7,9 +7,10 @@ The text ends with an end sign that is a class of its own.  So the model has a
 fixed size for any vocabulary, and the probability of a text is exact: a scaled
 forward pass over its classes times the words' shares of their classes.
 
-Baum-Welch runs on all training texts, in stretches of ``STRETCH`` words.  Tasks
-compute expected counts, Spark sums them over the cluster, and only these sums,
-one per parameter, reach the driver.
+Baum-Welch runs on all training texts from their first word to the end sign.
+Tasks compute expected counts, Spark sums them over the cluster, and only these
+sums, one per parameter, reach the driver.  The states start from the class
+counts of texts of unlike kinds, summed over all training texts as well.
 
 Word counts stay distributed.  The most frequent words, at most
 ``COMMON_WORDS``, are sent to all tasks; the others are joined.  This is exact and keeps the
@@ -34,11 +35,13 @@ CLASSES = 1024
 END = CLASSES
 STATES = 8
 ROUNDS = 4
-STRETCH = 64
+#: Symbols of texts that a task trains on at once; a longer text is taken on its own.
+SYMBOLS = 1 << 20
+#: Kinds of text are told apart by the signs of this many sums over their classes.
+SIGNS = 6
 COMMON_WORDS = 300_000
 #: Distinct words that a task sums up before it passes them on.
 HELD_WORDS = 1_500_000
-FIRST_TEXTS = 400
 
 
 def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -168,26 +171,36 @@ class Chain:
         out[order] = total
         return out
 
-    def expected_counts(self, stretches: np.ndarray) -> np.ndarray:
-        """Baum-Welch counts of equally long stretches, as one vector: starts, steps, emissions."""
-        n, length = stretches.shape
-        emit, step = self.emit.T.astype(np.float32), self.step.astype(np.float32)
-        own = emit[stretches.T]
-        alpha, scales = np.empty_like(own), np.empty((length, n, 1), np.float32)
-        for t in range(length):
-            now = own[t] * self.start.astype(np.float32) if t == 0 else (alpha[t - 1] @ step) * own[t]
-            scales[t] = np.maximum(now.sum(1, keepdims=True), 1e-30)
-            alpha[t] = now / scales[t]
-        steps, beta = np.zeros_like(self.step), np.ones((n, len(self.start)), np.float32)
-        for t in range(length - 1, 0, -1):
-            onward = own[t] * beta / scales[t]
-            steps += alpha[t - 1].T @ onward
-            alpha[t] *= beta
-            beta = onward @ step.T
-        alpha[0] *= beta
-        flat = stretches.T.ravel()
-        emissions = [np.bincount(flat, alpha[:, :, s].ravel(), minlength=CLASSES + 1) for s in range(len(self.start))]
-        return np.concatenate([alpha[0].sum(0), (steps * self.step).ravel(), *emissions])
+    def expected_counts(self, symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Baum-Welch counts of whole texts, as one vector: starts, steps, emissions.
+
+        The texts, longest first, go forward and backward in step.  Rows are
+        kept by place in the text, and the texts that go on come first."""
+        going = np.searchsorted(-sizes, -np.arange(sizes[0]), "left")
+        at = np.concatenate([[0], np.cumsum(going)])
+        text = np.arange(at[-1]) - np.repeat(at[:-1], going)
+        read = symbols[starts[text] + np.repeat(np.arange(len(going)), going)]
+        own, step = self.emit.T.astype(np.float32)[read], self.step.astype(np.float32)
+
+        alpha = np.empty_like(own)
+        for t, active in enumerate(going.tolist()):
+            now = own[at[t] : at[t + 1]]
+            reached = self.start.astype(np.float32) if t == 0 else alpha[at[t - 1] : at[t - 1] + active] @ step
+            ways = reached * now
+            scale = np.maximum(ways.sum(1, keepdims=True), 1e-30)
+            np.divide(ways, scale, out=alpha[at[t] : at[t + 1]])
+            now /= scale
+        beta, back = np.ones_like(own), np.ascontiguousarray(step.T)
+        for t in range(len(going) - 1, 0, -1):
+            onward = own[at[t] : at[t + 1]]
+            onward *= beta[at[t] : at[t + 1]]
+            np.matmul(onward, back, out=beta[at[t - 1] : at[t - 1] + going[t]])
+        later = np.arange(going[0], at[-1])
+        before = text[later] + np.repeat(at[:-2], going[1:])
+        steps = (alpha[before].T @ own[later]) * self.step
+        alpha *= beta
+        emissions = [np.bincount(read, alpha[:, s], minlength=CLASSES + 1) for s in range(len(self.start))]
+        return np.concatenate([alpha[: going[0]].sum(0), steps.ravel(), *emissions])
 
     @staticmethod
     def from_counts(counts: np.ndarray, states: int) -> Chain:
@@ -204,44 +217,66 @@ def _sequences(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint16)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def _stretches(symbols: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
-    """Texts cut into stretches of STRETCH symbols, and what is left of each in
-    groups of equal length."""
+def _alike_in_length(bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Starts and sizes of texts of similar length, longest first, about SYMBOLS at a time."""
     sizes = np.diff(bounds)
-    full = sizes // STRETCH
-    starts = np.repeat(bounds[:-1], full) + STRETCH * (np.arange(full.sum()) - np.repeat(np.cumsum(full) - full, full))
-    for at in range(0, len(starts), 4096):
-        yield symbols[starts[at : at + 4096, None] + np.arange(STRETCH)]
-    rest, last = sizes % STRETCH, bounds[:-1] + full * STRETCH
-    for length in np.unique(rest[rest > 0]):
-        yield symbols[last[rest == length][:, None] + np.arange(length)]
-
-
-def first_chain(texts: DataFrame, seed: int = 2) -> Chain:
-    """States that start from texts with unlike classes."""
-    some = texts.orderBy(F.xxhash64(F.lit(seed), "symbols")).limit(FIRST_TEXTS).select(F.substring("symbols", 1, 4000).alias("symbols")).toArrow()
-    symbols, bounds = _sequences(some.column(0).combine_chunks()) if some.num_rows else (np.zeros(0, np.uint16), np.zeros(1, int))
-    counts = np.array([np.bincount(symbols[a:b], minlength=CLASSES + 1) for a, b in zip(bounds[:-1], bounds[1:], strict=True)] or [np.ones(CLASSES + 1)], float)
+    order = np.argsort(-sizes, kind="stable")
+    total = np.cumsum(sizes[order])
+    first = 0
+    while first < len(order):
+        before = total[first] - sizes[order[first]]
+        last = max(first + 1, int(np.searchsorted(total, before + SYMBOLS, "right")))
+        yield bounds[order[first:last]], sizes[order[first:last]]
+        first = last
+
+
+def kinds_of_text(texts: DataFrame, average: np.ndarray) -> np.ndarray:
+    """Class counts of the kinds of text, over all whole texts.  The kind says on
+    which side of the ``average`` text a text lies, in SIGNS random directions."""
+    ways = np.random.default_rng(2).choice(np.array([-1, 1], np.float32), (CLASSES + 1, SIGNS))
+    middle = average @ ways / max(average.sum(), 1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2**SIGNS) * (CLASSES + 1), np.int64)
+        for batch in batches:
+            symbols, bounds = _sequences(batch.column(0))
+            if len(bounds) > 1:
+                sides = np.add.reduceat(ways[symbols], bounds[:-1]) / np.diff(bounds)[:, None] > middle
+                kinds = np.repeat(sides @ (1 << np.arange(SIGNS)), np.diff(bounds))
+                counts += np.bincount(kinds * (CLASSES + 1) + symbols, minlength=len(counts))
+        some = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array(counts[some])], names=["cell", "n"])
+
+    summed = texts.select("symbols").mapInArrow(run, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros((2**SIGNS) * (CLASSES + 1))
+    counts[summed.column("cell").to_numpy()] = summed.column("n").to_numpy()
+    counts = counts.reshape(-1, CLASSES + 1)
+    return counts[counts.any(1)] if counts.any() else np.ones((1, CLASSES + 1))
+
+
+def first_chain(counts: np.ndarray) -> Chain:
+    """States that start from unlike kinds of text; the other kinds join the nearest."""
     ways = np.sqrt(counts / counts.sum(1, keepdims=True))
     chosen = [int(np.argmax(counts.sum(1)))]
-    long = counts.sum(1) >= np.median(counts.sum(1))
+    common = counts.sum(1) >= np.median(counts.sum(1))
     while len(chosen) < STATES:
-        chosen.append(int(np.argmin(np.where(long, (ways @ ways[chosen].T).max(1), 2))))
+        chosen.append(int(np.argmin(np.where(common, (ways @ ways[chosen].T).max(1), 2))))
     nearest = np.argmax(ways @ ways[chosen].T, 1)
     emissions = np.array([counts[nearest == s].sum(0) + counts[chosen[s]] for s in range(STATES)]) + 0.5 * counts.mean(0)
     return Chain.from_counts(np.concatenate([np.ones(STATES), (np.eye(STATES) * 20 + 0.2).ravel(), emissions.ravel()]), STATES)
 
 
-def train(texts: DataFrame, rounds: int = ROUNDS) -> Chain:
-    """Baum-Welch on the ``symbols`` of all given texts."""
-    chain = first_chain(texts)
+def train(texts: DataFrame, average: np.ndarray, rounds: int = ROUNDS) -> Chain:
+    """Baum-Welch on the ``symbols`` of all given texts; ``average`` holds their class counts."""
+    chain = first_chain(kinds_of_text(texts, average))
     for _ in range(rounds):
 
         def run(batches: Iterator[pa.RecordBatch], chain: Chain = chain) -> Iterator[pa.RecordBatch]:
             total = np.zeros(STATES + STATES**2 + STATES * (CLASSES + 1))
             for batch in batches:
-                for stretches in _stretches(*_sequences(batch.column(0))):
-                    total += chain.expected_counts(stretches)
+                symbols, bounds = _sequences(batch.column(0))
+                for starts, sizes in _alike_in_length(bounds):
+                    total += chain.expected_counts(symbols, starts, sizes)
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total)], names=["parameter", "n"])
 
         summed = texts.select("symbols").mapInArrow(run, "parameter int, n double").groupBy("parameter").agg(F.sum("n").alias("n")).toArrow()
@@ -268,7 +303,9 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     coded = coded_texts(docs, common, common_counts).withColumn("row", F.monotonically_increasing_id())
     coded = written(coded, "coded-texts")
-    chain = train(coded.where(~F.col("held_out")))
+    by_class[0, END] = n_texts
+    chain = train(coded.where(~F.col("held_out")), by_class[0])
+    by_class[0, END] = 0
 
     others = counts.where(F.floor(4 * F.log2("n")) < lowest).select("word", "n")
     rare = coded.select("row", F.explode("rare").alias("word")).join(others, "word")

@@ -5,8 +5,10 @@ All texts are made up for the tests.
 
 import base64
 import hashlib
+import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -148,6 +150,45 @@ def test_forward_recursion_is_exact():
         assert found == pytest.approx(np.log10(paths.sum()))
 
 
+def test_training_counts_equal_forward_and_backward_passes_over_whole_texts():
+    rng = np.random.default_rng(1)
+    share = lambda *size: (x := rng.random(size)) / x.sum(-1, keepdims=True)
+    states, signs = 3, language_model.CLASSES + 1
+    chain = language_model.Chain(share(states), share(states, states), share(states, signs))
+    bounds = np.cumsum([0, 4, 1, 90, 300, 90, 2])
+    symbols = rng.integers(0, signs, bounds[-1]).astype(np.uint16)
+    starts, steps, emissions = np.zeros(states), np.zeros((states, states)), np.zeros((states, signs))
+    for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+        text = symbols[a:b]
+        forward, backward = [chain.start * chain.emit[:, text[0]]], [np.ones(states)]
+        for s in text[1:]:
+            forward.append(forward[-1] @ chain.step * chain.emit[:, s] * 500)
+        for s in text[:0:-1]:
+            backward.insert(0, chain.step @ (chain.emit[:, s] * backward[0]) * 500)
+        whole = forward[-1].sum()
+        starts += forward[0] * backward[0] / whole
+        for t, s in enumerate(text):
+            emissions[:, s] += forward[t] * backward[t] / whole
+            if t:
+                steps += np.outer(forward[t - 1], chain.emit[:, s] * backward[t]) * chain.step * 500 / whole
+    found = sum(chain.expected_counts(symbols, *part) for part in language_model._alike_in_length(bounds))
+    assert found == pytest.approx(np.concatenate([starts, steps.ravel(), emissions.ravel()]), rel=1e-3, abs=1e-4)
+    assert found[:states].sum() == pytest.approx(6)
+
+
+def test_word_counts_and_base_score_equal_brute_force(spark):
+    texts = ["Rain rain\tSTONE", "rain\nÜber über", "", None, "new rain", "stone " * 300]
+    frame = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], SCHEMA)
+    lowered = [["".join(c.lower() if c.isascii() else c for c in w) for w in (t or "").split()] + ["\n"] for t in texts]
+    counts = Counter(w for i, words in enumerate(lowered) if i != 4 for w in words)
+    total = sum(counts.values())
+    for row in language_model.score_texts(frame, F.col("doc_id") == 4).collect():
+        words = lowered[row.doc_id]
+        base = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words)
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(words), sum(w in counts for w in words), total)
+        assert row.base_score == pytest.approx(base) and row.held_out == (row.doc_id == 4)
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Good prose, and bad texts full of signs."""
