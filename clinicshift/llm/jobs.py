@@ -6,10 +6,12 @@ Every job takes ``(spark, root)``, reads whole tables and returns a DataFrame.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from clinicshift.llm import byte_bpe, clustering, language_model, line_templates, mixing, near_duplicates as duplicates, neighbours, quality_model, quality_rules, repeated_passages as passages, sharding, warc
 from clinicshift.operators.sizing import broadcast_if_small
@@ -94,33 +96,60 @@ def clustered_embeddings(spark: SparkSession, root: str) -> DataFrame:
     return clustering.cluster(table(spark, root, "embeddings"))
 
 
+def _row_id(docs: DataFrame) -> Column:
+    """The id of each row; a missing one is derived from the text, so that rows
+    without an id can be told apart and removed."""
+    derived = F.xxhash64("text").bitwiseOR(F.lit(-(2**63)))
+    return F.coalesce("doc_id", derived.cast("string") if docs.schema["doc_id"].dataType == StringType() else derived)
+
+
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` except those whose id is in ``ids``."""
+    """``docs`` except those whose :func:`_row_id` is in ``ids``."""
     ids = written(ids.select(F.col("doc_id").alias("__id")), "left-out")
-    return docs.join(broadcast_if_small(ids) or ids, F.col("doc_id") == F.col("__id"), "left_anti")
+    return docs.join(broadcast_if_small(ids) or ids, _row_id(docs) == F.col("__id"), "left_anti")
+
+
+def _keeping(name: str, stage: Callable[[DataFrame], DataFrame], docs: DataFrame) -> DataFrame:
+    """``stage`` applied to ``docs``, which may have a column called ``name`` as the stage's result has."""
+    found = stage(docs.withColumnRenamed(name, f"__own_{name}"))
+    return found.drop(name).withColumnRenamed(f"__own_{name}", name)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Stage: documents that the quality classifier does not reject."""
-    scores = quality_model.score_quality(docs, table(spark, root, "labels"))
+    scores = quality_model.score_quality(docs.withColumn("doc_id", _row_id(docs)), table(spark, root, "labels"))
     return _without(docs, scores.where("predicted = 0"))
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Stage: documents without boilerplate lines; those of nothing else go."""
-    left = line_templates.drop_recurring(docs).where((F.col("lines_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    size = F.when(F.col("lines_dropped") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return left.withColumn("n_chars", size).select(docs.columns)
+    """Stage: documents without boilerplate lines; those of nothing else go.
+    A column ``n_chars`` follows the text."""
+
+    def cut(docs: DataFrame) -> DataFrame:
+        left = line_templates.drop_recurring(docs).where((F.col("lines_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+        if "n_chars" not in docs.columns:
+            return left
+        return left.withColumn("n_chars", F.when(F.col("lines_dropped") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
+
+    return _keeping("lines_dropped", cut, docs).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Stage: one document of each group of near-duplicates."""
-    return _without(docs, duplicates.near_duplicates(docs).where(~F.col("kept")))
+    found = written(duplicates.near_duplicates(docs.withColumn("doc_id", _row_id(docs))).select("doc_id", "kept"), "duplicate-marks")
+    left = _without(docs, found.where(~F.col("kept")))
+    # Rows with the same id are not told apart above.  Where there are any, equal texts among them stay once.
+    repeated = written(found.where("kept").groupBy(F.col("doc_id").alias("__id")).count().where("count > 1").select("__id"), "repeated-ids")
+    if repeated.isEmpty():
+        return left
+    ids = broadcast_if_small(repeated) or repeated
+    again, single = (left.withColumn("__row", _row_id(docs)).join(ids, F.col("__row") == F.col("__id"), how) for how in ("left_semi", "left_anti"))
+    return single.unionByName(again.dropDuplicates(["__row", "text"])).select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Stage: documents repeated so that small sources weigh more, shuffled."""
-    return mixing.mix_sources(docs).select(docs.columns)
+    return _keeping(mixing.COPY, mixing.mix_sources, docs).select(docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -3,10 +3,11 @@
 Every source has a mean repetition rate, its target share of the result over
 its own rows.  A document appears as often as a Poisson variable of that mean
 says, found by inverting the distribution at a uniform number that is hashed
-from the document and a seed: reruns, retries and other cluster sizes give the
-same mixture.  The copies are then shuffled globally.
+from the whole row and a seed: reruns, retries and other cluster sizes give the
+same mixture, and rows without an id or with a repeated one are drawn apart.
+The copies are then shuffled globally.
 
-A null source is a source of its own.  Rows that repeat exactly, id included,
+A null source is a source of its own.  Rows that repeat exactly, in all columns,
 get the same count each.  An empty table gives an empty table.
 """
 
@@ -79,7 +80,7 @@ def mix_sources(
     rates = rates.select(F.col("source").alias("__source"), STEPS)
     rates = broadcast_if_small(rates, 16 << 20) or rates
     kept = [c for c in docs.columns if c != COPY]
-    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) * F.lit(2.0**-53)
+    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *kept), 11) * F.lit(2.0**-53)
     times = F.size(F.filter(STEPS, lambda step: step <= uniform))
     return (
         docs.join(rates, F.col("source").eqNullSafe(F.col("__source")))

@@ -7,17 +7,21 @@ they can lie on any file system and a lost task leaves no half file.  Reading
 joins revisit records back to the responses that they refer to.
 
 A null page body counts as empty.  Repeated ``page_id`` values give one record
-per row.  Rows without a ``page_id`` cannot be referred to: they are written as
+per row, and each is judged by its own payload, which is part of its record's
+name.  Rows without a ``page_id`` cannot be referred to: they are written as
 responses.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import io
 import re
 import uuid
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,6 +30,8 @@ from pyspark.sql import functions as F
 
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 RECORDS_PER_FILE = 20_000
+#: Payload that a reading task passes on at once.
+BATCH_BYTES = 8 << 20
 
 
 def payload_digest(data: bytes) -> str:
@@ -34,16 +40,9 @@ def payload_digest(data: bytes) -> str:
 
 
 def page_headers(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``payload_bytes`` and ``payload_digest`` of every page."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bodies = [body.encode() for body in pc.fill_null(batch.column(1), "").to_pylist()]
-            columns = [batch.column(0), pa.array(map(len, bodies), pa.int64()), pa.array(map(payload_digest, bodies), pa.string())]
-            yield pa.RecordBatch.from_arrays(columns, names=["page_id", "payload_bytes", "payload_digest"])
-
-    kind = pages.schema["page_id"].dataType.simpleString()
-    return pages.select("page_id", "html").mapInArrow(run, f"page_id {kind}, payload_bytes long, payload_digest string")
+    """``page_id``, ``payload_bytes`` and ``payload_sha1`` of every page."""
+    body = F.coalesce("html", F.lit(""))
+    return pages.select("page_id", F.octet_length(body).cast("long").alias("payload_bytes"), F.sha1(body).alias("payload_sha1"))
 
 
 def resolve_revisits(headers: DataFrame, min_bytes: int = 0) -> DataFrame:
@@ -53,35 +52,36 @@ def resolve_revisits(headers: DataFrame, min_bytes: int = 0) -> DataFrame:
     The first pages are found by a partial aggregate, so a payload that many
     pages share sends one row per task; the join that follows may be split.
     """
-    firsts = headers.where(F.col("payload_bytes") >= min_bytes).groupBy("payload_digest").agg(
+    firsts = headers.where(F.col("payload_bytes") >= min_bytes).groupBy("payload_sha1").agg(
         F.min("page_id").alias("first_page"), F.count("page_id").alias("pages")
     )
     firsts = firsts.where("pages > 1").drop("pages")
     revisits = F.when(F.col("page_id") != F.col("first_page"), F.col("first_page"))
-    return headers.join(firsts, "payload_digest", "left").select(*headers.columns, revisits.alias("refers_to"))
+    return headers.join(firsts, "payload_sha1", "left").select(*headers.columns, revisits.alias("refers_to"))
 
 
-def _record_id(page) -> str:
-    return f"<urn:page:{page}>" if page is not None else f"<{uuid.uuid4().urn}>"
+def _record_id(page, digest: str) -> str:
+    return f"<urn:page:{page}:{digest}>" if page is not None else f"<{uuid.uuid4().urn}>"
 
 
 def _record(page, url, html, refers_to, written_at: str) -> str:
     """One WARC record without its last line end, which the writer adds."""
     body = (html or "").encode()
+    digest = payload_digest(body)
     block = HTTP_HEAD.encode() + (body if refers_to is None else b"")
     lines = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-        f"WARC-Record-ID: {_record_id(page)}",
+        f"WARC-Record-ID: {_record_id(page, digest)}",
         f"WARC-Date: {written_at}",
         f"WARC-Target-URI: {re.sub(r'[\r\n]', '', url or '')}",
-        f"WARC-Payload-Digest: sha1:{payload_digest(body)}",
+        f"WARC-Payload-Digest: sha1:{digest}",
         f"WARC-Block-Digest: sha1:{payload_digest(block)}",
         "Content-Type: application/http; msgtype=response",
         f"Content-Length: {len(block)}",
     ]
     if refers_to is not None:
-        lines += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", f"WARC-Refers-To: {_record_id(refers_to)}"]
+        lines += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", f"WARC-Refers-To: {_record_id(refers_to, digest)}"]
     return "\r\n".join(lines) + "\r\n\r\n" + block.decode() + "\r\n"
 
 
@@ -91,8 +91,9 @@ def write_archives(pages: DataFrame, path: str, written_at: str, min_bytes: int
     ``written_at`` is the WARC date of the records, such as 2024-05-01T00:00:00Z.
     """
     links = resolve_revisits(page_headers(pages), min_bytes).where(F.col("refers_to").isNotNull())
-    links = links.select(F.col("page_id").alias("__page"), "refers_to").distinct()
-    linked = pages.select("page_id", "url", "html").join(links, F.col("page_id") == F.col("__page"), "left")
+    links = links.select(F.col("page_id").alias("__page"), F.col("payload_sha1").alias("__sha1"), "refers_to").distinct()
+    same = (F.col("page_id") == F.col("__page")) & (F.sha1(F.coalesce("html", F.lit(""))) == F.col("__sha1"))
+    linked = pages.select("page_id", "url", "html").join(links, same, "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,36 +104,45 @@ def write_archives(pages: DataFrame, path: str, written_at: str, min_bytes: int
     records.write.option("lineSep", "\r\n").option("compression", "gzip").option("maxRecordsPerFile", records_per_file).text(path)
 
 
-def parse_archive(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers and block of each record; lengths come from the headers, so a
-    payload may hold anything."""
-    at = 0
-    while at < len(data):
-        end = data.index(b"\r\n\r\n", at)
-        head = data[at:end].decode().split("\r\n")
-        if not head[0].startswith("WARC/"):
-            raise ValueError(f"no WARC record at byte {at}")
-        headers = dict(line.split(": ", 1) if ": " in line else (line.rstrip(":"), "") for line in head[1:])
-        start = end + 4
-        stop = start + int(headers["Content-Length"])
-        yield headers, data[start:stop]
-        at = stop + 4
+def parse_archive(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Headers and block of each record, one at a time; lengths come from the
+    headers, so a payload may hold anything."""
+    while line := stream.readline():
+        if not line.startswith(b"WARC/"):
+            raise ValueError(f"no WARC record where {line[:40]!r} stands")
+        headers = {}
+        while (line := stream.readline()).strip(b"\r\n"):
+            name, _, value = line.decode().rstrip("\r\n").partition(":")
+            headers[name] = value.removeprefix(" ")
+        yield headers, stream.read(int(headers["Content-Length"]))
+        stream.read(4)
+
+
+def _batches(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
+    """Records in lists of bounded length and payload."""
+    found, size = [], 0
+    for row in rows:
+        found.append(row)
+        size += len(row[-1] or b"")
+        if len(found) == 1000 or size > BATCH_BYTES:
+            yield found
+            found, size = [], 0
+    if found:
+        yield found
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Every record under ``path``: ``page_id``, ``url``, ``record_type``,
     ``refers_to``, ``payload_digest`` and, for responses, ``payload``.
     A payload that does not match its digest is an error."""
-    import gzip
-
     names = {"response": None, "revisit": None}
 
     def page(record_id: str | None) -> int | None:
-        found = re.fullmatch(r"<urn:page:(-?\d+)>", record_id or "")
+        found = re.fullmatch(r"<urn:page:(-?\d+):[A-Z2-7]+>", record_id or "")
         return int(found[1]) if found else None
 
     def rows(data: bytes) -> Iterator[tuple]:
-        for headers, block in parse_archive(gzip.decompress(data)):
+        for headers, block in parse_archive(gzip.open(io.BytesIO(data))):
             kind, digest = headers["WARC-Type"], headers["WARC-Payload-Digest"].removeprefix("sha1:")
             if kind not in names:
                 continue
@@ -147,9 +157,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for data in batch.column(0):
-                found = list(rows(data.as_py()))
-                for start in range(0, len(found), 1000):
-                    columns = zip(*found[start : start + 1000], strict=True)
+                for found in _batches(rows(data.as_py())):
+                    columns = zip(*found, strict=True)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
                         names=[x.split()[0] for x in schema.split(", ")],
@@ -163,7 +172,8 @@ def page_records(records: DataFrame) -> DataFrame:
     """Per page its record type, full payload length and digest: a revisit
     takes the length from the response that it refers to."""
     own = records.select("page_id", "record_type", "refers_to", "payload_digest", F.octet_length("payload").cast("long").alias("n"))
-    originals = own.where("record_type = 'response' AND page_id IS NOT NULL").groupBy(F.col("page_id").alias("__original")).agg(F.max("n").alias("full"))
-    wanted = own.where("record_type = 'revisit'").join(originals, F.col("refers_to") == F.col("__original"), "left")
+    originals = own.where("record_type = 'response' AND page_id IS NOT NULL").groupBy(F.col("page_id").alias("__original"), F.col("payload_digest").alias("__digest")).agg(F.max("n").alias("full"))
+    same = (F.col("refers_to") == F.col("__original")) & (F.col("payload_digest") == F.col("__digest"))
+    wanted = own.where("record_type = 'revisit'").join(originals, same, "left")
     columns = lambda size: ["page_id", F.col(size).alias("payload_bytes"), "payload_digest", "record_type", "refers_to"]
     return own.where("record_type = 'response'").select(*columns("n")).unionByName(wanted.select(*columns("full")))
