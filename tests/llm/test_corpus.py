@@ -263,6 +263,32 @@ def test_copies_neither_shield_a_recurring_line_nor_make_one(spark):
     assert all(found[i].text == text for i, text, *_ in rows[49:])
 
 
+def test_boilerplate_goes_from_pages_that_consist_largely_of_it(spark):
+    rng = random.Random(12)
+    line = lambda n=10: " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(n))
+    common = [line() for _ in range(20)]
+    own = [[line() for _ in range(10)] for _ in range(400)]
+    mixed = [rng.sample(common + lines, 30) for lines in own]
+    found = line_templates.drop_recurring(spark.createDataFrame([(i, "\n".join(m), None, None) for i, m in enumerate(mixed)], SCHEMA))
+    for r in found.collect():
+        assert r.text.split("\n") == [x for x in mixed[r.doc_id] if x in own[r.doc_id]] and r.lines_dropped == 20
+
+
+def test_lines_with_two_fields_share_a_template_and_short_lines_need_more_documents(spark):
+    rng = random.Random(13)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    line = lambda n=12: " ".join(word() for _ in range(n))
+    greeting = lambda: f"dear customer, thank you {word()} for ordering our finest {word()} with express delivery"
+    own = [(line(), line()) for _ in range(40)]
+    rows = [(i, "\n".join([a, greeting(), "Next page", *(["Top"] if i < 20 else []), f"{i} 17 {i}", b]), None, None) for i, (a, b) in enumerate(own)]
+    quote = line(30)
+    rows += [(100 + i, f"{line()}\n{quote}", None, None) for i in range(3)]
+    found = {r.doc_id: r.text for r in line_templates.drop_recurring(spark.createDataFrame(rows, SCHEMA)).collect()}
+    for i, (a, b) in enumerate(own):
+        assert found[i].split("\n") == [a, *(["Top"] if i < 20 else []), f"{i} 17 {i}", b]
+    assert all(quote not in found[100 + i] and found[100 + i] for i in range(3))
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(300, 8)).astype(np.float32)
