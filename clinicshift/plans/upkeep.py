@@ -17,11 +17,11 @@ from clinicshift.operators.enrich import attach_vet_names
 from clinicshift.operators.entities import map_invoices, to_target_invoices
 from clinicshift.operators.sizing import broadcast_if_small
 from clinicshift.operators.vets import name_changes
-from clinicshift.sinks.publish import PARTITION_COLUMN, append_rows, read_published, replace_partitions
+from clinicshift.sinks.publish import PARTITION_COLUMN, append_rows, empty_partitions, read_published, replace_partitions
 from clinicshift.sinks.scratch import written
 from clinicshift.sources.exports import load_export
 from clinicshift.sources.feeds import load_archive, load_feed
-from clinicshift.sources.schemas import TARGET_SCHEMAS
+from clinicshift.sources.schemas import INVOICE_COLUMNS, INVOICE_INPUT, TARGET_SCHEMAS
 
 COLUMNS = TARGET_SCHEMAS["invoices"].fieldNames()
 
@@ -117,3 +117,51 @@ def backfill_archive(spark: SparkSession, root: str, table: str) -> DataFrame:
     counts = counts.join(rows(feed, "current_rows"), PARTITION_COLUMN, "left").join(rows(archive, "archived_rows"), PARTITION_COLUMN, "left")
     zeros = [F.coalesce(name, F.lit(0).cast("long")).alias(name) for name in ("current_rows", "archived_rows")]
     return counts.select(PARTITION_COLUMN, *zeros, "published_rows", "amount_cents")
+
+
+def publish_export(invoices: DataFrame, vets: DataFrame, table: str, synced: str, source: str = "vet_system_one") -> None:
+    """Publish ``invoices`` to ``table``, and keep them as exported at
+    ``synced``, for :func:`sync_published_invoices` to compare with."""
+    replace_partitions(map_invoices(invoices, vets, source), table)
+    replace_partitions(invoices, synced)
+
+
+def changed_invoices(earlier: DataFrame, newer: DataFrame) -> DataFrame:
+    """Invoices whose rows differ between two exports, repeats counted, with
+    the rows and cents of both.
+
+    Equal rows are added up before the rows of an invoice meet, so one that
+    was exported very often is no burden."""
+    entry = lambda frame, old, new: frame.select(*INVOICE_COLUMNS, F.lit(old).alias("old"), F.lit(new).alias("new"))
+    rows = entry(earlier, 1, 0).unionByName(entry(newer, 0, 1)).groupBy(*INVOICE_COLUMNS).agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+    found = rows.groupBy("clinic_id", F.col("invoice_id").alias("source_id")).agg(
+        F.sum("old").alias("old_rows"),
+        F.sum("new").alias("new_rows"),
+        F.sum(F.col("old") * F.col("amount_cents")).alias("old_cents"),
+        F.sum(F.col("new") * F.col("amount_cents")).alias("new_cents"),
+        F.bool_or(F.col("old") != F.col("new")).alias("differs"),
+    )
+    change = F.when(F.col("old_rows") == 0, "added").when(F.col("new_rows") == 0, "removed").otherwise("changed")
+    return found.where("differs").select("clinic_id", "source_id", change.alias("change"), "old_rows", "new_rows", "old_cents", "new_cents")
+
+
+def sync_published_invoices(spark: SparkSession, root: str, table: str, synced: str, source: str = "vet_system_one") -> DataFrame:
+    """Bring the invoice table at ``table`` in line with the export under
+    ``root``, removals included, and return the invoices that changed.
+
+    ``synced`` holds the export that the table was made from.  Only clinics with
+    a change are rewritten, first in the table and then in ``synced``: a run that
+    was cut short finds the same changes again, and a repeated one finds none."""
+    feed = load_feed(spark, root, source)
+    earlier = spark.read.schema(INVOICE_INPUT).parquet(synced)
+    changes = written(changed_invoices(earlier, feed), "changed-invoices")
+    clinics = [row[0] for row in changes.select(PARTITION_COLUMN).distinct().collect()]
+    if clinics:
+        current = feed.where(F.col(PARTITION_COLUMN).isin(clinics))
+        left = {row[0] for row in current.select(PARTITION_COLUMN).distinct().collect()}
+        gone = [clinic for clinic in clinics if clinic not in left]
+        replace_partitions(map_invoices(current, load_export(spark, root, "vets"), source), table)
+        empty_partitions(read_published(spark, table, "invoices"), gone)
+        replace_partitions(current, synced)
+        empty_partitions(earlier, gone)
+    return changes

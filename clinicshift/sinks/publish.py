@@ -17,6 +17,8 @@ values would turn clinic ``007`` into the integer 7.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,6 +96,15 @@ def replace_partitions(frame: DataFrame, path: str) -> None:
     _writer(frame.hint("rebalance", PARTITION_COLUMN)).save(path)
 
 
+def empty_partitions(table: DataFrame, clinics: list[str]) -> None:
+    """Replace the partitions of ``clinics`` with empty ones, in the published
+    ``table``.  Writing no rows to the table itself would leave them as they are."""
+    folder = F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "").alias("folder")
+    nothing = table.drop(PARTITION_COLUMN).limit(0)
+    for row in table.where(F.col(PARTITION_COLUMN).isin(clinics)).select(folder).distinct().collect():
+        nothing.write.mode("overwrite").parquet(unquote(row.folder))
+
+
 def append_rows(frame: DataFrame, path: str) -> None:
     """Add rows to the table at ``path``; files that are there stay."""
     frame.hint("rebalance", PARTITION_COLUMN).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)

@@ -5,6 +5,7 @@ from collections import Counter
 
 from clinicshift.sources.schemas import EXPORT_SCHEMAS
 from clinicshift.streaming import invoices as stream
+from clinicshift.streaming import payments
 
 from tests.conftest import demo_tables
 
@@ -12,8 +13,8 @@ from tests.conftest import demo_tables
 ROWS = demo_tables()["invoices"] + [("new", "R-9", "K4", None, -7, None)]
 
 
-def land(spark, landing, rows):
-    spark.createDataFrame(rows, EXPORT_SCHEMAS["invoices"]).coalesce(1).write.mode("append").parquet(landing)
+def land(spark, landing, rows, export="invoices"):
+    spark.createDataFrame(rows, EXPORT_SCHEMAS[export]).coalesce(1).write.mode("append").parquet(landing)
 
 
 def test_totals_survive_restarts_without_double_counting(spark, scratch):
@@ -51,3 +52,19 @@ def test_streamed_invoices_are_written_once(spark, demo_root, scratch):
         ("007", "R-1", None): 1, ("007", "R-2", "Dr. Blum"): 2, ("007", "R-3", None): 1, ("007", "R-4", None): 1,
         ("ost", "R-1", "Dr. Blum"): 1, ("ost", "R-5", "Lund"): 1, ("new", "R-9", None): 1,
     })
+
+
+def test_payments_wait_for_their_invoice(spark, scratch):
+    invoices, paid, table, checkpoint = (f"{scratch}/{name}" for name in ("invoices", "payments", "table", "checkpoint"))
+    amounts = lambda: sorted((r.clinic_id, r.amount_cents) for r in payments.published_payments(spark, table).collect())
+    run = lambda: payments.start_payment_publisher(spark, paid, invoices, table, checkpoint).awaitTermination()
+    land(spark, invoices, ROWS[:1])
+    land(spark, paid, [("007", "Z1", "R-1", 1), ("007", "Z2", "R-2", 2), ("007", "Z2", "R-2", 2), ("ost", "Z3", "R-2", 3)], "payments")
+    run()
+    assert amounts() == [("007", 1)]
+    # R-2 arrives twice, and R-1 once more.
+    land(spark, invoices, ROWS)
+    land(spark, paid, [("007", "Z4", "R-1", 4), ("ost", "Z5", "r-1", 5)], "payments")
+    run()
+    run()
+    assert amounts() == [("007", 1), ("007", 2), ("007", 2), ("007", 4)]

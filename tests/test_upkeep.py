@@ -11,6 +11,7 @@ from clinicshift.plans.migration import migrate_invoices, migrate_invoices_with_
 from clinicshift.sinks.publish import read_published, replace_partitions
 from clinicshift.sources.exports import load_export
 from clinicshift.sources.feeds import load_feed
+from clinicshift.sources.schemas import INVOICE_INPUT
 from tests.conftest import demo_tables, write_exports
 
 
@@ -83,3 +84,24 @@ def test_a_backfill_cut_short_is_completed(spark, demo_root, scratch):
     upkeep.append_rows(migrate_invoices_with_archive(spark, demo_root).where("source_id = 'R-0'").withColumn("vet_name", F.lit("an earlier name")), table)
     upkeep.backfill_archive(spark, demo_root, table)
     assert sum(published(spark, table).values()) == 8
+
+
+def test_table_follows_a_newer_export(spark, scratch):
+    # Made up for the test: the clinic "we st/1 %" closes, "new" opens and "ost" stays as it is.
+    tables, closed = demo_tables(), "we st/1 %"
+    root, table, synced = write_exports(spark, f"{scratch}/exports", tables), f"{scratch}/table", f"{scratch}/synced"
+    earlier = [("007", "R-1", "K1", "V1", 5, None)] * 2 + [("007", "R-3", "K2", "V2", -4999, "2020-02-29"), (closed, "R-1", "K1", "V1", 3, None)]
+    earlier += [row for row in tables["invoices"] if row[0] == "ost"]
+    vets = load_export(spark, root, "vets")
+    upkeep.publish_export(spark.createDataFrame(earlier, INVOICE_INPUT), vets, table, synced)
+    before = files(table)
+
+    changes = rows(upkeep.sync_published_invoices(spark, root, table, synced))
+    assert changes == Counter([
+        ("007", "R-1", "changed", 2, 1, 10, 12050), ("007", "R-2", "added", 0, 2, 0, 10098),
+        ("007", "R-4", "added", 0, 1, 0, 0), (closed, "R-1", "removed", 1, 0, 3, 0),
+    ])
+    assert published(spark, table) == rows(migrate_invoices(spark, root))
+    after = files(table)
+    assert after["clinic_id=ost"] == before["clinic_id=ost"] and after["clinic_id=007"] != before["clinic_id=007"]
+    assert rows(upkeep.sync_published_invoices(spark, root, table, synced)) == Counter() and files(table) == after
