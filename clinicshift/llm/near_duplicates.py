@@ -9,10 +9,12 @@ left out, and such a pair must meet under one of these keys.  There are enough
 chunks for a pair at the threshold to be missed once in 100,000 times.
 
 Texts with the same shingles are one class from the start.  All classes that
-meet under a key belong to the family of the smallest one, and within a family
-the links are confirmed on the full shingle sets.  Families are cut into blocks
-of bounded size, and a task compares two blocks at a time, in memory: no row is
-made for a pair, and only a spanning set of links leaves the task.
+meet under a key belong to the family of the smallest one, its head.  Links are
+confirmed on the full shingle sets: first every member is compared with the head.
+Members linked to it are connected already, so only those that are not must be
+compared with the rest of the family.  Families are cut into blocks of bounded
+size, and a task compares two blocks at a time, in memory: no row is made for a
+pair, and only a spanning set of links leaves the task.
 
 Texts without words have no shingles and are linked with nothing.  Rows are
 linked by content, so null and repeated ids are fine: a row without an id keeps
@@ -23,10 +25,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicshift.llm.words import LOWER, Texts, binary_rows, hash_ranges, mix, runs, split_words, text_slices
@@ -176,35 +179,88 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
         label = new
 
 
-def confirmed_links(members: DataFrame, percent: int) -> DataFrame:
-    """Links within blocks of families, as (``a``, ``b``) with b the other's root."""
+def sets_by_place(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, int, np.ndarray]]:
+    """Place, class and shingles of sorted rows; a class that repeats at a place comes once."""
+    last = None
+    for batch in batches:
+        for *place, own, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if (place, own) != last:
+                last = place, own
+                yield tuple(place), own, np.frombuffer(data, np.uint64)
+
 
-    def links(classes: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]:
-        if len(sets) < 2:
-            return []
-        root = linked(sets, percent)
-        return [(classes[i], classes[r]) for i, r in enumerate(root.tolist()) if i != r]
+def compared_with_heads(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``family``, ``class``, its number ``n`` of shingles and whether it is
+    ``near`` the head, for all ``members`` (with the ``blocks`` of their family)
+    but the heads."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, classes, sets, found = None, [], [], []
-        for batch in batches:
-            for *block, own, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if block != at:
-                    found += links(classes, sets)
-                    at, classes, sets = block, [], []
-                if not classes or classes[-1] != own:
-                    classes.append(own)
-                    sets.append(np.frombuffer(data, np.uint64))
-            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
-            found = []
-        found = links(classes, sets)
-        yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
+        def rows(found: list[tuple]) -> pa.RecordBatch:
+            columns = zip(*found, strict=True) if found else [()] * 4
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.bool_())
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["family", "class", "n", "near"])
+
+        found = []
+        for (family, _), block in groupby(sets_by_place(batches), key=lambda row: row[0]):
+            _, _, head = next(block)  # the smallest class, which every block has
+            for _, own, shingles in block:
+                common = len(np.intersect1d(head, shingles, assume_unique=True))
+                found.append((family, own, len(shingles), 100 * common >= percent * (len(head) + len(shingles) - common)))
+                if len(found) == 1 << 14:
+                    yield rows(found)
+                    found = []
+        yield rows(found)
+
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    block = F.explode(F.when(F.col("class") == F.col("family"), every).otherwise(F.array(block_of("class", F.col("blocks")))))
+    placed = members.select("family", block.alias("block"), "class").join(sets, "class").select("family", "block", "class", "shingles")
+    return placed.repartition("family", "block").sortWithinPartitions("family", "block", "class").mapInArrow(run, "family long, class long, n long, near boolean")
+
+
+def confirmed_links(members: DataFrame, percent: int) -> DataFrame:
+    """Links within pairs of blocks, as (``a``, ``b``) with b the other's root."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, block in groupby(sets_by_place(batches), key=lambda row: row[0]):
+            _, classes, sets = zip(*block, strict=True)
+            if len(sets) > 1:
+                root = linked(list(sets), percent)
+                found = [(classes[i], classes[r]) for i, r in enumerate(root.tolist()) if i != r]
+                yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
     place = ["family", "one", "other"]
     dealt = members.select(*place, "class", "shingles").repartition(*place).sortWithinPartitions(*place, "class")
     return dealt.mapInArrow(run, "a long, b long")
 
 
+def block_of(column: str, blocks: Column) -> Column:
+    return F.pmod(F.xxhash64(column), F.greatest(blocks, F.lit(1))).cast("int")
+
+
+def blocks_for(n: Column, members: Column) -> Column:
+    """Blocks that hold ``members`` sets of ``n`` shingles in all."""
+    return F.ceil(F.greatest(n / BLOCK_SHINGLES, members / BLOCK_MEMBERS)).cast("int")
+
+
+def family_links(found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that connect all linked classes of each family."""
+    sizes = sets.select("class", (F.octet_length("shingles") / 8).alias("n"))
+    blocks = found.join(sizes, "class").groupBy("family").agg(blocks_for(F.sum("n"), F.count(F.lit(1))).alias("blocks"))
+    compared = written(compared_with_heads(found.join(blocks, "family"), sets, percent), "compared-with-heads")
+
+    # Blocks of members apart from the head come first, and every pair of blocks has one of them.
+    counts = [blocks_for(F.coalesce(F.sum(F.when(side, F.col("n"))), F.lit(0)), F.count_if(side)) for side in (~F.col("near"), F.col("near"))]
+    split = compared.groupBy("family").agg(counts[0].alias("apart"), counts[1].alias("beside")).where("apart > 0")
+    mine = F.when(F.col("near"), F.col("apart") + block_of("class", F.col("beside"))).otherwise(block_of("class", F.col("apart")))
+    total = F.col("apart") + F.col("beside")
+    others = F.sequence(F.lit(0), F.when(F.col("near"), F.col("apart")).otherwise(total) - 1)
+    placed = compared.join(split, "family").withColumn("mine", mine)
+    placed = placed.select("family", "class", "mine", F.explode(F.filter(others, lambda other: (other != F.col("mine")) | (total == 1))).alias("met"))
+    placed = placed.select("family", "class", F.least("mine", "met").alias("one"), F.greatest("mine", "met").alias("other"))
+    near = compared.where("near").select(F.col("class").alias("a"), F.col("family").alias("b"))
+    return near.unionByName(confirmed_links(placed.join(sets, "class"), percent))
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``root`` for every linked node: each round points nodes to
     their least neighbour and goes on with the links between those."""
@@ -234,21 +290,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """
     own = written(signatures(docs, size, chunks_for(percent / 100)), "signatures")
     some = own.where("n_shingles > 0")
-    found = written(families(some.groupBy("class").agg(F.first("keys").alias("keys"))), "families")
+    found = written(families(some.where("doc_id IS NOT NULL").groupBy("class").agg(F.first("keys").alias("keys"))), "families")
 
     wanted = found.select(F.explode(F.array("family", "class")).alias("class")).distinct()
     first = some.groupBy("class").agg(F.min("doc_id").alias("doc_id"))
     wanted = first.join(wanted, "class", "left_semi")
     sets = written(shingle_sets(docs.join(wanted.select("doc_id"), "doc_id", "left_semi"), size), "shingle-sets")
 
-    sizes = sets.select("class", (F.octet_length("shingles") / 8).alias("n"))
-    blocks = found.join(sizes, "class").groupBy("family").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("members"))
-    blocks = blocks.select("family", F.ceil(F.greatest(F.col("n") / BLOCK_SHINGLES, F.col("members") / BLOCK_MEMBERS)).cast("int").alias("blocks"))
-    mine = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
-    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: (other != mine) | (F.col("blocks") == 1))
-    placed = found.join(blocks, "family").select("family", "class", mine.alias("mine"), F.explode(others).alias("met"))
-    placed = placed.select("family", "class", F.least("mine", "met").alias("one"), F.greatest("mine", "met").alias("other"))
-    roots = components(confirmed_links(placed.join(sets, "class"), percent))
+    roots = components(family_links(found, sets, percent))
 
     joined = written(first.join(roots, F.col("class") == F.col("node"), "inner").select("class", "doc_id", "root"), "linked-classes")
     least = joined.groupBy("root").agg(F.min("doc_id").alias("least"))
