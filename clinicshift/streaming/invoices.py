@@ -8,10 +8,12 @@ number of times and every row counts exactly once.
 Aggregating jobs keep their state per clinic (bounded by the clinic
 reference) and write the complete result of every micro-batch as a snapshot
 to one of two folders in turn, ``<sink>/slot=0`` and ``<sink>/slot=1``.  A
-replayed batch rewrites its own snapshot and leaves the one before it in place,
-so readers always find a complete state and old ones never pile up.  The migrating job appends
-target invoices to a clinic-partitioned Parquet table through Spark's file
-sink, whose commit log makes the append exactly-once.
+snapshot gets a marker with its batch number once all its files are in place.
+Readers open only the newest marked folder, which stays as it is until the batch
+after next, and a replayed batch leaves a marked snapshot alone.  A sink belongs
+to one checkpoint.  The migrating job appends target invoices to a
+clinic-partitioned Parquet table through Spark's file sink, whose commit log
+makes the append exactly-once.
 """
 
 from __future__ import annotations
@@ -24,8 +26,8 @@ from clinicshift.operators.entities import map_invoices
 from clinicshift.sinks.publish import PARTITION_COLUMN
 from clinicshift.sources.schemas import EXPORT_SCHEMAS, TARGET_SCHEMAS
 
-EPOCH = "epoch"
 SLOT = "slot"
+FINISHED = "_finished-"
 
 
 def invoice_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -56,9 +58,28 @@ def clinic_profiles(invoices: DataFrame) -> DataFrame:
     )
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """``path`` and its file system, as the executors see them."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def finished_snapshots(spark: SparkSession, sink: str) -> dict[int, str]:
+    """The folder of each complete snapshot by its batch number."""
+    pattern, files = _hadoop_path(spark, f"{sink}/{SLOT}=*/{FINISHED}*")
+    markers = [status.getPath() for status in files.globStatus(pattern) or []]
+    return {int(m.getName().removeprefix(FINISHED)): m.getParent().toString() for m in markers}
+
+
 def _snapshot_writer(sink: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(EPOCH, F.lit(batch_id)).write.mode("overwrite").parquet(f"{sink}/{SLOT}={batch_id % 2}")
+        spark = batch.sparkSession
+        if batch_id in finished_snapshots(spark, sink):
+            return
+        folder = f"{sink}/{SLOT}={batch_id % 2}"
+        batch.write.mode("overwrite").parquet(folder)
+        marker, files = _hadoop_path(spark, f"{folder}/{FINISHED}{batch_id}")
+        files.create(marker).close()
 
     return write
 
@@ -99,9 +120,10 @@ def start_clinic_profiles(
 
 def latest_snapshot(spark: SparkSession, sink: str) -> DataFrame:
     """The newest complete snapshot written by an aggregating job."""
-    snapshots = spark.read.parquet(sink)
-    newest = snapshots.agg(F.max(EPOCH).alias("m")).first()["m"]
-    return snapshots.where(F.col(EPOCH) == F.lit(newest)).drop(EPOCH, SLOT)
+    finished = finished_snapshots(spark, sink)
+    if not finished:
+        raise FileNotFoundError(f"no finished snapshot under {sink}")
+    return spark.read.parquet(finished[max(finished)])
 
 
 def clinic_totals_result(spark: SparkSession, sink: str) -> DataFrame:

@@ -3,6 +3,8 @@
 import os
 from collections import Counter
 
+import pytest
+
 from clinicshift.sources.schemas import EXPORT_SCHEMAS
 from clinicshift.streaming import invoices as stream
 from clinicshift.streaming import payments
@@ -29,6 +31,25 @@ def test_totals_survive_restarts_without_double_counting(spark, scratch):
     assert sorted(os.listdir(sink)) == ["slot=0", "slot=1"]
 
 
+def test_readers_skip_unfinished_snapshots_and_replays_keep_finished_ones(spark, scratch):
+    sink = f"{scratch}/snapshots"
+    write, numbers = stream._snapshot_writer(sink), lambda n: spark.range(n)
+    found = lambda: stream.latest_snapshot(spark, sink).count()
+    with pytest.raises(FileNotFoundError):
+        found()
+    for batch in range(11):
+        write(numbers(batch), batch)
+        assert found() == batch
+    # The next batch stops while its files are moved into place.
+    numbers(99).write.mode("overwrite").parquet(f"{sink}/slot=1")
+    assert found() == 10
+    before = sorted(os.listdir(f"{sink}/slot=0"))
+    write(numbers(10), 10)
+    assert sorted(os.listdir(f"{sink}/slot=0")) == before
+    write(numbers(11), 11)
+    assert found() == 11
+
+
 def test_profile_rolls_up_per_clinic_state(spark, scratch):
     landing, sink, checkpoint = f"{scratch}/landing", f"{scratch}/sink", f"{scratch}/checkpoint"
     land(spark, landing, ROWS[:3])
