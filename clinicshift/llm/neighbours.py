@@ -36,6 +36,8 @@ OPENED = 250
 #: Share of the true neighbours that the opened leaves must hold, and the queries on which it is measured.
 RECALL = 0.95
 MEASURED = 100
+#: Numbers that one step of the work on vectors may hold at a time, whatever the size of the trees and leaves.
+HELD = 8_000_000
 
 
 @dataclass
@@ -53,6 +55,10 @@ class Forest:
 
     def leaves(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf that holds each vector in each tree."""
+        step = max(1, HELD // self.cuts.size)
+        return np.concatenate([self._leaves(vectors[at : at + step]) for at in range(0, max(len(vectors), 1), step)])
+
+    def _leaves(self, vectors: np.ndarray) -> np.ndarray:
         margins = self.margins(vectors)
         node = np.zeros(margins.shape[:2], np.int64)
         for _ in range(self.depth):
@@ -159,8 +165,10 @@ def _probes(forest: Forest, longest: float, opened: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
+            # A query is copied to each leaf that it opens.
+            step = min(512, max(1, HELD // max(forest.cuts.size, opened * forest.directions.shape[2])))
+            for at in range(0, batch.num_rows, step):
+                part = batch.slice(at, step)
                 keys, vectors = part.column(0).to_numpy(), _matrix(part.column(1))
                 margins = _margins(forest, longest, vectors)
                 wanted: dict[tuple[int, int], list[int]] = {}
@@ -185,16 +193,17 @@ class Best:
     """The best candidates so far of every query that a task has met."""
 
     def __init__(self, k: int):
-        self.k, self.waiting = k, 0
+        self.k, self.waiting, self.kept = k, 0, 0
         self.parts: list[tuple[np.ndarray, ...]] = []
 
     def add(self, asked: np.ndarray, queries: np.ndarray, keys: np.ndarray, vectors: np.ndarray) -> None:
         """Rank the members of a leaf, sorted by key, for each query.  Every
         product is summed in the same order, so equal vectors score the same."""
-        for at in range(0, len(asked), 64):
-            scores = (queries[at : at + 64, None] * vectors).sum(2)
+        step = min(64, max(1, HELD // max(vectors.size, 1)))
+        for at in range(0, len(asked), step):
+            scores = (queries[at : at + step, None] * vectors).sum(2)
             order = np.argsort(-scores, axis=1, kind="stable")[:, : self.k]
-            own = np.repeat(asked[at : at + 64], order.shape[1])
+            own = np.repeat(asked[at : at + step], order.shape[1])
             self.parts.append((own, keys[order].ravel(), np.take_along_axis(scores, order, 1).ravel()))
             self.waiting += len(own)
         if self.waiting > 1_000_000:
@@ -210,7 +219,7 @@ class Best:
         asked, found, scores = asked[new], found[new], scores[new]
         starts = runs(asked)
         keep = np.arange(len(asked)) - np.repeat(starts[:-1], np.diff(starts)) < self.k
-        self.parts, self.waiting = [(asked[keep], found[keep], scores[keep])], 0
+        self.parts, self.waiting, self.kept = [(asked[keep], found[keep], scores[keep])], 0, int(keep.sum())
         return self.parts[0]
 
     def rows(self) -> Iterator[pa.RecordBatch]:
@@ -237,6 +246,10 @@ def _rank(width: int, k: int):
                         order = np.argsort(keys[0])
                         keys, vectors = [keys[0][order]], [vectors[0][order]]
                     best.add(own_keys, own_vectors, keys[0], vectors[0])
+                    if best.kept > HELD:
+                        # The best of all tasks are ranked together later, so these can go ahead.
+                        yield from best.rows()
+                        best = Best(k)
         yield from best.rows()
 
     return run

@@ -8,9 +8,11 @@ import hashlib
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -306,6 +308,20 @@ def test_neighbours_match_brute_force(spark):
     assert neighbours.nearest(frame.limit(0)).collect() == []
 
 
+def test_memory_of_the_neighbour_search_does_not_grow_with_the_trees():
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(4000, 16))
+    longest = float(np.linalg.norm(vectors, axis=1).max())
+    forest = neighbours.fit_forest(neighbours._lifted(vectors, longest), 4000, leaf=4)
+    assert forest.depth == 9
+    batch = pa.record_batch([pa.array(range(4000)), pa.array(list(vectors))], names=["key", "embedding"])
+    tracemalloc.start()
+    assert sum(found.num_rows for found in neighbours._members(forest, longest)(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 250e6
+
+
 def test_neighbours_are_found_among_many_leaves(spark, monkeypatch):
     # Leaves of four vectors give a small table as many leaves as a large one has.
     fit = neighbours.fit_forest
