@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clinicshift.sinks.scratch import written
+
 #: Most slips between two names, and characters needed for each.
 MOST = 2
 CHARACTERS_A_SLIP = 5
@@ -66,15 +68,17 @@ def places_of_parts(name: Column) -> Column:
 def similar_names(names: DataFrame) -> DataFrame:
     """Pairs of different names of one clinic that are alike: ``clinic_id,
     name_a, name_b, distance``, each pair once.  ``names`` holds distinct rows."""
+    names = written(names.withColumn("n", F.monotonically_increasing_id()), "names")
     size = F.length("name")
-    key = lambda keys, name: F.explode(F.transform(keys, lambda k: F.xxhash64("clinic_id", k))).alias("key")
-    side = lambda frame, keys, name: frame.select(F.col("clinic_id").alias(f"clinic_{name}"), F.col("name").alias(f"name_{name}"), key(keys, name))
+    side = lambda frame, keys, n: frame.select(F.col("n").alias(n), F.explode(F.transform(keys, lambda k: F.xxhash64("clinic_id", k))).alias("key"))
+    # A name has up to hundreds of keys, which Spark does not foresee: without the hint it would send all of them to every task.
+    meeting = lambda left, right: left.hint("merge").join(right, "key").where("a != b")
     short, long = names.where(size <= LONG), names.where(size > LONG - MOST)
-    pairs = [
-        side(short, deletion_keys(F.col("name")), "a").join(side(short, deletion_keys(F.col("name")), "b"), "key"),
-        side(long, part_keys(F.col("name")), "a").join(side(long, places_of_parts(F.col("name")), "b"), "key"),
-    ]
-    found = pairs[0].where("name_a < name_b").unionByName(pairs[1].where("name_a != name_b")).where("clinic_a = clinic_b")
+    met = meeting(side(short, deletion_keys(F.col("name")), "a"), side(short, deletion_keys(F.col("name")), "b")).where("a < b")
+    met = met.unionByName(meeting(side(long, part_keys(F.col("name")), "a"), side(long, places_of_parts(F.col("name")), "b")))
+    met = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    named = lambda n: names.select(F.col("n").alias(n), F.col("clinic_id").alias(f"clinic_{n}"), F.col("name").alias(f"name_{n}"))
+    found = met.join(named("a"), "a").join(named("b"), "b").where("clinic_a = clinic_b")
     distance = F.levenshtein("name_a", "name_b", MOST)
     found = found.withColumn("distance", distance).where("distance >= 0")
     found = found.where(F.col("distance") * CHARACTERS_A_SLIP <= F.greatest(F.length("name_a"), F.length("name_b")))

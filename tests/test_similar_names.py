@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 
-from clinicshift.operators.similar_names import similar_clients
+from clinicshift.operators.similar_names import similar_clients, similar_names
 
 OWNERS = "clinic_id string, client_id string, name string"
 
@@ -57,3 +57,12 @@ def test_no_similar_pair_is_missed(spark):
     found = similar_clients(spark.createDataFrame(owners, OWNERS), spark.createDataFrame(pets, OWNERS)).collect()
     wanted = expected(owners, pets)
     assert len(wanted) > 150 and Counter(map(tuple, found)) == wanted
+
+
+def test_keys_of_names_are_not_sent_to_every_task(spark, scratch):
+    # Two made-up names in a small file: its size says nothing about the number of keys.
+    spark.createDataFrame([("c", "anna lindqvist"), ("c", "anna lindquist")], "clinic_id string, name string").write.parquet(f"{scratch}/names")
+    found = similar_names(spark.read.parquet(f"{scratch}/names"))
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("SortMergeJoin [key#") == 2 and "BroadcastHashJoin [key#" not in plan
+    assert [r.distance for r in found.collect()] == [1]
