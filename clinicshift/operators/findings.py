@@ -10,11 +10,14 @@ identifiers that repeat, and references without a parent.  They are usually few.
 Their size is then measured, and up to a limit they are broadcast, so that rows
 are marked while they are scanned and only marked rows leave their task.  Beyond
 the limit the rows are joined to their keys by a shuffle.
+
+Reports that only count findings skip the second step: the rows of a bad key are
+counted while it is found.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -47,7 +50,7 @@ def repeated_ids(frame: DataFrame, entity: str) -> DataFrame:
     """Identifiers of two or more rows, across all clinics."""
     counts = frame.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("key")).agg(F.count(F.lit(1)).alias("n"))
     return counts.where("n > 1").select(
-        F.lit(entity).alias("entity"), F.lit(DUPLICATE_ID).alias("code"), F.lit(None).cast("string").alias("clinic"), "key"
+        F.lit(entity).alias("entity"), F.lit(DUPLICATE_ID).alias("code"), F.lit(None).cast("string").alias("clinic"), "key", "n"
     )
 
 
@@ -55,8 +58,8 @@ def unresolved_references(children: DataFrame, parents: DataFrame, foreign_key:
     """References that match no parent ``id`` in the same clinic."""
     keys = children.select(F.col("clinic_id").alias("clinic"), F.col(foreign_key).alias("key")).where("clinic IS NOT NULL AND key IS NOT NULL")
     known = parents.select(F.col("clinic_id").alias("clinic"), F.col("id").alias("key"))
-    orphans = keys.distinct().join(known, ["clinic", "key"], "left_anti")
-    return orphans.select(F.lit(entity).alias("entity"), F.lit(unresolved(foreign_key)).alias("code"), "clinic", "key")
+    orphans = keys.groupBy("clinic", "key").agg(F.count(F.lit(1)).alias("n")).join(known, ["clinic", "key"], "left_anti")
+    return orphans.select(F.lit(entity).alias("entity"), F.lit(unresolved(foreign_key)).alias("code"), "clinic", "key", "n")
 
 
 def mark(frame: DataFrame, keys: DataFrame, on: Column, flag: str, small: bool) -> DataFrame:
@@ -68,8 +71,8 @@ def mark(frame: DataFrame, keys: DataFrame, on: Column, flag: str, small: bool)
 
 @dataclass(frozen=True)
 class BadKeys:
-    """Keys whose rows fail a check (``entity, code, clinic, key``), and whether
-    they are few enough to be sent to every task."""
+    """Keys whose rows fail a check (``entity, code, clinic, key`` and ``n``, the
+    number of these rows), and whether they are few enough to be sent to every task."""
 
     keys: DataFrame
     small: bool
@@ -146,9 +149,25 @@ def batch_findings(tables: dict[str, DataFrame], broadcast_limit: int = DEFAULT_
     return reduce(DataFrame.unionByName, [_reported(with_reasons(frame, entity, bad), entity) for entity, frame in tables.items()])
 
 
+def _without_key(frame: DataFrame, entity: str) -> DataFrame:
+    """Findings that a row shows by itself: a missing identifier or reference."""
+    codes = [F.when(is_blank(F.col("id")), MISSING_ID)]
+    codes += [F.when(F.col(key).isNull() | F.col("clinic_id").isNull(), unresolved(key)) for child, key, _ in FOREIGN_KEYS if child == entity]
+    code = F.explode(F.array_compact(F.array(*codes))).alias("code")
+    return frame.select(F.lit(entity).alias("entity"), code, F.col("clinic_id").alias("clinic"), F.lit(1).cast("long").alias("n"))
+
+
+def _counted(tables: dict[str, DataFrame], repeated: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """The findings of all checks, counted (``n``) by key: ``entity, code, clinic, n``."""
+    found = [repeated(frame, entity) for entity, frame in tables.items()]
+    found += [unresolved_references(tables[child], tables[parent], key, child) for child, key, parent in FOREIGN_KEYS]
+    found = [keys.drop("key") for keys in found] + [_without_key(frame, entity) for entity, frame in tables.items()]
+    return reduce(DataFrame.unionByName, found)
+
+
 def findings_summary(tables: dict[str, DataFrame]) -> DataFrame:
     """``entity, code, affected_rows`` for every rule with findings."""
-    return batch_findings(tables).groupBy("entity", "code").agg(F.count(F.lit(1)).alias("affected_rows"))
+    return _counted(tables, repeated_ids).groupBy("entity", "code").agg(F.sum("n").alias("affected_rows"))
 
 
 def counts_by_source(feeds: dict[str, DataFrame], owners: DataFrame, pets: DataFrame, payments: DataFrame) -> DataFrame:

@@ -70,3 +70,16 @@ def test_standalone_checks_agree_with_the_batch(spark):
     assert combined == separate
     summary = {(r.entity, r.code): r.affected_rows for r in fnd.findings_summary(tables).collect()}
     assert summary == {k: v for k, v in Counter((e, c) for e, _, _, c in combined.elements()).items()}
+
+
+def test_counts_of_findings_look_up_no_row_again(spark):
+    tables = batch(
+        spark,
+        clients=BATCH["clients"] + [("kn1", "south", "Copy"), ("kn1", "south", "Copy"), (None, "north", "x"), ("k", None, "y"), ("k", None, "z")],
+        payments=[("x", "north", "gone", 1), ("x", "south", "gone", 1), (" ", None, "rn1", 1), ("y", "north", None, 1)],
+    )
+    found = fnd.batch_findings(tables).collect()
+    for counts, by in ((fnd.findings_summary(tables), ("entity", "code")),):
+        assert {tuple(r)[:-1]: r[-1] for r in counts.collect()} == Counter(tuple(r[c] for c in by) for r in found)
+        # One scan finds the keys that repeat, two each the references of three tables, and one what is missing.
+        assert counts._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 4 + 2 * 3 + 4
