@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicshift.functions.keys import is_blank
@@ -54,6 +54,15 @@ def repeated_ids(frame: DataFrame, entity: str) -> DataFrame:
     )
 
 
+def repeated_ids_by_clinic(frame: DataFrame, entity: str) -> DataFrame:
+    """Like :func:`repeated_ids`, with the rows of each clinic.  All rows of an
+    identifier go to one task, which adds them up by clinic and then over all."""
+    rows = frame.where(F.col("id").isNotNull()).select(F.col("clinic_id").alias("clinic"), F.col("id").alias("key")).repartition("key")
+    counts = rows.groupBy("clinic", "key").agg(F.count(F.lit(1)).alias("n"))
+    repeated = counts.withColumn("everywhere", F.sum("n").over(Window.partitionBy("key"))).where("everywhere > 1")
+    return repeated.select(F.lit(entity).alias("entity"), F.lit(DUPLICATE_ID).alias("code"), "clinic", "key", "n")
+
+
 def unresolved_references(children: DataFrame, parents: DataFrame, foreign_key: str, entity: str) -> DataFrame:
     """References that match no parent ``id`` in the same clinic."""
     keys = children.select(F.col("clinic_id").alias("clinic"), F.col(foreign_key).alias("key")).where("clinic IS NOT NULL AND key IS NOT NULL")
@@ -212,4 +221,4 @@ def counts_by_source(feeds: dict[str, DataFrame], owners: DataFrame, pets: DataF
 
 def findings_per_clinic(tables: dict[str, DataFrame]) -> DataFrame:
     """``clinic_id, finding_count`` over all checks."""
-    return batch_findings(tables).groupBy("clinic_id").agg(F.count(F.lit(1)).alias("finding_count"))
+    return _counted(tables, repeated_ids_by_clinic).groupBy(F.col("clinic").alias("clinic_id")).agg(F.sum("n").alias("finding_count"))

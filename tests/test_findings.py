@@ -79,7 +79,7 @@ def test_counts_of_findings_look_up_no_row_again(spark):
         payments=[("x", "north", "gone", 1), ("x", "south", "gone", 1), (" ", None, "rn1", 1), ("y", "north", None, 1)],
     )
     found = fnd.batch_findings(tables).collect()
-    for counts, by in ((fnd.findings_summary(tables), ("entity", "code")),):
+    for counts, by in ((fnd.findings_summary(tables), ("entity", "code")), (fnd.findings_per_clinic(tables), ("clinic_id",))):
         assert {tuple(r)[:-1]: r[-1] for r in counts.collect()} == Counter(tuple(r[c] for c in by) for r in found)
         # One scan finds the keys that repeat, two each the references of three tables, and one what is missing.
         assert counts._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 4 + 2 * 3 + 4
