@@ -7,7 +7,7 @@ import pytest
 
 from clinicshift.sources.schemas import EXPORT_SCHEMAS
 from clinicshift.streaming import invoices as stream
-from clinicshift.streaming import payments
+from clinicshift.streaming import payments, repeats
 
 from tests.conftest import demo_tables
 
@@ -89,3 +89,14 @@ def test_payments_wait_for_their_invoice(spark, scratch):
     run()
     run()
     assert amounts() == [("007", 1), ("007", 2), ("007", 2), ("007", 4)]
+
+
+def test_repeats_are_counted_in_bulk_and_logged_once(spark, scratch):
+    log, counts = f"{scratch}/log", f"{scratch}/counts"
+    write = repeats._log_writer(log, counts)
+    arrivals = spark.createDataFrame([("007", "R-1"), ("007", "R-2"), ("007", "R-2"), ("ost", "R-1")], "clinic_id string, invoice_id string")
+    for number in (0, 0, 1, 1):
+        write(arrivals, number)
+    assert Counter(map(tuple, repeats.repeated_invoices(spark, log).collect())) == Counter(
+        [("007", "R-1", 2), ("007", "R-2", 2), ("007", "R-2", 3), ("007", "R-2", 4), ("ost", "R-1", 2)]
+    )
