@@ -4,6 +4,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from clinicshift.sources.schemas import EXPORT_SCHEMAS
 from clinicshift.streaming import invoices as stream
@@ -91,6 +92,19 @@ def test_payments_wait_for_their_invoice(spark, scratch):
     assert amounts() == [("007", 1), ("007", 2), ("007", 2), ("007", 4)]
 
 
+def test_published_payments_are_forgotten_and_a_repeated_batch_changes_nothing(spark, scratch):
+    table, state = f"{scratch}/table", f"{scratch}/state"
+    write = payments._table_writer(table, state, "vet_system_one")
+    rows = [("007", "Z1", "R-1", 1, True), ("007", "Z2", "R-2", 2, True), ("007", None, "R-1", None, False)]
+    first = spark.createDataFrame(rows, "clinic_id string, payment_id string, invoice_id string, amount_cents bigint, paid boolean")
+    second = first.where("payment_id IS NULL").withColumn("invoice_id", F.lit("R-2"))
+    for batch, number in ((first, 0), (first, 0), (second, 1), (second, 1)):
+        write(batch, number)
+    assert sorted(r.amount_cents for r in payments.published_payments(spark, table).collect()) == [1, 2]
+    write(second, 2)
+    assert payments.remembered(spark, f"{state}/payments", 3, payments.PAYMENTS).count() == 0
+
+
 def test_repeats_are_counted_in_bulk_and_logged_once(spark, scratch):
     log, counts = f"{scratch}/log", f"{scratch}/counts"
     write = repeats._log_writer(log, counts)
