@@ -1,6 +1,8 @@
+import os
 from collections import Counter
 
 from clinicshift.operators import findings as fnd
+from clinicshift.plans.batch import migrate
 from clinicshift.sources.schemas import TARGET_SCHEMAS
 
 # A clean target batch invented for the tests; "north" is the larger clinic.
@@ -83,3 +85,10 @@ def test_counts_of_findings_look_up_no_row_again(spark):
         assert {tuple(r)[:-1]: r[-1] for r in counts.collect()} == Counter(tuple(r[c] for c in by) for r in found)
         # One scan finds the keys that repeat, two each the references of three tables, and one what is missing.
         assert counts._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 4 + 2 * 3 + 4
+
+
+def test_many_bad_keys_are_looked_up_only_for_suspects(spark, data_dir):
+    tables = migrate(spark, os.path.join(data_dir, "odd")).key_tables()
+    sifted, marked = fnd.batch_findings(tables, broadcast_limit=0), fnd.batch_findings(tables)
+    assert "getbit" in sifted._jdf.queryExecution().optimizedPlan().toString()
+    assert Counter(map(tuple, sifted.collect())) == Counter(map(tuple, marked.collect()))

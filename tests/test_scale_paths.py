@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clinicshift.operators.entities import map_invoices
 from clinicshift.plans.batch import migrate
+from clinicshift.operators.sieve import sifted
 from clinicshift.operators.sizing import broadcast_if_small, estimated_bytes
 from clinicshift.sources.exports import load_export
 from clinicshift.sources.feeds import load_feed
@@ -51,3 +52,11 @@ def test_hot_clinic_and_hot_vet_keep_every_invoice(spark):
         out = map_invoices(feed, vets, "vet_system_one", **kwargs)
         agg = out.agg(F.count(F.lit(1)).alias("n"), F.sum("amount_cents").alias("s"), F.count("vet_name").alias("named")).first()
         assert (agg.n, agg.s, agg.named) == (3000, sum(r[4] for r in rows), sum(1 for r in rows if r[3] != "UNKNOWN"))
+
+
+def test_a_sieve_keeps_every_match_and_few_others(spark):
+    frame = spark.range(100_000).selectExpr("CAST(id AS string) AS id", "IF(id % 2 = 0, 'a', NULL) AS clinic_id")
+    keys = frame.where("id % 100 < 2").select("clinic_id", "id")
+    found = sifted(frame, "near", (["clinic_id", "id"], keys)).where("near")
+    assert found.where("id % 100 < 2").count() == 2000
+    assert found.count() < 2100
