@@ -23,6 +23,11 @@ from pyspark.sql import functions as F
 _HEX_DIGITS = "0123456789abcdef"
 _VARIANT_DIGITS = "89ab89ab89ab89ab"
 
+_UUID = r"\A[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
+_UUID_BYTES = 16
+# Longer than a packed UUID, so that no other text looks like one.
+_TEXT_MARK = " " * (_UUID_BYTES + 1)
+
 
 def utf16_length(value: Column) -> Column:
     """Length of a string in UTF-16 code units.
@@ -71,3 +76,19 @@ def stable_id(source: Column | str, clinic_id: Column | str, kind: Column | str,
     # only tells the optimizer that IDs are never null, so null checks on
     # them fold away instead of recomputing the digest.
     return F.coalesce(formatted, F.lit(""))
+
+
+def packed(identifier: Column) -> Column:
+    """The identifier as bytes, for shuffles: 16 instead of 36 for a UUID in lower
+    case.  Any other text is kept behind a mark; different identifiers stay
+    different, and :func:`unpacked` gives them back."""
+    digits = F.coalesce(F.unhex(F.replace(identifier, F.lit("-"), F.lit(""))), F.lit("").cast("binary"))
+    return F.when(identifier.rlike(_UUID), digits).otherwise(F.concat(F.lit(_TEXT_MARK), identifier).cast("binary"))
+
+
+def unpacked(value: Column) -> Column:
+    """The text of an identifier from :func:`packed`."""
+    parts = [F.hex(F.substring(value, start, size)) for start, size in ((1, 4), (5, 2), (7, 2), (9, 2), (11, 6))]
+    uuid = F.lower(F.concat_ws("-", *parts))
+    text = F.substring(value, len(_TEXT_MARK) + 1, 2**31 - 1).cast("string")
+    return F.when(F.octet_length(value) == _UUID_BYTES, uuid).otherwise(text)

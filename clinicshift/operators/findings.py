@@ -7,6 +7,7 @@ remove data, and a row may be reported by several checks.
 Checks run in two steps.  First the bad keys of all checks are found with
 partial aggregates, in which repeated rows and hot keys collapse, and written:
 identifiers that repeat, and references without a parent.  They are usually few.
+All identifiers are compared for that, so they cross the network packed.
 Their size is then measured, and up to a limit they are broadcast, so that rows
 are marked while they are scanned and only marked rows leave their task.  Beyond
 the limit rows that match no bad key are sifted out during the scan, and only the
@@ -25,6 +26,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clinicshift.functions.identity import packed, unpacked
 from clinicshift.functions.keys import is_blank
 from clinicshift.operators.sieve import sifted
 from clinicshift.operators.sizing import DEFAULT_BROADCAST_LIMIT, estimated_bytes
@@ -49,30 +51,34 @@ def unresolved(foreign_key: str) -> str:
     return f"unresolved_{foreign_key}"
 
 
+def _text(key: str) -> Column:
+    return unpacked(F.col(key)).alias(key)
+
+
 def repeated_ids(frame: DataFrame, entity: str) -> DataFrame:
     """Identifiers of two or more rows, across all clinics."""
-    counts = frame.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("key")).agg(F.count(F.lit(1)).alias("n"))
+    counts = frame.where(F.col("id").isNotNull()).groupBy(packed(F.col("id")).alias("key")).agg(F.count(F.lit(1)).alias("n"))
     return counts.where("n > 1").select(
-        F.lit(entity).alias("entity"), F.lit(DUPLICATE_ID).alias("code"), F.lit(None).cast("string").alias("clinic"), "key", "n"
+        F.lit(entity).alias("entity"), F.lit(DUPLICATE_ID).alias("code"), F.lit(None).cast("string").alias("clinic"), _text("key"), "n"
     )
 
 
 def repeated_ids_by_clinic(frame: DataFrame, entity: str) -> DataFrame:
     """Like :func:`repeated_ids`, with the rows of each clinic.  All rows of an
     identifier go to one task, which adds them up by clinic and then over all."""
-    rows = frame.where(F.col("id").isNotNull()).select(F.col("clinic_id").alias("clinic"), F.col("id").alias("key")).repartition("key")
+    rows = frame.where(F.col("id").isNotNull()).select(F.col("clinic_id").alias("clinic"), packed(F.col("id")).alias("key")).repartition("key")
     counts = rows.groupBy("clinic", "key").agg(F.count(F.lit(1)).alias("n"))
     repeated = counts.withColumn("everywhere", F.sum("n").over(Window.partitionBy("key"))).where("everywhere > 1")
-    return repeated.select(F.lit(entity).alias("entity"), F.lit(DUPLICATE_ID).alias("code"), "clinic", "key", "n")
+    return repeated.select(F.lit(entity).alias("entity"), F.lit(DUPLICATE_ID).alias("code"), "clinic", _text("key"), "n")
 
 
 def unresolved_references(children: DataFrame, parents: DataFrame, foreign_key: str, entity: str) -> DataFrame:
     """References that match no parent ``id`` in the same clinic."""
     keys = children.where(F.col("clinic_id").isNotNull() & F.col(foreign_key).isNotNull())
-    keys = keys.select(F.col("clinic_id").alias("clinic"), F.col(foreign_key).alias("key"))
-    known = parents.select(F.col("clinic_id").alias("clinic"), F.col("id").alias("key"))
+    keys = keys.select(F.col("clinic_id").alias("clinic"), packed(F.col(foreign_key)).alias("key"))
+    known = parents.select(F.col("clinic_id").alias("clinic"), packed(F.col("id")).alias("key"))
     orphans = keys.groupBy("clinic", "key").agg(F.count(F.lit(1)).alias("n")).join(known, ["clinic", "key"], "left_anti")
-    return orphans.select(F.lit(entity).alias("entity"), F.lit(unresolved(foreign_key)).alias("code"), "clinic", "key", "n")
+    return orphans.select(F.lit(entity).alias("entity"), F.lit(unresolved(foreign_key)).alias("code"), "clinic", _text("key"), "n")
 
 
 def mark(frame: DataFrame, keys: DataFrame, on: Column, flag: str, small: bool) -> DataFrame:

@@ -92,3 +92,9 @@ def test_many_bad_keys_are_looked_up_only_for_suspects(spark, data_dir):
     sifted, marked = fnd.batch_findings(tables, broadcast_limit=0), fnd.batch_findings(tables)
     assert "getbit" in sifted._jdf.queryExecution().optimizedPlan().toString()
     assert Counter(map(tuple, sifted.collect())) == Counter(map(tuple, marked.collect()))
+
+
+def test_identifiers_are_compared_packed(spark):
+    tables = batch(spark)
+    for keys in (fnd.repeated_ids(tables["clients"], "clients"), fnd.unresolved_references(tables["pets"], tables["clients"], "client_id", "pets")):
+        assert "unhex" in keys._jdf.queryExecution().optimizedPlan().toString()

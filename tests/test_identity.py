@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from clinicshift.functions.identity import stable_id, utf16_length
+from clinicshift.functions.identity import packed, stable_id, unpacked, utf16_length
 
 VECTORS = [
     ("vet_system_one", "clinic_a", "invoice", "inv_1", "10957dc0-7697-346b-9a9c-b47f5907a4aa"),
@@ -70,3 +70,12 @@ def test_null_key_part_raises_when_read(spark, row):
     df = spark.createDataFrame([row], "c string, x string")
     with pytest.raises(Exception, match="null part in identifier key"):
         df.select(stable_id("s", F.col("c"), "pet", F.col("x")).alias("i")).collect()
+
+
+def test_packed_identifiers_are_short_and_come_back(spark):
+    uuid = "0a1b2c3d-0000-3abc-8def-0123456789ab"
+    values = [uuid, uuid.upper(), uuid + "\n", uuid.replace("-", ""), "a" * 16, "", " ", "\u00fc\U0001f600", None]
+    frame = spark.createDataFrame([(v,) for v in values], "v string").withColumn("p", packed(F.col("v")))
+    rows = frame.select("v", "p", unpacked(F.col("p")).alias("back")).collect()
+    assert [r.back for r in rows] == values
+    assert [r.v for r in rows if r.p is not None and len(r.p) == 16] == [uuid]
