@@ -11,6 +11,10 @@ Spark's commit protocol stages files outside the partition folders and
 moves them in only when the job commits, so an interrupted publish leaves no
 partial partition and a rerun leaves each clinic's rows exactly once.
 
+Identifiers are long hexadecimal text without repeats.  They cross the network
+packed, and files are compressed with Zstandard, which halves such text; Snappy
+leaves it as it is.
+
 Read published tables back with an explicit schema: inferring partition
 values would turn clinic ``007`` into the integer 7.
 """
@@ -22,17 +26,29 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from clinicshift.functions.identity import packed, unpacked
 from clinicshift.operators.entities import clinic_scope
 from clinicshift.sources.schemas import PUBLISH_RESULT, TARGET_SCHEMAS
 
 PARTITION_COLUMN = "clinic_id"
 DEFAULT_AUDIT_FILES = 240
+COMPRESSION = "zstd"
+IDENTIFIERS = {"id", "client_id", "invoice_id"}
+
+
+def by_clinic(frame: DataFrame) -> DataFrame:
+    """``frame`` rebalanced by clinic, with the identifiers of a target table
+    packed on the way."""
+    ids = [c for c in frame.columns if c in IDENTIFIERS] if "id" in frame.columns else []
+    moved = frame.withColumns({c: packed(F.col(c)) for c in ids}).hint("rebalance", PARTITION_COLUMN)
+    return moved.withColumns({c: unpacked(F.col(c)) for c in ids})
 
 
 def _writer(frame: DataFrame):
     return (
         frame.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("compression", COMPRESSION)
         .partitionBy(PARTITION_COLUMN)
         .format("parquet")
     )
@@ -93,7 +109,7 @@ def publish_all_clinics(tables: dict[str, DataFrame], root: str) -> DataFrame:
 def replace_partitions(frame: DataFrame, path: str) -> None:
     """Replace the partitions of exactly the clinics that ``frame`` holds.
     ``frame`` must not read the table at ``path`` itself."""
-    _writer(frame.hint("rebalance", PARTITION_COLUMN)).save(path)
+    _writer(by_clinic(frame)).save(path)
 
 
 def empty_partitions(table: DataFrame, clinics: list[str]) -> None:
@@ -107,7 +123,7 @@ def empty_partitions(table: DataFrame, clinics: list[str]) -> None:
 
 def append_rows(frame: DataFrame, path: str) -> None:
     """Add rows to the table at ``path``; files that are there stay."""
-    frame.hint("rebalance", PARTITION_COLUMN).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)
+    by_clinic(frame).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path, compression=COMPRESSION)
 
 
 def read_published(spark: SparkSession, path: str, entity: str) -> DataFrame:

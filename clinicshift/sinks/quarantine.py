@@ -8,7 +8,9 @@ identifier is unique, every published reference resolves in its clinic, and no
 row is lost or in both places.
 
 Tables are handled parents first.  What a table's children have to know about it
-is the identifiers in its quarantine, which are few and already written.
+is the identifiers in its quarantine, which are few and already written.  Rows
+that certainly pass are told apart while the table is scanned; only the others are
+compared with the bad keys and with what is held back.
 """
 
 from __future__ import annotations
@@ -19,9 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from clinicshift.operators.findings import FOREIGN_KEYS, REASONS, BadKeys, mark, with_reasons
+from clinicshift.operators.findings import FOREIGN_KEYS, REASONS, SUSPECT, BadKeys, mark, with_reasons, with_suspicion
 from clinicshift.operators.sizing import DEFAULT_BROADCAST_LIMIT, estimated_bytes
-from clinicshift.sinks.publish import PARTITION_COLUMN, read_published
+from clinicshift.sinks.publish import COMPRESSION, PARTITION_COLUMN, by_clinic, read_published
+from clinicshift.sinks.scratch import written
 from clinicshift.sources.schemas import TARGET_SCHEMAS
 
 HELD = "held_"
@@ -59,14 +62,17 @@ def publish_consistent(tables: dict[str, DataFrame], bad: BadKeys, root: str, qu
     counts = []
     for entity, frame in tables.items():
         spark = frame.sparkSession
-        judged = with_reasons(frame, entity, bad)
-        for child, key, parent in FOREIGN_KEYS:
-            if child == entity:
-                judged = with_dependents(judged, key, read_quarantine(spark, quarantine, parent))
+        held = {key: read_quarantine(spark, quarantine, parent) for child, key, parent in FOREIGN_KEYS if child == entity}
+        others = [([PARTITION_COLUMN, key], rows.select(PARTITION_COLUMN, "id")) for key, rows in held.items()]
+        sifted = with_suspicion(frame, entity, bad, others=others)
+        judged = with_reasons(sifted.where(SUSPECT).drop(SUSPECT), entity, bad)
+        for key, rows in held.items():
+            judged = with_dependents(judged, key, rows)
+        judged = written(judged, "suspects")
         passed = F.size(REASONS) == 0
-        judged.where(~passed).hint("rebalance").write.parquet(f"{quarantine}/{entity}")
-        published = judged.where(passed).drop(REASONS).hint("rebalance", PARTITION_COLUMN)
-        published.write.partitionBy(PARTITION_COLUMN).parquet(f"{root}/{entity}")
+        judged.where(~passed).hint("rebalance").write.parquet(f"{quarantine}/{entity}", compression=COMPRESSION)
+        published = sifted.where(~F.col(SUSPECT)).drop(SUSPECT).unionByName(judged.where(passed).drop(REASONS))
+        by_clinic(published).write.partitionBy(PARTITION_COLUMN).parquet(f"{root}/{entity}", compression=COMPRESSION)
 
         waits = F.array_join(REASONS, ",").startswith(HELD)
         held = read_quarantine(spark, quarantine, entity).select(PARTITION_COLUMN, F.when(waits, "dependent").otherwise("invalid").alias("state"))

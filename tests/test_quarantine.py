@@ -4,7 +4,7 @@ import os
 from collections import Counter
 
 from clinicshift import ENTITIES
-from clinicshift.operators.findings import bad_keys
+from clinicshift.operators.findings import bad_keys, with_suspicion
 from clinicshift.plans import publishing
 from clinicshift.plans.batch import migrate
 from clinicshift.sinks.publish import read_published
@@ -65,3 +65,11 @@ def test_no_row_is_lost_and_every_published_reference_resolves(spark, data_dir,
         held = read_quarantine(spark, f"{scratch}/held", entity).drop("reasons")
         both = Counter(map(tuple, out[entity].collect())) + Counter(map(tuple, held.collect()))
         assert both == Counter(map(tuple, frame.collect()))
+
+
+def test_rows_that_pass_are_told_apart_without_a_lookup(spark):
+    tables = {e: spark.createDataFrame(rows, TARGET_SCHEMAS[e]) for e, rows in TABLES.items()}
+    held = spark.createDataFrame([("007", "i2")], "clinic_id string, id string")
+    payments = with_suspicion(tables["payments"], "payments", bad_keys(tables), others=[(["clinic_id", "invoice_id"], held)])
+    assert "z3" in {r.id for r in payments.where("NOT suspect").collect()}
+    assert {r.id for r in payments.where("suspect").collect()} == {"z1", "z2", "z4"}
