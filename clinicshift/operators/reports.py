@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clinicshift.functions.identity import packed
+
 MAX_PREVIEW_ROWS = 100
 SUMMARY_ROWS = 20
 
@@ -91,7 +93,7 @@ def entity_inventory(tables: dict[str, DataFrame]) -> DataFrame:
     clinic with rows; ``unique_ids`` counts distinct non-null IDs."""
     parts = [
         frame.groupBy("clinic_id")
-        .agg(_count().alias("row_count"), F.count_distinct("id").alias("unique_ids"))
+        .agg(_count().alias("row_count"), F.count_distinct(packed(F.col("id"))).alias("unique_ids"))
         .select(F.lit(entity).alias("entity"), "clinic_id", "row_count", "unique_ids")
         for entity, frame in tables.items()
     ]
