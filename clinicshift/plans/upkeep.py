@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clinicshift.operators.enrich import attach_vet_names
 from clinicshift.operators.entities import map_invoices, to_target_invoices
+from clinicshift.operators.sieve import sifted
 from clinicshift.operators.sizing import broadcast_if_small
 from clinicshift.operators.vets import name_changes
 from clinicshift.sinks.publish import PARTITION_COLUMN, append_rows, empty_partitions, read_published, replace_partitions
@@ -46,13 +47,19 @@ def with_new_names(published: DataFrame, changes: DataFrame, current: DataFrame)
     published, and ``new_name``.
 
     A change applies to one row.  Rows that ``current`` still has under the old
-    name keep it; they look the same as changed ones if two vets shared a name."""
+    name keep it; they look the same as changed ones if two vets shared a name.
+    Rows whose identifier is in no change are left out of the comparison."""
+    ids = changes.select("id")
+    current = sifted(current, "near", (["id"], ids)).where("near").drop("near")
+    published = sifted(published, "near", (["id"], ids))
     due = changes.select(COLUMNS).distinct().withColumn("due", F.lit(True))
     staying = matched(current, due, COLUMNS).where("due").groupBy(COLUMNS).agg(F.count(F.lit(1)).alias("staying"))
     new = matched(numbered_repeats(changes, COLUMNS, "new_name"), staying, COLUMNS, broadcast=False)
     new = new.withColumn("repeat", F.col("repeat") + F.coalesce("staying", F.lit(0))).withColumn("changed", F.lit(True))
     name = F.when(F.col("changed"), F.col("new_name")).otherwise(F.col("vet_name"))
-    return matched(numbered_repeats(published, COLUMNS), new, [*COLUMNS, "repeat"]).withColumn("vet_name", name).select(COLUMNS)
+    near = numbered_repeats(published.where("near").select(COLUMNS), COLUMNS)
+    renamed = matched(near, new, [*COLUMNS, "repeat"]).withColumn("vet_name", name).select(COLUMNS)
+    return published.where("NOT near").select(COLUMNS).unionByName(renamed)
 
 
 def refresh_vet_names(spark: SparkSession, root: str, table: str, published_on: str, source: str = "vet_system_one") -> DataFrame:

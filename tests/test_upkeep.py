@@ -11,7 +11,7 @@ from clinicshift.plans.migration import migrate_invoices, migrate_invoices_with_
 from clinicshift.sinks.publish import read_published, replace_partitions
 from clinicshift.sources.exports import load_export
 from clinicshift.sources.feeds import load_feed
-from clinicshift.sources.schemas import INVOICE_INPUT
+from clinicshift.sources.schemas import INVOICE_INPUT, TARGET_SCHEMAS
 from tests.conftest import demo_tables, write_exports
 
 
@@ -105,3 +105,15 @@ def test_table_follows_a_newer_export(spark, scratch):
     after = files(table)
     assert after["clinic_id=ost"] == before["clinic_id=ost"] and after["clinic_id=007"] != before["clinic_id=007"]
     assert rows(upkeep.sync_published_invoices(spark, root, table, synced)) == Counter() and files(table) == after
+
+
+def test_only_rows_near_a_change_are_compared(spark):
+    # Made-up invoices.
+    frame = spark.createDataFrame([(f"i{n}", "s", "007", str(n), "c", None, n, None) for n in range(50)], TARGET_SCHEMAS["invoices"])
+    changes = frame.where("amount_cents < 2").withColumn("new_name", F.lit("Dr. Lee"))
+    renamed = upkeep.with_new_names(frame, changes, frame.limit(0))
+    missing = upkeep.missing_rows(changes.drop("new_name"), frame, frame.limit(0), ["id", "amount_cents"])
+    for result in (renamed,):
+        assert "getbit" in result._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.id for r in renamed.where("vet_name = 'Dr. Lee'").collect()} == {"i0", "i1"}
+    assert (renamed.count(), missing.count()) == (50, 0)
