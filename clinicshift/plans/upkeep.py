@@ -94,9 +94,8 @@ def refresh_vet_names(spark: SparkSession, root: str, table: str, published_on:
 def missing_rows(wanted: DataFrame, present: DataFrame, others: DataFrame, columns: list[str]) -> DataFrame:
     """Rows of ``wanted`` that ``present`` lacks, compared in ``columns`` and
     with repeats counted.  Rows of ``present`` that belong to ``others`` don't count."""
-    ids = wanted.select("id").distinct()
-    ids = broadcast_if_small(ids) or ids
-    entry = lambda frame, n: frame.join(ids, "id", "left_semi").select(*columns, F.lit(n).alias("n"))
+    ids = wanted.select("id")
+    entry = lambda frame, n: sifted(frame, "near", (["id"], ids)).where("near").select(*columns, F.lit(n).alias("n"))
     known = entry(present, 1).unionByName(entry(others, -1)).groupBy(columns).agg(F.sum("n").alias("known")).where("known > 0")
     rows = matched(numbered_repeats(wanted, columns, "vet_name"), known, columns, broadcast=False)
     return rows.where(F.col("repeat") > F.coalesce("known", F.lit(0))).select(wanted.columns)

@@ -113,7 +113,7 @@ def test_only_rows_near_a_change_are_compared(spark):
     changes = frame.where("amount_cents < 2").withColumn("new_name", F.lit("Dr. Lee"))
     renamed = upkeep.with_new_names(frame, changes, frame.limit(0))
     missing = upkeep.missing_rows(changes.drop("new_name"), frame, frame.limit(0), ["id", "amount_cents"])
-    for result in (renamed,):
+    for result in (renamed, missing):
         assert "getbit" in result._jdf.queryExecution().optimizedPlan().toString()
     assert {r.id for r in renamed.where("vet_name = 'Dr. Lee'").collect()} == {"i0", "i1"}
     assert (renamed.count(), missing.count()) == (50, 0)
